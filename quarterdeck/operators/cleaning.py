@@ -73,10 +73,17 @@ def _with_dates(df: DataFrame) -> DataFrame:
     return out.withColumns({c: F.lit(None).cast("date") for c in DATE_COLUMNS if c not in df.columns})
 
 
-def audit_bookings(raw: DataFrame) -> DataFrame:
-    """Bookings with the rule trail kept in the hidden issue array (see ``quality``)."""
+def audit_bookings(raw: DataFrame, keep_original_type: bool = False) -> DataFrame:
+    """Bookings with the rule trail kept in the hidden issue array (see ``quality``).
+
+    With ``keep_original_type`` the opp_type as exported (before the churn rule rewrites
+    it) is carried as ``original_opp_type``.
+    """
     check_columns(raw, "bookings")
     df = _with_dates(_untokenize(raw)).withColumn("net_new_acv_usd", parse_money("net_new_acv_usd"))
+    extra = ["original_opp_type"] if keep_original_type else []
+    if keep_original_type:
+        df = df.withColumn("original_opp_type", F.col("opp_type"))
     negative = F.col("net_new_acv_usd") < 0
     steps = [
         Rule(MSG_REGION_REPAIRED, "reporting_region", _invalid_region("reporting_region"),
@@ -88,7 +95,7 @@ def audit_bookings(raw: DataFrame) -> DataFrame:
         Rule(MSG_UNMARKED_CHURN, "net_new_acv_usd", negative & ~contains_ci(F.col("opp_type"), "churn"),
              logged=money_text),
     ]
-    return audit(df, steps).select(*BOOKINGS_COLUMNS, "_dq_issues")
+    return audit(df, steps).select(*BOOKINGS_COLUMNS, *extra, "_dq_issues")
 
 
 def audit_pipeline(raw: DataFrame) -> DataFrame:

@@ -5,10 +5,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+import datetime as dt
+
 from quarterdeck.model import DEFAULT_PERIOD
-from quarterdeck.plans import audit, reports
+from quarterdeck.operators import cleaning, pacing, versions
+from quarterdeck.plans import audit, bookings, loading, pipeline, planning, reports
+from quarterdeck.sources import csv_lines, sinks
 from quarterdeck.sources.tables import EXTRACTS, read_extract, read_extracts
 
+# Namespaces the load jobs publish into.
+LOAD_NAMESPACE = "sales_audit"
+QUARTER_NAMESPACE = "sales_quarter"
+REPORT_NAMESPACE = "sales_reports"
+# Snapshot week profiled by the aging report and the as-of day of the landing projection.
+AGING_WEEK = dt.date(2025, 3, 31)
+LANDING_AS_OF = dt.date(2025, 5, 15)
+
 
 def _audited(spark: SparkSession, root: str, *names: str) -> dict[str, DataFrame]:
     return {n: audit.AUDITORS[n](read_extract(spark, root, n)) for n in names}
@@ -61,17 +73,20 @@ def extract_null_profile(spark: SparkSession, root: str) -> DataFrame:
 def forecast_attainment(spark: SparkSession, root: str) -> DataFrame:
     c = _clean(spark, root, "forecast", "targets", "bookings")
     report = reports.forecast_attainment(c["forecast"], c["targets"], c["bookings"])
-    return reports.publish_view(report, "forecast_attainment") if hasattr(reports, "publish_view") else report
+    return sinks.publish_view(report, "forecast_attainment")
 
 
 def opportunity_coverage(spark: SparkSession, root: str) -> DataFrame:
     c = _clean(spark, root, "pipeline", "bookings", "targets")
-    return reports.opportunity_coverage(c["pipeline"], c["bookings"], c["targets"], DEFAULT_PERIOD)
+    report = reports.opportunity_coverage(c["pipeline"], c["bookings"], c["targets"], DEFAULT_PERIOD)
+    return sinks.publish_view(report, "opportunity_coverage")
 
 
 def daily_pacing(spark: SparkSession, root: str) -> DataFrame:
     c = _clean(spark, root, "bookings", "forecast", "targets")
-    return reports.daily_pacing(c["bookings"], c["forecast"], c["targets"], DEFAULT_PERIOD)
+    report = reports.daily_pacing(c["bookings"], c["forecast"], c["targets"], DEFAULT_PERIOD)
+    sinks.ensure_namespace(spark, REPORT_NAMESPACE)
+    return sinks.write_table(report, f"{REPORT_NAMESPACE}.daily_pacing")
 
 
 def pacing_rollup(spark: SparkSession, root: str) -> DataFrame:
@@ -90,3 +105,222 @@ def period_bookings_by_dims(spark: SparkSession, root: str) -> DataFrame:
 def period_open_opps_by_dims(spark: SparkSession, root: str) -> DataFrame:
     c = _clean(spark, root, "pipeline", "bookings")
     return reports.period_open_opps_by_dims(c["pipeline"], c["bookings"], DEFAULT_PERIOD)
+
+
+# ---- lookups, series and run rates -------------------------------------------------
+
+def manager_channels(spark: SparkSession, root: str) -> DataFrame:
+    return bookings.channel_lookup(clean_bookings(spark, root))
+
+
+def manager_channel_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return bookings.manager_channel_conflicts(clean_bookings(spark, root))
+
+
+def active_series(spark: SparkSession, root: str) -> DataFrame:
+    return bookings.active_series(clean_bookings(spark, root), DEFAULT_PERIOD)
+
+
+def last_active_day(spark: SparkSession, root: str) -> DataFrame:
+    return bookings.last_active_day(clean_bookings(spark, root), DEFAULT_PERIOD)
+
+
+def forecast_run_rate(spark: SparkSession, root: str) -> DataFrame:
+    return pacing.forecast_run_rate(clean_forecast(spark, root), DEFAULT_PERIOD)
+
+
+def target_run_rate(spark: SparkSession, root: str) -> DataFrame:
+    return pacing.target_run_rate(clean_targets(spark, root), DEFAULT_PERIOD)
+
+
+# ---- bookings ------------------------------------------------------------------------
+
+def latest_deal_versions(spark: SparkSession, root: str) -> DataFrame:
+    return versions.latest_deal_versions(clean_bookings(spark, root))
+
+
+def weekly_bookings(spark: SparkSession, root: str) -> DataFrame:
+    return bookings.weekly_bookings(clean_bookings(spark, root))
+
+
+def bookings_subtotals(spark: SparkSession, root: str) -> DataFrame:
+    return bookings.bookings_subtotals(clean_bookings(spark, root), DEFAULT_PERIOD)
+
+
+def top_deals_by_region(spark: SparkSession, root: str) -> DataFrame:
+    return bookings.top_deals_by_region(clean_bookings(spark, root), DEFAULT_PERIOD)
+
+
+def manager_rankings(spark: SparkSession, root: str) -> DataFrame:
+    return bookings.manager_rankings(clean_bookings(spark, root), DEFAULT_PERIOD)
+
+
+def quarterly_bookings_trend(spark: SparkSession, root: str) -> DataFrame:
+    return bookings.quarterly_bookings_trend(clean_bookings(spark, root))
+
+
+def rolling_bookings_30d(spark: SparkSession, root: str) -> DataFrame:
+    return bookings.rolling_bookings_30d(clean_bookings(spark, root), DEFAULT_PERIOD)
+
+
+def churn_by_dims(spark: SparkSession, root: str) -> DataFrame:
+    audited = cleaning.audit_bookings(read_extract(spark, root, "bookings"), keep_original_type=True)
+    return bookings.churn_by_dims(audited)
+
+
+def region_mismatch_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return bookings.region_mismatch_matrix(read_extract(spark, root, "bookings"))
+
+
+def outcome_mix_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return bookings.outcome_mix_by_month(clean_bookings(spark, root))
+
+
+def acv_outliers(spark: SparkSession, root: str) -> DataFrame:
+    return bookings.acv_outliers(clean_bookings(spark, root))
+
+
+def channel_mix(spark: SparkSession, root: str) -> DataFrame:
+    return bookings.channel_mix(clean_bookings(spark, root), DEFAULT_PERIOD)
+
+
+def deal_size_bands(spark: SparkSession, root: str) -> DataFrame:
+    return bookings.deal_size_bands(clean_bookings(spark, root), DEFAULT_PERIOD)
+
+
+def late_booking_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    return bookings.late_booking_arrivals(clean_bookings(spark, root))
+
+
+def manager_dq_issues(spark: SparkSession, root: str) -> DataFrame:
+    return bookings.manager_dq_issues(_audited(spark, root, "bookings")["bookings"])
+
+
+def sales_cycle_stats(spark: SparkSession, root: str) -> DataFrame:
+    return bookings.sales_cycle_stats(clean_bookings(spark, root))
+
+
+def duplicate_extract_rows(spark: SparkSession, root: str) -> DataFrame:
+    b = versions.exact_copies(read_extract(spark, root, "bookings"), "bookings")
+    p = versions.exact_copies(read_extract(spark, root, "pipeline"), "pipeline")
+    return b.unionByName(p)
+
+
+def acv_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return bookings.acv_quantiles(clean_bookings(spark, root))
+
+
+def load_lag_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return bookings.load_lag_quantiles(clean_bookings(spark, root))
+
+
+def heavy_hitter_managers(spark: SparkSession, root: str) -> DataFrame:
+    return bookings.heavy_hitter_managers(read_extract(spark, root, "bookings"))
+
+
+def approx_distinct_opps(spark: SparkSession, root: str) -> DataFrame:
+    return bookings.approx_distinct_opps(read_extract(spark, root, "bookings"), read_extract(spark, root, "pipeline"))
+
+
+def linked_deal_groups(spark: SparkSession, root: str) -> DataFrame:
+    return bookings.linked_deal_groups(clean_bookings(spark, root))
+
+
+# ---- open opportunities ----------------------------------------------------------
+
+def current_open_opps(spark: SparkSession, root: str) -> DataFrame:
+    return versions.current_open_opps(clean_open_opps(spark, root))
+
+
+def close_date_slippage(spark: SparkSession, root: str) -> DataFrame:
+    return pipeline.close_date_slippage(clean_open_opps(spark, root), DEFAULT_PERIOD)
+
+
+def opp_change_history(spark: SparkSession, root: str) -> DataFrame:
+    return pipeline.opp_change_history(clean_open_opps(spark, root))
+
+
+def opp_conversion(spark: SparkSession, root: str) -> DataFrame:
+    return pipeline.opp_conversion(
+        clean_open_opps(spark, root), clean_bookings(spark, root), read_extract(spark, root, "bookings"), DEFAULT_PERIOD
+    )
+
+
+def open_opps_weekly_trend(spark: SparkSession, root: str) -> DataFrame:
+    return pipeline.open_opps_weekly_trend(clean_open_opps(spark, root))
+
+
+def open_opp_aging(spark: SparkSession, root: str) -> DataFrame:
+    return pipeline.open_opp_aging(clean_open_opps(spark, root), AGING_WEEK)
+
+
+def opp_creation_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return pipeline.opp_creation_by_month(clean_open_opps(spark, root))
+
+
+def snapshot_completeness(spark: SparkSession, root: str) -> DataFrame:
+    return pipeline.snapshot_completeness(clean_open_opps(spark, root))
+
+
+def coverage_by_manager(spark: SparkSession, root: str) -> DataFrame:
+    return pipeline.coverage_by_manager(clean_open_opps(spark, root), clean_bookings(spark, root), DEFAULT_PERIOD)
+
+
+def bookings_without_opp_history(spark: SparkSession, root: str) -> DataFrame:
+    return pipeline.bookings_without_opp_history(
+        clean_bookings(spark, root), read_extract(spark, root, "pipeline"), DEFAULT_PERIOD
+    )
+
+
+def quarter_landing_projection(spark: SparkSession, root: str) -> DataFrame:
+    return pipeline.quarter_landing_projection(
+        clean_bookings(spark, root), clean_open_opps(spark, root), DEFAULT_PERIOD, LANDING_AS_OF
+    )
+
+
+# ---- planning extracts -------------------------------------------------------------
+
+def global_target_check(spark: SparkSession, root: str) -> DataFrame:
+    return planning.global_target_check(clean_targets(spark, root))
+
+
+def forecast_subtotal_check(spark: SparkSession, root: str) -> DataFrame:
+    return planning.forecast_subtotal_check(read_extract(spark, root, "forecast"))
+
+
+def quarter_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    c = _clean(spark, root, "bookings", "pipeline", "forecast", "targets")
+    return planning.quarter_scorecard(c["bookings"], c["pipeline"], c["forecast"], c["targets"], DEFAULT_PERIOD)
+
+
+def manager_forecast_vs_bookings(spark: SparkSession, root: str) -> DataFrame:
+    return planning.manager_forecast_vs_bookings(clean_forecast(spark, root), clean_bookings(spark, root), DEFAULT_PERIOD)
+
+
+def target_raking(spark: SparkSession, root: str) -> DataFrame:
+    return planning.target_raking(read_extract(spark, root, "targets"))
+
+
+# ---- loads, exports and raw files ------------------------------------------------------
+
+def load_all(spark: SparkSession, root: str) -> DataFrame:
+    return loading.load_all(spark, read_extracts(spark, root), LOAD_NAMESPACE)
+
+
+def quarter_close_run(spark: SparkSession, root: str) -> DataFrame:
+    return loading.quarter_close_run(spark, read_extracts(spark, root), QUARTER_NAMESPACE, DEFAULT_PERIOD)
+
+
+def export_report_csv(spark: SparkSession, root: str) -> DataFrame:
+    targets = clean_targets(spark, root)
+    path = sinks.fresh_dir(spark, "targets_export")
+    sinks.export_csv(targets, path)
+    return sinks.read_exported_csv(spark, path, targets.columns)
+
+
+def normalize_extract_headers(spark: SparkSession, root: str) -> DataFrame:
+    return csv_lines.header_fields(read_extract(spark, root, "lines"))
+
+
+def read_extract_csv(spark: SparkSession, root: str) -> DataFrame:
+    return csv_lines.records(read_extract(spark, root, "lines"))
