@@ -33,16 +33,29 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return shared_dir(spark, "runs", f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
-def reset_namespace(spark: SparkSession, namespace: str) -> None:
-    """Drop the namespace with everything in it and create it empty."""
+def _check_identifier(namespace: str) -> None:
     if not namespace or not namespace.replace("_", "").isalnum():
         raise ValueError(f"namespace must be a plain identifier, got {namespace!r}")
+
+
+def _create_namespace(spark: SparkSession, namespace: str) -> None:
+    """Create the namespace at a new folder under the shared folder, so its managed
+    tables never collide with files a previous session left behind."""
+    location = shared_dir(spark, "warehouse", f"{namespace}-{uuid.uuid4().hex[:12]}")
+    spark.sql(f"CREATE DATABASE `{namespace}` LOCATION '{location}'")
+
+
+def reset_namespace(spark: SparkSession, namespace: str) -> None:
+    """Drop the namespace with everything in it and create it empty."""
+    _check_identifier(namespace)
     spark.sql(f"DROP DATABASE IF EXISTS `{namespace}` CASCADE")
-    spark.sql(f"CREATE DATABASE `{namespace}`")
+    _create_namespace(spark, namespace)
 
 
 def ensure_namespace(spark: SparkSession, namespace: str) -> None:
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
+    _check_identifier(namespace)
+    if not spark.catalog.databaseExists(namespace):
+        _create_namespace(spark, namespace)
 
 
 def write_table(df: DataFrame, name: str) -> DataFrame:
