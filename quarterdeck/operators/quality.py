@@ -6,10 +6,12 @@ and attaches
 
 * ``dq_flag``: each fired rule's message followed by ``'; '`` (``''`` when none fired),
 * ``dq_check``: ``Failed`` when any rule fired, else ``Pass``,
-* ``_dq_issues``: an array of (column, issue, value) structs, one per fired rule, whose
-  value is the logged column after every repair of the row.
+* ``_dq_issues``: a fixed-size array of (column, issue, value) structs, one per rule,
+  whose fields are null where the rule did not fire; the value is the logged column
+  after every repair of the row.
 
-The whole audit is one narrow projection, so it runs inside the scan's codegen stage.
+The whole audit is one narrow projection with no higher-order functions, so it stays
+inside the scan's whole-stage codegen.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ISSUES = "_dq_issues"
+ISSUE_TYPE = "array<struct<column:string,issue:string,value:string>>"
 
 
 @dataclass(frozen=True)
@@ -57,21 +60,15 @@ def audit(df: DataFrame, steps: Sequence[Rule | Derive]) -> DataFrame:
             )
         fired.append((hit, step))
     flag = F.concat_ws("", *[F.when(F.col(h), F.lit(r.message + "; ")) for h, r in fired])
-    issues = F.array_compact(
-        F.array(
-            *[
-                F.when(
-                    F.col(h),
-                    F.struct(
-                        F.lit(r.column).alias("column"),
-                        F.lit(r.message).alias("issue"),
-                        (r.logged(F.col(r.column)) if r.logged else F.col(r.column).cast("string")).alias("value"),
-                    ),
-                )
-                for h, r in fired
-            ]
-        )
-    )
+    entries = []
+    for h, r in fired:
+        value = r.logged(F.col(r.column)) if r.logged else F.col(r.column).cast("string")
+        entries.append(F.struct(
+            F.when(F.col(h), F.lit(r.column)).alias("column"),
+            F.when(F.col(h), F.lit(r.message)).alias("issue"),
+            F.when(F.col(h), value).alias("value"),
+        ))
+    issues = F.array(*entries) if entries else F.array().cast(ISSUE_TYPE)
     df = df.withColumns({"dq_flag": flag, ISSUES: issues})
     return df.withColumn("dq_check", verdict(F.col("dq_flag"))).drop(*[h for h, _ in fired])
 
@@ -89,4 +86,4 @@ def issue_log(audited: DataFrame, dataset: str) -> DataFrame:
     """One row per fired rule: dataset, row_index, column, issue, value."""
     return audited.select(
         F.lit(dataset).alias("dataset"), "row_index", F.inline(F.col(ISSUES))
-    ).select("dataset", "row_index", "column", "issue", "value")
+    ).where(F.col("issue").isNotNull()).select("dataset", "row_index", "column", "issue", "value")

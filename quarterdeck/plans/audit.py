@@ -52,13 +52,13 @@ def dq_scorecard(audited: dict[str, DataFrame]) -> DataFrame:
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)
-    # Each row contributes once to its dataset total, once per fired issue and once to
-    # the Failed count; exploding the issue list with a null entry covers all three.
+    # Each row contributes once to its dataset total (position 0) and once per fired
+    # issue (later positions whose issue is set); unfired rules are null and skipped.
     tagged = rows.select(
         "dataset",
-        F.explode(F.concat(F.array(F.lit(None).cast("string")), F.coalesce("_issues", F.array()))).alias("issue"),
+        F.posexplode(F.concat(F.array(F.lit(None).cast("string")), F.col("_issues"))).alias("_pos", "issue"),
         (F.col("dq_check") == "Failed").alias("_failed"),
-    )
+    ).where((F.col("_pos") == 0) | F.col("issue").isNotNull())
     counts = tagged.groupBy("dataset", "issue").agg(
         F.count(F.lit(1)).alias("_n"), F.count(F.when(F.col("_failed"), 1)).alias("_failed_n")
     )
