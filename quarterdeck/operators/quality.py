@@ -83,7 +83,11 @@ def without_issues(df: DataFrame) -> DataFrame:
 
 
 def issue_log(audited: DataFrame, dataset: str) -> DataFrame:
-    """One row per fired rule: dataset, row_index, column, issue, value."""
+    """One row per fired rule: dataset, row_index, column, issue, value.
+
+    The outer generator keeps Catalyst from inferring a non-empty-array filter, which
+    would copy the whole audit into the scan; the array has one entry per rule anyway.
+    """
     return audited.select(
-        F.lit(dataset).alias("dataset"), "row_index", F.inline(F.col(ISSUES))
+        F.lit(dataset).alias("dataset"), "row_index", F.inline_outer(F.col(ISSUES))
     ).where(F.col("issue").isNotNull()).select("dataset", "row_index", "column", "issue", "value")

@@ -56,7 +56,7 @@ def dq_scorecard(audited: dict[str, DataFrame]) -> DataFrame:
     # issue (later positions whose issue is set); unfired rules are null and skipped.
     tagged = rows.select(
         "dataset",
-        F.posexplode(F.concat(F.array(F.lit(None).cast("string")), F.col("_issues"))).alias("_pos", "issue"),
+        F.posexplode_outer(F.concat(F.array(F.lit(None).cast("string")), F.col("_issues"))).alias("_pos", "issue"),
         (F.col("dq_check") == "Failed").alias("_failed"),
     ).where((F.col("_pos") == 0) | F.col("issue").isNotNull())
     counts = tagged.groupBy("dataset", "issue").agg(
@@ -113,7 +113,7 @@ def parse_extract_dates(raw: dict[str, DataFrame]) -> DataFrame:
             F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_value"))
             for c in DATE_COLUMNS if c in df.columns
         ])
-        parts.append(df.select(F.lit(name).alias("dataset"), "row_index", F.inline(cells)))
+        parts.append(df.select(F.lit(name).alias("dataset"), "row_index", F.inline_outer(cells)))
     out = parts[0].unionByName(parts[1])
     return out.select(
         "dataset", "row_index", "column_name", "raw_value",

@@ -50,7 +50,7 @@ def header_fields(lines: DataFrame, width: int | None = None) -> DataFrame:
     """
     width = width or header_width(lines)
     heads = lines.where(F.col("line_no") == 0).select(
-        "file_name", F.posexplode(_fields(_bare(F.col("line")), width)).alias("position", "raw_header")
+        "file_name", F.posexplode_outer(_fields(_bare(F.col("line")), width)).alias("position", "raw_header")
     ).where(F.col("raw_header").isNotNull())
     named = heads.withColumn("column_name", normalized_name("raw_header"))
     w = Window.partitionBy("file_name", "column_name").orderBy("position")
@@ -89,7 +89,7 @@ def records(lines: DataFrame) -> DataFrame:
     width = header_width(lines)
     heads = header_fields(lines, width).select("file_name", "position", "column_name")
     cells = data_lines(lines).select(
-        "file_name", "row_index", F.posexplode(_fields(F.col("text"), width)).alias("position", "value")
+        "file_name", "row_index", F.posexplode_outer(_fields(F.col("text"), width)).alias("position", "value")
     )
     return cells.join(heads, ["file_name", "position"]).select(
         "file_name", "row_index", "column_name", null_if_token(F.col("value")).alias("value")

@@ -14,9 +14,19 @@ EXTRACTS = {
 }
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan over the cluster's cores when it yields fewer partitions than
+    that (a table stored as one large row group scans in one task). Wide scans, as
+    any large multi-file table gives, pass through untouched."""
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read ``<root>/<name>.parquet``; column pruning and filters reach the scan."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    return spread(spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet"))
 
 
 def read_extract(spark: SparkSession, root: str, dataset: str) -> DataFrame:
