@@ -10,6 +10,7 @@ from quarterdeck.functions.money import parse_money
 from quarterdeck.model import DATE_COLUMNS, NULL_TOKENS
 from quarterdeck.operators import cleaning
 from quarterdeck.operators.quality import issue_log
+from quarterdeck.operators.topk import top_k
 
 AUDITORS = {
     "bookings": cleaning.audit_bookings,
@@ -153,3 +154,18 @@ def extract_null_profile(raw: dict[str, DataFrame], tables: dict[str, str]) -> D
         out = out.unionByName(p)
     return out.select("table_name", "column_name", "rows", "nulls", "blanks", "tokens", "padded", "distinct_values")
 
+
+
+def review_sample(log: DataFrame, seed: int, per_issue: int = 25) -> DataFrame:
+    """A uniform sample without replacement of ``per_issue`` log rows per (dataset, issue).
+
+    Each row's sort key is a hash of the seed and the row's identity, so the draw is the
+    same for the same seed whatever the partitioning; the smallest keys are kept with a
+    salted two-phase top-k, so a large issue group never lands in one task.
+    """
+    keyed = log.withColumn("_key", F.xxhash64(F.lit(seed), "dataset", "row_index", "issue", "column"))
+    sizes = log.groupBy("dataset", "issue").agg(F.least(F.count(F.lit(1)), F.lit(per_issue)).alias("sample_size"))
+    picked = top_k(keyed, ["dataset", "issue"], [F.asc("_key"), F.asc("row_index")], per_issue, "row_index", "_rank")
+    return picked.join(sizes, ["dataset", "issue"]).select(
+        "dataset", "row_index", "column", "issue", "value", "sample_size"
+    )

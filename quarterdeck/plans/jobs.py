@@ -9,7 +9,7 @@ import datetime as dt
 
 from quarterdeck.model import DEFAULT_PERIOD
 from quarterdeck.operators import cleaning, pacing, versions
-from quarterdeck.plans import audit, bookings, loading, pipeline, planning, reports
+from quarterdeck.plans import audit, bookings, loading, models, pipeline, planning, reports
 from quarterdeck.sources import csv_lines, sinks
 from quarterdeck.sources.tables import EXTRACTS, read_extract, read_extracts
 
@@ -20,6 +20,8 @@ REPORT_NAMESPACE = "sales_reports"
 # Snapshot week profiled by the aging report and the as-of day of the landing projection.
 AGING_WEEK = dt.date(2025, 3, 31)
 LANDING_AS_OF = dt.date(2025, 5, 15)
+# Seed of the data-quality review sample.
+REVIEW_SEED = 20250401
 
 
 def _audited(spark: SparkSession, root: str, *names: str) -> dict[str, DataFrame]:
@@ -324,3 +326,19 @@ def normalize_extract_headers(spark: SparkSession, root: str) -> DataFrame:
 
 def read_extract_csv(spark: SparkSession, root: str) -> DataFrame:
     return csv_lines.records(read_extract(spark, root, "lines"))
+
+
+def review_sample(spark: SparkSession, root: str) -> DataFrame:
+    return audit.review_sample(dq_issue_log(spark, root), REVIEW_SEED)
+
+
+# ---- learned models ------------------------------------------------------------------
+
+def opp_win_model(spark: SparkSession, root: str) -> DataFrame:
+    return models.opp_win_model(clean_open_opps(spark, root), read_extract(spark, root, "bookings"), DEFAULT_PERIOD.start)
+
+
+def bookings_forecast_model(spark: SparkSession, root: str) -> DataFrame:
+    c = _clean(spark, root, "bookings", "forecast")
+    by_dims = reports.forecast_by_dims(c["forecast"], c["bookings"])
+    return models.bookings_forecast_model(c["bookings"], by_dims, DEFAULT_PERIOD, LANDING_AS_OF)
