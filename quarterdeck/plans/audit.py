@@ -124,38 +124,31 @@ def parse_extract_dates(raw: dict[str, DataFrame]) -> DataFrame:
 
 def extract_null_profile(raw: dict[str, DataFrame], tables: dict[str, str]) -> DataFrame:
     """Per raw text column: nulls, blanks, missing-value tokens, padded values and
-    distinct values. One aggregate pass per table; distinct counts are exact."""
+    distinct values (exact). Each table is unpivoted to (column, value) pairs so all
+    columns share one aggregation and one distinct count."""
     tokens = [t for t in NULL_TOKENS if t != ""]
     parts = []
     for name, df in raw.items():
         text = [f.name for f in df.schema.fields if f.dataType.typeName() == "string"]
-        aggs = [F.count(F.lit(1)).alias("_rows")]
-        for c in text:
-            col = F.col(c)
-            aggs += [
-                F.count(F.when(col.isNull(), 1)).alias(f"{c}__nulls"),
-                F.count(F.when(F.trim(col) == "", 1)).alias(f"{c}__blanks"),
-                F.count(F.when(col.isin(*tokens), 1)).alias(f"{c}__tokens"),
-                F.count(F.when(col != F.trim(col), 1)).alias(f"{c}__padded"),
-                F.count_distinct(col).alias(f"{c}__distinct"),
-            ]
-        wide = df.agg(*aggs)
-        stack = F.array(*[
-            F.struct(
-                F.lit(c).alias("column_name"), F.col(f"{c}__nulls").alias("nulls"),
-                F.col(f"{c}__blanks").alias("blanks"), F.col(f"{c}__tokens").alias("tokens"),
-                F.col(f"{c}__padded").alias("padded"), F.col(f"{c}__distinct").alias("distinct_values"),
-            )
-            for c in text
-        ])
-        parts.append(wide.select(F.lit(tables[name]).alias("table_name"), F.col("_rows").alias("rows"), F.inline(stack)))
+        cells = df.select(F.inline(F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in text
+        ])))
+        v = F.col("value")
+        per = cells.groupBy("column_name").agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count(F.when(v.isNull(), 1)).alias("nulls"),
+            F.count(F.when(F.trim(v) == "", 1)).alias("blanks"),
+            F.count(F.when(v.isin(*tokens), 1)).alias("tokens"),
+            F.count(F.when(v != F.trim(v), 1)).alias("padded"),
+            F.count_distinct(v).alias("distinct_values"),
+        )
+        parts.append(per.select(F.lit(tables[name]).alias("table_name"), "*"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select("table_name", "column_name", "rows", "nulls", "blanks", "tokens", "padded", "distinct_values")
 
 
-
 def review_sample(log: DataFrame, seed: int, per_issue: int = 25) -> DataFrame:
     """A uniform sample without replacement of ``per_issue`` log rows per (dataset, issue).
 

@@ -307,8 +307,12 @@ def approx_distinct_opps(booked: DataFrame, opened: DataFrame, rsd: float = 0.01
     }
     approx = rows.groupBy("manager").agg(*[F.approx_count_distinct(v, rsd).alias(k) for k, v in measures.items()])
     small = approx.where(F.col("total_opps") < exact_below).select("manager")
-    exact = rows.join(small, "manager", "left_semi").groupBy("manager").agg(
-        *[F.count_distinct(v).alias(f"_x_{k}") for k, v in measures.items()]
+    pairs = rows.join(small, "manager", "left_semi").groupBy("manager", "opp_id").agg(
+        F.max(F.col("_b").cast("int")).alias("_in_b"), F.max((~F.col("_b")).cast("int")).alias("_in_o")
+    )
+    exact = pairs.groupBy("manager").agg(
+        F.sum("_in_b").alias("_x_booked_opps"), F.sum("_in_o").alias("_x_open_opps"),
+        F.count(F.lit(1)).alias("_x_total_opps"),
     )
     out = approx.join(exact, "manager", "left")
     return out.select("manager", *[F.coalesce(F.col(f"_x_{k}"), F.col(k)).cast("bigint").alias(k) for k in measures])

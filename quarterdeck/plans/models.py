@@ -15,6 +15,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,7 +60,7 @@ def _classifier() -> Pipeline:
         StringIndexer(inputCols=["region", "product"], outputCols=["_ri", "_pi"], handleInvalid="keep"),
         OneHotEncoder(inputCols=["_ri", "_pi"], outputCols=["_rv", "_pv"], handleInvalid="keep"),
         VectorAssembler(inputCols=[*NUMERIC, "_rv", "_pv"], outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="won", maxIter=50, regParam=0.01),
+        LogisticRegression(featuresCol="features", labelCol="won", maxIter=25, regParam=0.01),
     ]
     return Pipeline(stages=stages)
 
@@ -77,7 +78,11 @@ def opp_win_model(pipeline: DataFrame, raw_bookings: DataFrame, as_of: dt.date)
     is known) and score those still expected to close on or after it."""
     data = labelled_opportunities(pipeline, raw_bookings)
     known = F.col("last_close").isNotNull() & (F.col("last_close") < F.lit(as_of))
-    model = _classifier().fit(data.where(known))
+    train = data.where(known).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = _classifier().fit(train)
+    finally:
+        train.unpersist()
     scored = model.transform(data.where(~known | F.col("last_close").isNull()))
     p = vector_to_array("probability").getItem(1)
     return scored.select(

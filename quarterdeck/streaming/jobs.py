@@ -33,9 +33,13 @@ OPP_COLUMNS = [
 DAY_KEY = ["day", "region", "product", "channel_type"]
 
 
-def extract_stream(spark: SparkSession, landing: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
-    """Raw extract rows arriving as Parquet files in ``landing``."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
+def extract_stream(spark: SparkSession, landing: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+    """Raw extract rows arriving as Parquet files in ``landing``; ``files_per_batch``
+    caps how many new files one micro-batch takes (all available ones by default)."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(landing)
 
 
 def _start(df: DataFrame, writer, checkpoint: str, trigger: dict, mode: str = "append") -> StreamingQuery:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +20,15 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
 def batch_writer(targets: dict[str, Callable[[DataFrame], DataFrame]]) -> Callable[[DataFrame, int], None]:
     """A foreachBatch function writing each derived frame to its folder."""
     def run(batch: DataFrame, batch_id: int) -> None:
-        for root, derive in targets.items():
-            write_batch(derive(batch), root, batch_id)
+        shared = len(targets) > 1
+        if shared:
+            batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            for root, derive in targets.items():
+                write_batch(derive(batch), root, batch_id)
+        finally:
+            if shared:
+                batch.unpersist()
     return run
 
 
