@@ -81,7 +81,8 @@ clean_bookings AS (
          CASE WHEN h4 THEN crm_region ELSE rr END AS reporting_region, crm_region, reporting_manager,
          acv AS net_new_acv_usd, {', '.join(_DATES)}, loaded_at, dq_flag,
          CASE WHEN neg THEN 'Churn' ELSE opp_type END AS outcome,
-         CASE WHEN dq_flag <> '' THEN 'Failed' ELSE 'Pass' END AS dq_check, h4, h5, neg
+         CASE WHEN dq_flag <> '' THEN 'Failed' ELSE 'Pass' END AS dq_check, h4, h5, neg,
+         opp_type AS original_opp_type
   FROM cb2)"""
 
 CLEAN_PIPELINE_CTE = f"""
@@ -293,6 +294,281 @@ HEAVY_HITTER_MANAGERS_SQL = """WITH per AS (SELECT reporting_manager AS manager,
 tot AS (SELECT sum(n) AS total FROM per)
 SELECT manager, n AS est_rows, n / total AS share FROM per, tot WHERE manager IS NOT NULL AND n >= 0.01 * total"""
 
+
+_IN_P = f"BETWEEN {_P0} AND {_P1}"
+_UTC_DAY = "CAST(loaded_at AT TIME ZONE 'UTC' AS DATE)"
+_QEND = "CAST(date_trunc('quarter', close_date) + INTERVAL 3 MONTH - INTERVAL 1 DAY AS DATE)"
+_WEEKLY = ("wk AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY opp_id, week_start ORDER BY loaded_at DESC, "
+           "row_index DESC) AS rn FROM clean_open_opps WHERE week_start IS NOT NULL) WHERE rn = 1)")
+_FORECAST_DIMS = f"""f AS (SELECT f.region, f.product, coalesce(mc.channel_type, 'Direct') AS channel_type, f.forecast_value
+      FROM clean_forecast f LEFT JOIN mc ON f.manager = mc.manager
+      WHERE f.level = 'Manager' AND f.product IS NOT NULL AND lower(f.product) <> 'total'
+        AND f.region IN ('AMER', 'EMEA', 'APAC', 'JAPAN', 'DASH'))"""
+_PIPE_ROWS = f"""p AS (SELECT c.reporting_region AS region, c.product_flag AS product, coalesce(mc.channel_type, 'UNKNOWN') AS channel_type,
+             c.net_new_acv_usd AS acv
+      FROM cur c LEFT JOIN mc ON c.reporting_manager = mc.manager
+      WHERE c.net_new_acv_usd > 0 AND c.close_date {_IN_P})"""
+
+PERIOD_OPEN_OPPS_BY_DIMS_SQL = f"""WITH {CLEAN_BOOKINGS_CTE}, {CLEAN_PIPELINE_CTE}, {_CHANNELS}, {_CURRENT}, {_PIPE_ROWS}
+SELECT 'region' AS level, region, product, channel_type, sum(acv) AS pipeline, count(*) AS opps FROM p GROUP BY 2, 3, 4
+UNION ALL SELECT 'global', 'GLOBAL', product, channel_type, sum(acv), count(*) FROM p GROUP BY 3, 4"""
+
+MANAGER_DQ_ISSUES_SQL = f"""WITH {CLEAN_BOOKINGS_CTE}
+SELECT reporting_manager AS manager, count(*) AS "rows", count(*) FILTER (WHERE dq_check = 'Failed') AS failed_rows,
+       count(*) FILTER (WHERE h4) AS region_repairs, count(*) FILTER (WHERE h5) AS name_repairs,
+       count(*) FILTER (WHERE neg) AS churn_rows,
+       CAST(count(*) FILTER (WHERE dq_check = 'Failed') AS DOUBLE) / count(*) AS failed_share
+FROM clean_bookings GROUP BY 1"""
+
+CHURN_BY_DIMS_SQL = f"""WITH {CLEAN_BOOKINGS_CTE}
+SELECT CAST(date_trunc('month', close_date) AS DATE) AS month, reporting_region AS region, product_flag AS product,
+       deal_type AS channel_type, count(*) AS churn_deals, sum(net_new_acv_usd) AS churn_acv,
+       count(*) FILTER (WHERE h5) AS renamed,
+       count(*) FILTER (WHERE NOT coalesce(contains(lower(original_opp_type), 'churn'), false)) AS untyped
+FROM clean_bookings WHERE outcome = 'Churn' AND close_date IS NOT NULL GROUP BY 1, 2, 3, 4"""
+
+OUTCOME_MIX_BY_MONTH_SQL = f"""WITH {CLEAN_BOOKINGS_CTE},
+per AS (SELECT CAST(date_trunc('month', close_date) AS DATE) AS month, outcome, count(*) AS deals, sum(net_new_acv_usd) AS acv
+        FROM clean_bookings WHERE close_date IS NOT NULL GROUP BY 1, 2)
+SELECT month, outcome, deals, acv, CAST(deals AS DOUBLE) / sum(deals) OVER (PARTITION BY month) AS share_of_month FROM per"""
+
+CHANNEL_MIX_SQL = f"""WITH {CLEAN_BOOKINGS_CTE},
+per AS (SELECT reporting_region AS region, product_flag AS product, deal_type AS channel_type, sum(net_new_acv_usd) AS acv,
+               count(*) AS deals FROM clean_bookings WHERE close_date {_IN_P} AND net_new_acv_usd > 0 GROUP BY 1, 2, 3)
+SELECT region, product, channel_type, acv, deals,
+       CAST(acv AS DOUBLE) / nullif(CAST(sum(acv) OVER (PARTITION BY region, product) AS DOUBLE), 0) AS acv_share FROM per"""
+
+DEAL_SIZE_BANDS_SQL = f"""WITH {CLEAN_BOOKINGS_CTE}, {_LATEST}
+SELECT product_flag AS product,
+       CASE WHEN net_new_acv_usd < 0 THEN 'negative' WHEN net_new_acv_usd < 10000 THEN '0-9999.99'
+            WHEN net_new_acv_usd < 50000 THEN '10000-49999.99' WHEN net_new_acv_usd < 250000 THEN '50000-249999.99'
+            ELSE '250000 and over' END AS band,
+       count(*) AS deals, sum(net_new_acv_usd) AS acv
+FROM ldv WHERE close_date {_IN_P} AND net_new_acv_usd IS NOT NULL GROUP BY 1, 2"""
+
+LATE_BOOKING_ARRIVALS_SQL = f"""WITH {CLEAN_BOOKINGS_CTE},
+r AS (SELECT CAST(date_trunc('quarter', close_date) AS DATE) AS quarter_start, {_QEND} AS qend, {_UTC_DAY} AS loaded,
+             net_new_acv_usd AS acv FROM clean_bookings WHERE close_date IS NOT NULL)
+SELECT quarter_start, count(*) AS "rows", count(*) FILTER (WHERE loaded > qend) AS late_rows, sum(acv) AS acv,
+       sum(acv) FILTER (WHERE loaded > qend) AS late_acv,
+       CAST(count(*) FILTER (WHERE loaded > qend) AS DOUBLE) / count(*) AS late_share,
+       CAST(max(loaded - qend) FILTER (WHERE loaded > qend) AS INTEGER) AS max_days_late
+FROM r GROUP BY 1"""
+
+QUARTERLY_BOOKINGS_TREND_SQL = f"""WITH {CLEAN_BOOKINGS_CTE},
+q AS (SELECT CAST(date_trunc('quarter', close_date) AS DATE) AS quarter_start, reporting_region AS region, product_flag AS product,
+             deal_type AS channel_type, sum(net_new_acv_usd) AS acv FROM clean_bookings WHERE close_date IS NOT NULL GROUP BY 1, 2, 3, 4)
+SELECT q.quarter_start, q.region, q.product, q.channel_type, q.acv, p.acv AS prev_acv,
+       CASE WHEN q.acv IS NOT NULL AND p.acv IS NOT NULL THEN {_ratio('q.acv - p.acv', 'p.acv', 4)} END AS growth
+FROM q LEFT JOIN q AS p ON p.quarter_start = CAST(q.quarter_start - INTERVAL 3 MONTH AS DATE)
+  AND p.region IS NOT DISTINCT FROM q.region AND p.product IS NOT DISTINCT FROM q.product
+  AND p.channel_type IS NOT DISTINCT FROM q.channel_type"""
+
+ROLLING_BOOKINGS_30D_SQL = f"""WITH {CLEAN_BOOKINGS_CTE},
+regions AS (SELECT DISTINCT reporting_region AS region FROM clean_bookings WHERE close_date {_IN_P} AND reporting_region IS NOT NULL),
+days AS (SELECT CAST(unnest(generate_series({_P0}, {_P1}, INTERVAL 1 DAY)) AS DATE) AS day)
+SELECT d.day, r.region, coalesce(sum(b.net_new_acv_usd), 0) AS acv_30d, count(b.row_index) AS deals_30d
+FROM regions r CROSS JOIN days d
+LEFT JOIN clean_bookings b ON b.reporting_region = r.region AND b.close_date BETWEEN d.day - 29 AND d.day
+GROUP BY 1, 2"""
+
+MANAGER_CHANNEL_CONFLICTS_SQL = f"""WITH {CLEAN_BOOKINGS_CTE},
+tot AS (SELECT count(*) AS n FROM clean_bookings),
+per AS (SELECT reporting_manager AS manager, list_sort(list(DISTINCT deal_type)) AS channels, count(*) AS booking_rows
+        FROM clean_bookings WHERE reporting_manager IS NOT NULL AND deal_type IS NOT NULL GROUP BY 1)
+SELECT manager, channels, booking_rows, CAST(booking_rows AS DOUBLE) / n AS share_of_rows FROM per, tot
+WHERE len(channels) >= 2"""
+
+LAST_ACTIVE_DAY_SQL = f"""WITH {CLEAN_BOOKINGS_CTE},
+d AS (SELECT reporting_region AS region, product_flag AS product, deal_type AS channel_type, close_date, sum(net_new_acv_usd) AS net
+      FROM clean_bookings WHERE close_date {_IN_P} AND reporting_region IS NOT NULL AND product_flag IS NOT NULL
+        AND deal_type IS NOT NULL GROUP BY 1, 2, 3, 4)
+SELECT region, product, channel_type, max(close_date) AS last_close_date FROM d WHERE net > 0 GROUP BY 1, 2, 3"""
+
+PACING_GAP_SQL = f"""WITH {CLEAN_BOOKINGS_CTE}, {CLEAN_TARGETS_CTE}, {_GRID},
+tr AS (SELECT region, product, "type" AS channel_type, {_ratio('sum(net_new_acv_target)', str(_D), 3)} AS tv FROM clean_targets
+       WHERE "type" IS NOT NULL AND region IS NOT NULL AND lower("type") <> 'total' AND lower(region) <> 'global'
+       GROUP BY region, product, "type")
+SELECT w.d AS calendar_day, w.region, w.product, w.channel_type, w.run AS running_acv, tr.tv * w.pday AS on_pace_acv,
+       w.run - tr.tv * w.pday AS gap, (w.run - tr.tv * w.pday) < 0 AS behind
+FROM w LEFT JOIN tr ON {_on('w', 'tr')}"""
+
+CLOSE_DATE_SLIPPAGE_SQL = f"""WITH {CLEAN_PIPELINE_CTE},
+wk AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY opp_id, week_start ORDER BY loaded_at DESC, row_index DESC) AS rn
+       FROM clean_open_opps WHERE week_start IS NOT NULL AND close_date IS NOT NULL) WHERE rn = 1),
+per AS (SELECT opp_id, min(week_start) AS first_week, max(week_start) AS last_week, arg_min(close_date, week_start) AS first_close,
+               arg_max(close_date, week_start) AS last_close FROM wk GROUP BY 1)
+SELECT opp_id, first_week, last_week, first_close, last_close, CAST(last_close - first_close AS INTEGER) AS slip_days,
+       first_close {_IN_P} AND last_close > {_P1} AS left_period FROM per"""
+
+OPEN_OPPS_WEEKLY_TREND_SQL = f"""WITH {CLEAN_PIPELINE_CTE}, {_WEEKLY}
+SELECT week_start, reporting_region AS region, product_flag AS product, count(*) AS opps,
+       sum(net_new_acv_usd) FILTER (WHERE net_new_acv_usd > 0) AS open_acv,
+       count(*) FILTER (WHERE dq_check = 'Failed') AS invalid_rows
+FROM wk GROUP BY 1, 2, 3"""
+
+OPEN_OPP_AGING_SQL = f"""WITH {CLEAN_PIPELINE_CTE}, {_WEEKLY},
+a AS (SELECT reporting_region AS region, net_new_acv_usd, created_date, week_start - created_date AS age FROM wk
+      WHERE week_start = DATE '2025-03-31')
+SELECT region, CASE WHEN created_date IS NULL THEN 'unknown' WHEN age < 0 THEN 'negative' WHEN age <= 30 THEN '0-30'
+                    WHEN age <= 90 THEN '31-90' WHEN age <= 180 THEN '91-180' WHEN age <= 365 THEN '181-365' ELSE 'over 365' END AS band,
+       count(*) AS opps, sum(net_new_acv_usd) FILTER (WHERE net_new_acv_usd > 0) AS open_acv
+FROM a GROUP BY 1, 2"""
+
+OPP_CREATION_BY_MONTH_SQL = f"""WITH {CLEAN_PIPELINE_CTE}, {_CURRENT}
+SELECT CAST(date_trunc('month', created_date) AS DATE) AS month, reporting_region AS region, product_flag AS product,
+       count(*) AS created_opps, sum(net_new_acv_usd) FILTER (WHERE net_new_acv_usd > 0) AS created_acv
+FROM cur WHERE created_date IS NOT NULL GROUP BY 1, 2, 3"""
+
+SNAPSHOT_COMPLETENESS_SQL = f"""WITH {CLEAN_PIPELINE_CTE},
+r AS (SELECT * FROM clean_open_opps WHERE week_start IS NOT NULL),
+per AS (SELECT week_start, count(*) AS "rows", count(DISTINCT opp_id) AS opps,
+               count(*) FILTER (WHERE {_UTC_DAY} > week_start + 7) AS late_rows FROM r GROUP BY 1),
+pairs AS (SELECT DISTINCT week_start, opp_id FROM r),
+carried AS (SELECT a.week_start, count(*) AS n FROM pairs a JOIN pairs b ON b.opp_id = a.opp_id AND b.week_start = a.week_start - 7
+            GROUP BY 1)
+SELECT p.week_start, p."rows", p.opps, p."rows" - p.opps AS repeated_rows, p.late_rows, q.opps AS prev_opps,
+       CASE WHEN q.opps IS NOT NULL THEN coalesce(c.n, 0) END AS carried_opps
+FROM per p LEFT JOIN per q ON q.week_start = p.week_start - 7 LEFT JOIN carried c ON c.week_start = p.week_start"""
+
+COVERAGE_BY_MANAGER_SQL = f"""WITH {CLEAN_BOOKINGS_CTE}, {CLEAN_PIPELINE_CTE}, {_CURRENT},
+o AS (SELECT reporting_manager AS manager, sum(net_new_acv_usd) FILTER (WHERE net_new_acv_usd > 0) AS open_acv, count(*) AS opps
+      FROM cur WHERE close_date {_IN_P} AND reporting_manager IS NOT NULL GROUP BY 1),
+b AS (SELECT reporting_manager AS manager, sum(net_new_acv_usd) AS booked FROM clean_bookings
+      WHERE close_date {_IN_P} AND reporting_manager IS NOT NULL GROUP BY 1),
+k AS (SELECT DISTINCT reporting_manager AS manager FROM clean_bookings WHERE reporting_manager IS NOT NULL)
+SELECT coalesce(o.manager, b.manager) AS manager, o.open_acv, coalesce(o.opps, 0) AS open_opps, b.booked,
+       k.manager IS NOT NULL AS known_in_bookings
+FROM o FULL OUTER JOIN b ON o.manager = b.manager LEFT JOIN k ON k.manager = coalesce(o.manager, b.manager)"""
+
+BOOKINGS_WITHOUT_OPP_HISTORY_SQL = f"""WITH {CLEAN_BOOKINGS_CTE}, {_LATEST},
+seen AS (SELECT DISTINCT opp_id FROM open_opportunities),
+d AS (SELECT l.*, s.opp_id IS NULL AS untracked FROM ldv l LEFT JOIN seen s ON s.opp_id = l.opp_id WHERE l.close_date {_IN_P})
+SELECT reporting_region AS region, product_flag AS product, deal_type AS channel_type, count(*) AS deals,
+       count(*) FILTER (WHERE untracked) AS untracked_deals, sum(net_new_acv_usd) FILTER (WHERE untracked) AS untracked_acv,
+       CAST(count(*) FILTER (WHERE untracked) AS DOUBLE) / count(*) AS untracked_share
+FROM d GROUP BY 1, 2, 3"""
+
+OPP_CONVERSION_SQL = f"""WITH {CLEAN_BOOKINGS_CTE}, {CLEAN_PIPELINE_CTE}, {_CURRENT}, {_LATEST},
+booked AS (SELECT DISTINCT opp_id FROM booked_deals),
+o AS (SELECT c.*, b.opp_id IS NOT NULL AS won, l.net_new_acv_usd AS won_acv FROM cur c
+      LEFT JOIN booked b ON b.opp_id = c.opp_id LEFT JOIN ldv l ON l.opp_id = c.opp_id WHERE c.close_date {_IN_P})
+SELECT reporting_region AS region, product_flag AS product, count(*) AS opps, count(*) FILTER (WHERE won) AS won_opps,
+       CAST({_ratio('count(*) FILTER (WHERE won)', 'count(*)', 4)} AS DECIMAL(10,4)) AS win_rate,
+       sum(net_new_acv_usd) AS open_acv, sum(won_acv) FILTER (WHERE won) AS won_acv
+FROM o GROUP BY 1, 2"""
+
+QUARTER_LANDING_PROJECTION_SQL = f"""WITH {CLEAN_BOOKINGS_CTE}, {CLEAN_PIPELINE_CTE}, {_CHANNELS}, {_CURRENT},
+s AS (SELECT DISTINCT reporting_region AS region, product_flag AS product, deal_type AS channel_type FROM clean_bookings
+      WHERE close_date {_IN_P} AND reporting_region IS NOT NULL AND product_flag IS NOT NULL AND deal_type IS NOT NULL),
+b AS (SELECT reporting_region AS region, product_flag AS product, deal_type AS channel_type, sum(net_new_acv_usd) AS booked
+      FROM clean_bookings WHERE close_date BETWEEN {_P0} AND DATE '2025-05-15' GROUP BY 1, 2, 3),
+o AS (SELECT c.reporting_region AS region, c.product_flag AS product, coalesce(mc.channel_type, 'UNKNOWN') AS channel_type,
+             sum(c.net_new_acv_usd) AS open_remaining
+      FROM cur c LEFT JOIN mc ON c.reporting_manager = mc.manager
+      WHERE c.net_new_acv_usd > 0 AND c.close_date > DATE '2025-05-15' AND c.close_date <= {_P1} GROUP BY 1, 2, 3)
+SELECT s.region, s.product, s.channel_type, coalesce(b.booked, 0) AS booked_to_date,
+       {_ratio(f'coalesce(b.booked, 0) * {_D}', '45', 2)} AS linear_landing, o.open_remaining
+FROM s LEFT JOIN b ON {_on('s', 'b')} LEFT JOIN o ON {_on('s', 'o')}"""
+
+MANAGER_FORECAST_VS_BOOKINGS_SQL = f"""WITH {CLEAN_BOOKINGS_CTE}, {CLEAN_FORECAST_CTE},
+f AS (SELECT manager, product, sum(forecast_value) AS forecast FROM clean_forecast
+      WHERE level = 'Manager' AND manager IS NOT NULL AND product IS NOT NULL AND lower(product) <> 'total' GROUP BY 1, 2),
+b AS (SELECT reporting_manager AS manager, product_flag AS product, sum(net_new_acv_usd) AS booked, count(*) AS n
+      FROM clean_bookings WHERE close_date {_IN_P} AND reporting_manager IS NOT NULL AND product_flag IS NOT NULL GROUP BY 1, 2)
+SELECT coalesce(f.manager, b.manager) AS manager, coalesce(f.product, b.product) AS product, f.forecast, b.booked,
+       coalesce(b.n, 0) AS booked_deals, {_ratio('b.booked', 'f.forecast', 2)} AS ratio
+FROM f FULL OUTER JOIN b ON f.manager = b.manager AND f.product = b.product"""
+
+FORECAST_SUBTOTAL_CHECK_SQL = f"""WITH r0 AS (
+  SELECT row_index, {_tok('region')} AS region0, {_tok('crm_region')} AS crm, {_tok('level')} AS level,
+         {_tok('manager')} AS manager, {_tok('product')} AS product, {_money('forecast_value')} AS amount
+  FROM forecast_submissions),
+r AS (SELECT *, CASE WHEN NOT coalesce(region0 IN ({_REGIONS}), false) THEN crm ELSE region0 END AS region,
+             coalesce(lower(product) = 'total', false) AS is_total FROM r0),
+parts AS (SELECT * FROM r WHERE level = 'Manager' AND product IS NOT NULL AND NOT is_total),
+pm AS (SELECT manager, sum(amount) AS s FROM parts GROUP BY 1),
+pr AS (SELECT region, product, sum(amount) AS s FROM parts GROUP BY 1, 2),
+sub AS (SELECT *, CASE WHEN level = 'Manager' THEN 'manager_total' ELSE 'region_product' END AS kind FROM r
+        WHERE (level = 'Manager' AND is_total) OR (level = 'Region' AND NOT is_total))
+SELECT sub.row_index, kind, sub.region, sub.manager, sub.product, amount AS stored_value,
+       CASE WHEN kind = 'manager_total' THEN pm.s ELSE pr.s END AS parts_sum,
+       amount - CASE WHEN kind = 'manager_total' THEN pm.s ELSE pr.s END AS difference
+FROM sub LEFT JOIN pm ON kind = 'manager_total' AND pm.manager = sub.manager
+LEFT JOIN pr ON kind = 'region_product' AND pr.region = sub.region AND pr.product = sub.product"""
+
+QUARTER_SCORECARD_SQL = f"""WITH {CLEAN_BOOKINGS_CTE}, {CLEAN_PIPELINE_CTE}, {CLEAN_FORECAST_CTE}, {CLEAN_TARGETS_CTE}, {_CHANNELS},
+{_CURRENT}, {_PIPE_ROWS}, {_FORECAST_DIMS},
+b AS (SELECT reporting_region AS region, product_flag AS product, deal_type AS channel_type, sum(net_new_acv_usd) AS bookings
+      FROM clean_bookings WHERE close_date {_IN_P} GROUP BY 1, 2, 3),
+ps AS (SELECT region, product, channel_type, sum(acv) AS pipeline FROM p GROUP BY 1, 2, 3),
+fs AS (SELECT region, product, channel_type, sum(forecast_value) AS forecast FROM f GROUP BY 1, 2, 3),
+ts AS (SELECT region, product, "type" AS channel_type, sum(net_new_acv_target) AS target FROM clean_targets
+       WHERE product IS NOT NULL AND lower(product) <> 'total' AND region IS NOT NULL AND region <> 'GLOBAL' GROUP BY 1, 2, 3),
+fa AS (SELECT fs.*, ts.target FROM fs LEFT JOIN ts ON {_on('fs', 'ts')}),
+keys AS (SELECT region, product, channel_type FROM b UNION SELECT region, product, channel_type FROM ps
+         UNION SELECT region, product, channel_type FROM fa)
+SELECT k.region, k.product, k.channel_type, b.bookings, ps.pipeline, fa.forecast, fa.target,
+       {_ratio('b.bookings', 'fa.target', 2)} AS booked_vs_target, {_ratio('b.bookings', 'fa.forecast', 2)} AS booked_vs_forecast
+FROM keys k LEFT JOIN b ON {_on('k', 'b')} LEFT JOIN ps ON {_on('k', 'ps')} LEFT JOIN fa ON {_on('k', 'fa')}
+WHERE k.region IS NOT NULL AND k.product IS NOT NULL AND k.channel_type IS NOT NULL"""
+
+SALES_CYCLE_STATS_SQL = f"""WITH {CLEAN_BOOKINGS_CTE}, {_LATEST}
+SELECT product_flag AS product, deal_type AS channel_type, count(*) AS deals,
+       CAST(median(close_date - created_date) AS DOUBLE) AS median_days, avg(close_date - created_date) AS mean_days,
+       CAST(max(close_date - created_date) AS INTEGER) AS max_days
+FROM ldv WHERE net_new_acv_usd > 0 AND created_date IS NOT NULL AND close_date IS NOT NULL AND close_date >= created_date
+GROUP BY 1, 2"""
+
+ACV_OUTLIERS_SQL = f"""WITH {CLEAN_BOOKINGS_CTE}, {_LATEST},
+d AS (SELECT opp_id, product_flag AS product, net_new_acv_usd AS acv FROM ldv WHERE net_new_acv_usd > 0),
+m AS (SELECT product, median(CAST(acv AS DOUBLE)) AS median_acv FROM d GROUP BY 1),
+dev AS (SELECT d.*, m.median_acv, abs(CAST(d.acv AS DOUBLE) - m.median_acv) AS dv FROM d JOIN m ON d.product IS NOT DISTINCT FROM m.product),
+mad AS (SELECT product, median(dv) AS mad FROM dev GROUP BY 1),
+s AS (SELECT dev.opp_id, dev.product, dev.acv, dev.median_acv, mad.mad,
+             CASE WHEN mad.mad <> 0 THEN dev.dv / mad.mad END AS score
+      FROM dev JOIN mad ON dev.product IS NOT DISTINCT FROM mad.product)
+SELECT * FROM s WHERE score > 5"""
+
+OPP_CHANGE_HISTORY_SQL = f"""WITH {CLEAN_PIPELINE_CTE}, {_WEEKLY},
+c AS (SELECT *, row_number() OVER w = 1
+         OR (net_new_acv_usd IS DISTINCT FROM lag(net_new_acv_usd) OVER w)
+         OR (close_date IS DISTINCT FROM lag(close_date) OVER w)
+         OR (reporting_region IS DISTINCT FROM lag(reporting_region) OVER w)
+         OR (reporting_manager IS DISTINCT FROM lag(reporting_manager) OVER w)
+         OR (product_flag IS DISTINCT FROM lag(product_flag) OVER w) AS starts
+      FROM wk WINDOW w AS (PARTITION BY opp_id ORDER BY week_start)),
+v AS (SELECT *, lead(week_start) OVER (PARTITION BY opp_id ORDER BY week_start) AS valid_to FROM c WHERE starts)
+SELECT opp_id, week_start AS valid_from, valid_to, valid_to IS NULL AS is_current, net_new_acv_usd, close_date,
+       reporting_region, reporting_manager, product_flag FROM v"""
+
+PARSE_EXTRACT_DATES_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{ds}' AS dataset, row_index, '{c}' AS column_name, {c} AS raw_value, {_date(c)} AS parsed,
+       CASE WHEN {_date(c)} IS NULL THEN NULL
+            WHEN regexp_full_match(trim({_tok(c)}), '\\d{{4}}-\\d{{2}}-\\d{{2}}') THEN 'yyyy-MM-dd'
+            WHEN regexp_full_match(trim({_tok(c)}), '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}') THEN 'yyyy-MM-dd HH:mm:ss'
+            WHEN regexp_full_match(trim({_tok(c)}), '\\d{{1,2}}/\\d{{1,2}}/\\d{{4}}') THEN 'M/d/yyyy' ELSE 'M/d/yy' END AS format
+FROM {t}"""
+    for ds, t in (("bookings", "booked_deals"), ("pipeline", "open_opportunities")) for c in _DATES
+)
+
+AMOUNT_FORMAT_PROFILE_SQL = f"""WITH a AS ({PARSE_AMOUNTS_SQL}),
+c AS (SELECT *, CASE WHEN raw_value IS NULL THEN 'null' WHEN raw_value IN ({_TOKENS}) THEN 'token' WHEN raw_value = '$-' THEN 'dash'
+                     WHEN starts_with(raw_value, '(') AND ends_with(raw_value, ')') THEN 'parenthesised'
+                     WHEN amount < 0 THEN 'negative' WHEN amount = 0 THEN 'zero' WHEN amount <> floor(amount) THEN 'fractional'
+                     WHEN amount IS NOT NULL THEN 'whole' ELSE 'junk' END AS class FROM a)
+SELECT dataset, class, count(*) AS "rows", count(amount) AS parsed_rows, sum(amount) AS amount_sum FROM c GROUP BY 1, 2"""
+
+DQ_SCORECARD_SQL = f"""WITH log AS ({DQ_ISSUE_LOG_SQL.replace('WITH ', 'SELECT * FROM (WITH ', 1)})),
+{CLEAN_BOOKINGS_CTE}, {CLEAN_PIPELINE_CTE}, {CLEAN_FORECAST_CTE}, {CLEAN_TARGETS_CTE},
+rows_ AS (SELECT 'bookings' AS dataset, dq_check FROM clean_bookings UNION ALL SELECT 'pipeline', dq_check FROM clean_open_opps
+          UNION ALL SELECT 'forecast', dq_check FROM clean_forecast UNION ALL SELECT 'targets', dq_check FROM clean_targets),
+tot AS (SELECT dataset, count(*) AS n, count(*) FILTER (WHERE dq_check = 'Failed') AS failed FROM rows_ GROUP BY 1),
+per AS (SELECT dataset, issue, count(*) AS flagged FROM log GROUP BY 1, 2)
+SELECT per.dataset, issue, flagged AS flagged_rows, n AS dataset_rows, CAST(flagged AS DOUBLE) / n AS flagged_share
+FROM per JOIN tot USING (dataset)
+UNION ALL SELECT dataset, NULL, failed, n, CAST(failed AS DOUBLE) / n FROM tot"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "clean_bookings": CLEAN_BOOKINGS_SQL,
@@ -319,4 +595,34 @@ REFERENCE_SQL = {
     "duplicate_extract_rows": DUPLICATE_EXTRACT_ROWS_SQL,
     "manager_rankings": MANAGER_RANKINGS_SQL,
     "heavy_hitter_managers": HEAVY_HITTER_MANAGERS_SQL,
+    "period_open_opps_by_dims": PERIOD_OPEN_OPPS_BY_DIMS_SQL,
+    "manager_dq_issues": MANAGER_DQ_ISSUES_SQL,
+    "churn_by_dims": CHURN_BY_DIMS_SQL,
+    "outcome_mix_by_month": OUTCOME_MIX_BY_MONTH_SQL,
+    "channel_mix": CHANNEL_MIX_SQL,
+    "deal_size_bands": DEAL_SIZE_BANDS_SQL,
+    "late_booking_arrivals": LATE_BOOKING_ARRIVALS_SQL,
+    "quarterly_bookings_trend": QUARTERLY_BOOKINGS_TREND_SQL,
+    "rolling_bookings_30d": ROLLING_BOOKINGS_30D_SQL,
+    "manager_channel_conflicts": MANAGER_CHANNEL_CONFLICTS_SQL,
+    "last_active_day": LAST_ACTIVE_DAY_SQL,
+    "pacing_gap": PACING_GAP_SQL,
+    "close_date_slippage": CLOSE_DATE_SLIPPAGE_SQL,
+    "open_opps_weekly_trend": OPEN_OPPS_WEEKLY_TREND_SQL,
+    "open_opp_aging": OPEN_OPP_AGING_SQL,
+    "opp_creation_by_month": OPP_CREATION_BY_MONTH_SQL,
+    "snapshot_completeness": SNAPSHOT_COMPLETENESS_SQL,
+    "coverage_by_manager": COVERAGE_BY_MANAGER_SQL,
+    "bookings_without_opp_history": BOOKINGS_WITHOUT_OPP_HISTORY_SQL,
+    "opp_conversion": OPP_CONVERSION_SQL,
+    "quarter_landing_projection": QUARTER_LANDING_PROJECTION_SQL,
+    "manager_forecast_vs_bookings": MANAGER_FORECAST_VS_BOOKINGS_SQL,
+    "forecast_subtotal_check": FORECAST_SUBTOTAL_CHECK_SQL,
+    "quarter_scorecard": QUARTER_SCORECARD_SQL,
+    "sales_cycle_stats": SALES_CYCLE_STATS_SQL,
+    "acv_outliers": ACV_OUTLIERS_SQL,
+    "opp_change_history": OPP_CHANGE_HISTORY_SQL,
+    "parse_extract_dates": PARSE_EXTRACT_DATES_SQL,
+    "amount_format_profile": AMOUNT_FORMAT_PROFILE_SQL,
+    "dq_scorecard": DQ_SCORECARD_SQL,
 }
