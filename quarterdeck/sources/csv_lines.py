@@ -113,8 +113,30 @@ def header_names(labels: list[str], bookings: bool) -> list[str]:
     return names
 
 
+def with_file_position(df: DataFrame) -> DataFrame:
+    """Number the rows of a file scan by their position in each file (from 0).
+
+    CSV scans expose no row index, so rows are numbered inside each file split (a
+    split is read in order by one task) and shifted by the row count of the file's
+    earlier splits. The per-split counts are a small aggregate; no file is gathered
+    into one task.
+    """
+    tagged = df.select(
+        "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_split"),
+        F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_seq"),
+    )
+    splits = tagged.groupBy("_file", "_split", "_part").agg(F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("_file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    numbered = tagged.join(offsets.drop("_n"), ["_file", "_split", "_part"])
+    return numbered.withColumn("row_index", F.col("_before") + F.col("_seq") - F.col("_first")).drop(
+        "_split", "_part", "_seq", "_first", "_before"
+    ).withColumnRenamed("_file", "source_file")
+
+
 def read_csv_extract(spark, path: str, bookings: bool = False) -> DataFrame:
-    """Read real CSV export files (same header) as all-string columns with normalized names.
+    """Read real CSV export files (same header) as all-string columns with normalized names,
+    plus ``row_index`` (zero-based data-row position in its file) and ``source_file``.
 
     Only the header row reaches the driver. Quoted commas, doubled quotes and CRLF
     endings are handled by Spark's reader; empty cells are null and other missing-value
@@ -122,4 +144,5 @@ def read_csv_extract(spark, path: str, bookings: bool = False) -> DataFrame:
     """
     labels = spark.read.csv(path, header=False, escape='"').first()
     body = spark.read.csv(path, header=True, escape='"', enforceSchema=True)
-    return body.toDF(*header_names([str(x or "") for x in labels], bookings))
+    named = body.toDF(*header_names([str(x or "") for x in labels], bookings))
+    return with_file_position(named)

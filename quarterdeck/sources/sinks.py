@@ -108,6 +108,21 @@ def read_exported_csv(spark: SparkSession, path: str, columns: list[str]) -> Dat
     return lines.select(*[field(i).alias(c) for i, c in enumerate(columns)])
 
 
+def jdbc_write(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None,
+               batch_size: int = 10000, mode: str = "overwrite") -> None:
+    """Load a frame into a relational table with batched inserts, one connection per
+    task (partitions write in parallel)."""
+    df.write.mode(mode).option("batchsize", batch_size).jdbc(url, table, properties=properties or {})
+
+
+def jdbc_read(spark: SparkSession, url: str, query: str, properties: dict[str, str] | None = None) -> DataFrame:
+    """Read a query's result back from a relational database."""
+    reader = spark.read.format("jdbc").option("url", url).option("query", query)
+    for k, v in (properties or {}).items():
+        reader = reader.option(k, v)
+    return reader.load()
+
+
 class VersionedTable:
     """A Parquet table kept as numbered versions under one folder, for upserts without a
     table format: every write lands in a new ``v=<n>`` folder and readers take the

@@ -127,3 +127,22 @@ def test_missing_columns_fail_before_work(spark):
         assert "crm_region" in str(err)
     else:
         raise AssertionError("expected a missing-column error")
+
+
+def test_csv_file_positions_survive_many_splits(spark, tmp_path):
+    from quarterdeck.sources.csv_lines import read_csv_extract
+
+    path = tmp_path / "bookings_export.csv"
+    # Made-up export with a BOM, CRLF endings, two Type headers and quoted commas.
+    lines = ["\ufeffOpp Name,Type,Deal Type,Type,Net New ACV (USD)"]
+    lines += [f'"Deal {i}, Inc",Upsell,Direct,New Business,"${i:,}"' for i in range(20000)]
+    path.write_bytes("\r\n".join(lines).encode("utf-8"))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        df = read_csv_extract(spark, str(path), bookings=True)
+        rows = df.select("row_index", "opp_name", "opp_type", "type", "net_new_acv_usd").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(rows) == 20000
+    assert all(r["opp_name"] == f"Deal {r['row_index']}, Inc" for r in rows)
+    assert {(r["opp_type"], r["type"]) for r in rows} == {("Upsell", "New Business")}
