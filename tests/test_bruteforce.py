@@ -172,3 +172,23 @@ def test_review_sample_sizes_and_determinism(spark, sf001):
         drawn[(r["dataset"], r["issue"])] += 1
         assert r["sample_size"] == min(25, sizes[(r["dataset"], r["issue"])])
     assert drawn == {k: min(25, n) for k, n in sizes.items()}
+
+
+def test_null_profile_matches_python_counts(spark, sf001):
+    from quarterdeck.sources.tables import EXTRACTS
+
+    tokens = {"NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None", "<NA>", "#N/A"}
+    got = {(r["table_name"], r["column_name"]): tuple(r)[2:] for r in jobs.extract_null_profile(spark, sf001).collect()}
+    want = {}
+    for dataset in ("bookings", "pipeline", "forecast", "targets"):
+        df = read_extract(spark, sf001, dataset)
+        text = [f.name for f in df.schema.fields if f.dataType.typeName() == "string"]
+        rows = df.select(*text).collect()
+        for c in text:
+            vals = [r[c] for r in rows]
+            present = [v for v in vals if v is not None]
+            want[(EXTRACTS[dataset], c)] = (
+                len(vals), len(vals) - len(present), sum(1 for v in present if v.strip(" ") == ""),
+                sum(1 for v in present if v in tokens), sum(1 for v in present if v != v.strip(" ")), len(set(present)),
+            )
+    assert got == want
