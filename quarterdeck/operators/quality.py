@@ -70,10 +70,10 @@ def audit(df: DataFrame, steps: Sequence[Rule | Derive]) -> DataFrame:
         ))
     issues = F.array(*entries) if entries else F.array().cast(ISSUE_TYPE)
     df = df.withColumns({"dq_flag": flag, ISSUES: issues})
-    return df.withColumn("dq_check", verdict(F.col("dq_flag"))).drop(*[h for h, _ in fired])
+    return df.withColumn("dq_check", check_result(F.col("dq_flag"))).drop(*[h for h, _ in fired])
 
 
-def verdict(flag: Column) -> Column:
+def check_result(flag: Column) -> Column:
     """Failed when any rule fired, even one that repaired the row; otherwise Pass."""
     return F.when(F.length(flag) > 0, F.lit("Failed")).otherwise(F.lit("Pass"))
 
