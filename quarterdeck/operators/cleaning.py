@@ -73,11 +73,12 @@ def _with_dates(df: DataFrame) -> DataFrame:
     return out.withColumns({c: F.lit(None).cast("date") for c in DATE_COLUMNS if c not in df.columns})
 
 
-def audit_bookings(raw: DataFrame, keep_original_type: bool = False) -> DataFrame:
+def audit_bookings(raw: DataFrame, keep_original_type: bool = False, net_new_only: bool = False) -> DataFrame:
     """Bookings with the rule trail kept in the hidden issue array (see ``quality``).
 
     With ``keep_original_type`` the opp_type as exported (before the churn rule rewrites
-    it) is carried as ``original_opp_type``.
+    it) is carried as ``original_opp_type``. By default every negative-ACV row is
+    retyped Renewal; ``net_new_only`` limits that to rows typed exactly 'Net New'.
     """
     check_columns(raw, "bookings")
     df = _with_dates(_untokenize(raw)).withColumn("net_new_acv_usd", parse_money("net_new_acv_usd"))
@@ -91,7 +92,8 @@ def audit_bookings(raw: DataFrame, keep_original_type: bool = False) -> DataFram
         Rule(MSG_CHURN_NAME, "opp_name", negative & ~starts_with(F.col("opp_name"), "CHURN"),
              {"opp_name": F.concat(F.lit("CHURN - "), F.col("opp_name"))}),
         Derive({"outcome": F.when(negative, F.lit("Churn")).otherwise(F.col("opp_type"))}),
-        Rule(MSG_RENEWAL, "deal_type", negative, {"opp_type": F.lit("Renewal")}),
+        Rule(MSG_RENEWAL, "deal_type", negative & (F.col("opp_type") == "Net New") if net_new_only else negative,
+             {"opp_type": F.lit("Renewal")}),
         Rule(MSG_UNMARKED_CHURN, "net_new_acv_usd", negative & ~contains_ci(F.col("opp_type"), "churn"),
              logged=money_text),
     ]

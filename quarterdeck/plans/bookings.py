@@ -25,7 +25,8 @@ from quarterdeck.operators.versions import latest_deal_versions
 DIMS = ["region", "product", "channel_type"]
 
 
-def _dims(df: DataFrame) -> list:
+def _dims() -> list:
+    """Booking columns under their report dimension names."""
     return [
         F.col("reporting_region").alias("region"),
         F.col("product_flag").alias("product"),
@@ -42,10 +43,6 @@ def _total_over(col: str) -> F.Column:
     return F.sum(col).over(Window.partitionBy())
 
 
-def channel_lookup(bookings: DataFrame) -> DataFrame:
-    return manager_channels(bookings)
-
-
 def manager_channel_conflicts(bookings: DataFrame) -> DataFrame:
     """Managers selling through two or more channels, with their share of all rows."""
     per_manager = bookings.groupBy("reporting_manager").agg(
@@ -76,7 +73,7 @@ def last_active_day(bookings: DataFrame, period: Period) -> DataFrame:
 
 def weekly_bookings(bookings: DataFrame) -> DataFrame:
     rows = bookings.where(F.col("close_date").isNotNull())
-    return rows.groupBy(monday_of(F.col("close_date")).alias("week"), *_dims(rows)).agg(
+    return rows.groupBy(monday_of(F.col("close_date")).alias("week"), *_dims()).agg(
         money(F.sum("net_new_acv_usd")).alias("acv"), F.count(F.lit(1)).alias("deals"),
         F.count(F.when(F.col("net_new_acv_usd") < 0, 1)).alias("churn_deals"),
     )
@@ -116,7 +113,7 @@ def manager_rankings(bookings: DataFrame, period: Period) -> DataFrame:
 
 def quarterly_bookings_trend(bookings: DataFrame) -> DataFrame:
     rows = bookings.where(F.col("close_date").isNotNull())
-    q = rows.groupBy(quarter_start(F.col("close_date")).alias("quarter_start"), *_dims(rows)).agg(
+    q = rows.groupBy(quarter_start(F.col("close_date")).alias("quarter_start"), *_dims()).agg(
         money(F.sum("net_new_acv_usd")).alias("acv")
     )
     prev = q.select(
@@ -155,7 +152,7 @@ def churn_by_dims(audited: DataFrame) -> DataFrame:
     """Monthly churn per dims; ``audited`` must carry original_opp_type and the issues."""
     rows = audited.where((F.col("outcome") == "Churn") & F.col("close_date").isNotNull())
     untyped = ~F.coalesce(F.lower(F.col("original_opp_type")).contains("churn"), F.lit(False))
-    return rows.groupBy(month_start(F.col("close_date")).alias("month"), *_dims(rows)).agg(
+    return rows.groupBy(month_start(F.col("close_date")).alias("month"), *_dims()).agg(
         F.count(F.lit(1)).alias("churn_deals"), money(F.sum("net_new_acv_usd")).alias("churn_acv"),
         F.count(F.when(_fired(MSG_CHURN_NAME), 1)).alias("renamed"),
         F.count(F.when(untyped, 1)).alias("untyped"),
@@ -205,7 +202,7 @@ def acv_outliers(bookings: DataFrame, threshold: float = 5.0) -> DataFrame:
 
 def channel_mix(bookings: DataFrame, period: Period) -> DataFrame:
     rows = bookings.where(in_period(F.col("close_date"), period) & (F.col("net_new_acv_usd") > 0))
-    per = rows.groupBy(*_dims(rows)).agg(money(F.sum("net_new_acv_usd")).alias("acv"), F.count(F.lit(1)).alias("deals"))
+    per = rows.groupBy(*_dims()).agg(money(F.sum("net_new_acv_usd")).alias("acv"), F.count(F.lit(1)).alias("deals"))
     return per.withColumn("acv_share", share(F.col("acv"), F.sum("acv").over(Window.partitionBy("region", "product"))))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 import datetime as dt
 
 from quarterdeck.model import DEFAULT_PERIOD
-from quarterdeck.operators import cleaning, pacing, versions
+from quarterdeck.operators import cleaning, lookups, pacing, versions
 from quarterdeck.plans import audit, bookings, loading, models, pipeline, planning, reports
 from quarterdeck.sources import csv_lines, sinks
 from quarterdeck.sources.tables import EXTRACTS, read_extract, read_extracts
@@ -112,7 +112,7 @@ def period_open_opps_by_dims(spark: SparkSession, root: str) -> DataFrame:
 # ---- lookups, series and run rates -------------------------------------------------
 
 def manager_channels(spark: SparkSession, root: str) -> DataFrame:
-    return bookings.channel_lookup(clean_bookings(spark, root))
+    return lookups.manager_channels(clean_bookings(spark, root))
 
 
 def manager_channel_conflicts(spark: SparkSession, root: str) -> DataFrame:

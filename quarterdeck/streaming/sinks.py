@@ -6,7 +6,6 @@ from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quarterdeck.operators.versions import latest_by, upsert_latest
 from quarterdeck.sources.sinks import VersionedTable

@@ -146,3 +146,13 @@ def test_csv_file_positions_survive_many_splits(spark, tmp_path):
     assert len(rows) == 20000
     assert all(r["opp_name"] == f"Deal {r['row_index']}, Inc" for r in rows)
     assert {(r["opp_type"], r["type"]) for r in rows} == {("Upsell", "New Business")}
+
+
+def test_net_new_only_reclassification(spark):
+    raw = builders.bookings(spark, [
+        {"net_new_acv_usd": "-$10", "opp_type": "Net New"},
+        {"net_new_acv_usd": "-$10", "opp_type": "Upsell"},
+    ])
+    rows = cleaning.audit_bookings(raw, net_new_only=True).drop("_dq_issues").orderBy("row_index").collect()
+    assert [r["opp_type"] for r in rows] == ["Renewal", "Upsell"]
+    assert [MSG_RENEWAL in r["dq_flag"] for r in rows] == [True, False]
