@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from quarterdeck.model import DEFAULT_PERIOD, Period
 from quarterdeck.operators import cleaning
 from quarterdeck.plans import audit, reports
-from quarterdeck.sources.sinks import publish_view, reset_namespace, write_table
+from quarterdeck.plans.views import publish_report_views
+from quarterdeck.sources.sinks import reset_namespace, write_table
 
 # Audited dataset -> published table name, in write order.
 TABLES = {"bookings": "bookings", "forecast": "forecast", "pipeline": "pipeline", "targets": "targets"}
@@ -59,16 +60,12 @@ def load_all(spark: SparkSession, raw: dict[str, DataFrame], namespace: str,
 
 def quarter_close_run(spark: SparkSession, raw: dict[str, DataFrame], namespace: str,
                       period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Load and audit, then publish attainment and coverage as views and materialise the
-    daily pacing and the roll-up as tables, all over the freshly loaded tables."""
+    """Load and audit, then publish attainment and coverage as catalog views and
+    materialise the daily pacing and the roll-up as tables, all in ``namespace`` and
+    over its freshly loaded tables."""
     loaded = load_all(spark, raw, namespace)
     t = {name: spark.table(f"`{namespace}`.`{name}`") for name in TABLES.values()}
-    views = {
-        "forecast_attainment": reports.forecast_attainment(t["forecast"], t["targets"], t["bookings"]),
-        "opportunity_coverage": reports.opportunity_coverage(t["pipeline"], t["bookings"], t["targets"], period),
-    }
-    for name, df in views.items():
-        publish_view(df, f"{namespace}__{name}")
+    views = publish_report_views(spark, namespace, period)
     tables = {
         "daily_pacing": reports.daily_pacing(t["bookings"], t["forecast"], t["targets"], period),
         "pacing_rollup": reports.pacing_rollup(t["bookings"], period),
@@ -76,8 +73,7 @@ def quarter_close_run(spark: SparkSession, raw: dict[str, DataFrame], namespace:
     for name, df in tables.items():
         write_table(df, f"`{namespace}`.`{name}`")
     out = loaded.select(F.col("table_name").alias("object_name"), F.lit("table").alias("kind"), "rows")
-    for name in views:
-        v = spark.table(f"{namespace}__{name}")
+    for name, v in views.items():
         out = out.unionByName(v.agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("object_name"), F.lit("view").alias("kind"), "rows"))
     for name in tables:

@@ -64,3 +64,19 @@ def test_quarter_close_publishes_objects_with_query_row_counts(spark, data_root)
     assert out["daily_pacing"] == ("table", jobs.daily_pacing(spark, root).count())
     assert out["pacing_rollup"] == ("table", jobs.pacing_rollup(spark, root).count())
     assert out["bookings"] == ("table", read_extract(spark, root, "bookings").count())
+
+
+def test_catalog_views_equal_dataframe_reports(spark, data_root):
+    from tests.compare import normalized
+
+    root = os.path.join(data_root, "sf0.01")
+    period = Period.of("2025-04-01", "2025-06-30")
+    loading.quarter_close_run(spark, read_extracts(spark, root), "qd_test_views", period)
+    t = {n: spark.table(f"qd_test_views.{n}") for n in ("bookings", "forecast", "pipeline", "targets")}
+    from quarterdeck.plans import reports
+
+    fa = reports.forecast_attainment(t["forecast"], t["targets"], t["bookings"])
+    oc = reports.opportunity_coverage(t["pipeline"], t["bookings"], t["targets"], period)
+    assert normalized(spark.table("qd_test_views.forecast_attainment").collect()) == normalized(fa.collect())
+    assert normalized(spark.table("qd_test_views.opportunity_coverage").collect()) == normalized(oc.collect())
+    assert [tuple(r) for r in spark.table("qd_test_views.forecast_attainment").collect()] == [tuple(r) for r in fa.collect()]
