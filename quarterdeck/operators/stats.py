@@ -1,31 +1,54 @@
 """Order statistics in Spark: exact medians and bounded-error quantiles.
 
-``exact_median`` first counts each distinct value per group (combined map-side), then
-walks the sorted distinct values with a running count. The window therefore holds a
-group's distinct values, never its rows.
+``exact_median`` ranks values without sending a group to one task: values are range-
+partitioned and sorted by (group, value), so a large group spans many partitions; the
+sorted rows are frozen with a reliable checkpoint and numbered inside their partition;
+per-partition counts (one small row per partition and group) turn those numbers into
+exact ranks within the group. Only the rows at the middle ranks are kept.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarterdeck.sources.sinks import ensure_checkpoint_dir
+
 
 def exact_median(df: DataFrame, group: Sequence[str], value: str, out: str = "median") -> DataFrame:
     """Median per group (mean of the two middle values for an even count), as a double."""
-    counts = df.where(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count(F.lit(1)).alias("_c"))
-    ordered = Window.partitionBy(*group).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*group)
-    ranked = counts.withColumns({"_cum": F.sum("_c").over(ordered), "_n": F.sum("_c").over(whole)})
-    k_low = F.floor((F.col("_n") + 1) / 2)
-    k_high = F.floor(F.col("_n") / 2) + 1
-    picked = ranked.groupBy(*group).agg(
-        F.min(F.when(F.col("_cum") >= k_low, F.col(value))).alias("_lo"),
-        F.min(F.when(F.col("_cum") >= k_high, F.col(value))).alias("_hi"),
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    keys = list(group)
+    vals = df.where(F.col(value).isNotNull()).select(*keys, value)
+    ordered = vals.repartitionByRange(*keys, value).sortWithinPartitions(*keys, value)
+    tagged = ordered.select(
+        *keys, value, F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_seq")
+    ).checkpoint()
+    parts = tagged.groupBy("_pid", *keys).agg(F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*keys)
+    offsets = parts.select(
+        *[F.col(k).alias(f"_g_{k}") for k in keys], F.col("_pid").alias("_p"), "_first",
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"), F.sum("_n").over(whole).alias("_total"),
+    )
+    cond = (tagged["_pid"] == offsets["_p"]) & reduce(
+        lambda a, b: a & b, [tagged[k].eqNullSafe(offsets[f"_g_{k}"]) for k in keys], F.lit(True)
+    )
+    ranked = tagged.join(offsets, cond).select(
+        *keys, value, "_total", (F.col("_before") + F.col("_seq") - F.col("_first") + 1).alias("_rank")
+    )
+    k_low = F.floor((F.col("_total") + 1) / 2)
+    k_high = F.floor(F.col("_total") / 2) + 1
+    middle = ranked.where((F.col("_rank") == k_low) | (F.col("_rank") == k_high))
+    picked = middle.groupBy(*keys).agg(
+        F.max(F.when(F.col("_rank") == k_low, F.col(value))).alias("_lo"),
+        F.max(F.when(F.col("_rank") == k_high, F.col(value))).alias("_hi"),
     )
-    return picked.select(*group, ((F.col("_lo").cast("double") + F.col("_hi").cast("double")) / 2).alias(out))
+    return picked.select(*keys, ((F.col("_lo").cast("double") + F.col("_hi").cast("double")) / 2).alias(out))
 
 
 def approx_quantiles(df: DataFrame, group: Sequence[str], value: str, qs: dict[str, float],
