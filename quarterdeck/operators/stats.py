@@ -1,10 +1,11 @@
 """Order statistics in Spark: exact medians and bounded-error quantiles.
 
 ``exact_median`` ranks values without sending a group to one task: values are range-
-partitioned and sorted by (group, value), so a large group spans many partitions; the
-sorted rows are frozen with a reliable checkpoint and numbered inside their partition;
-per-partition counts (one small row per partition and group) turn those numbers into
-exact ranks within the group. Only the rows at the middle ranks are kept.
+partitioned and sorted by (group, value), so a large group spans many partitions, and
+numbered inside their partition; per-partition counts (one small row per partition and
+group) turn those numbers into exact ranks within the group. Only the rows at the
+middle ranks are kept. A recomputed partition may order tied rows differently, but tied
+rows hold the same value, so the value found at each rank does not change.
 """
 
 from __future__ import annotations
@@ -18,16 +19,15 @@ from pyspark.sql import functions as F
 from quarterdeck.sources.sinks import ensure_checkpoint_dir
 
 
+
 def exact_median(df: DataFrame, group: Sequence[str], value: str, out: str = "median") -> DataFrame:
     """Median per group (mean of the two middle values for an even count), as a double."""
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
     keys = list(group)
     vals = df.where(F.col(value).isNotNull()).select(*keys, value)
     ordered = vals.repartitionByRange(*keys, value).sortWithinPartitions(*keys, value)
     tagged = ordered.select(
         *keys, value, F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_seq")
-    ).checkpoint()
+    )
     parts = tagged.groupBy("_pid", *keys).agg(F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*keys)
@@ -48,7 +48,10 @@ def exact_median(df: DataFrame, group: Sequence[str], value: str, out: str = "me
         F.max(F.when(F.col("_rank") == k_low, F.col(value))).alias("_lo"),
         F.max(F.when(F.col("_rank") == k_high, F.col(value))).alias("_hi"),
     )
-    return picked.select(*keys, ((F.col("_lo").cast("double") + F.col("_hi").cast("double")) / 2).alias(out))
+    medians = picked.select(*keys, ((F.col("_lo").cast("double") + F.col("_hi").cast("double")) / 2).alias(out))
+    # One row per group: written once as a reliable checkpoint so later joins reuse it.
+    ensure_checkpoint_dir(df.sparkSession)
+    return medians.checkpoint()
 
 
 def approx_quantiles(df: DataFrame, group: Sequence[str], value: str, qs: dict[str, float],

@@ -14,12 +14,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def latest_by(df: DataFrame, key: Sequence[str], order: Sequence[str], count_as: str | None = None) -> DataFrame:
+def latest_by(df: DataFrame, key: Sequence[str], order: Sequence[str], count_as: str | None = None,
+              keep: Sequence[str] | None = None) -> DataFrame:
     """One row per key: the row with the greatest ``order`` tuple (compared in order).
 
-    With ``count_as`` the number of rows of the key is added under that name.
+    With ``count_as`` the number of rows of the key is added under that name. ``keep``
+    limits the carried columns (key and order columns are always kept): the winner is
+    carried as a struct, which Catalyst cannot prune afterwards, so narrow it up front.
     """
-    cols = [c for c in df.columns]
+    cols = list(df.columns) if keep is None else list(dict.fromkeys([*key, *order, *keep]))
     aggs = [F.max_by(F.struct(*cols), F.struct(*order)).alias("_best")]
     if count_as:
         aggs.append(F.count(F.lit(1)).alias(count_as))
@@ -27,22 +30,22 @@ def latest_by(df: DataFrame, key: Sequence[str], order: Sequence[str], count_as:
     return out.select("_best.*", *([count_as] if count_as else []))
 
 
-def latest_deal_versions(bookings: DataFrame) -> DataFrame:
+def latest_deal_versions(bookings: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
     """Current version of each deal: greatest loaded_at, then row_index; plus versions."""
-    return latest_by(bookings, ["opp_id"], ["loaded_at", "row_index"], count_as="versions")
+    return latest_by(bookings, ["opp_id"], ["loaded_at", "row_index"], count_as="versions", keep=keep)
 
 
-def current_open_opps(pipeline: DataFrame) -> DataFrame:
+def current_open_opps(pipeline: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
     """Latest snapshot row per opportunity: greatest week_start, loaded_at, row_index.
     Rows with no week_start never win."""
     dated = pipeline.where(F.col("week_start").isNotNull())
-    return latest_by(dated, ["opp_id"], ["week_start", "loaded_at", "row_index"])
+    return latest_by(dated, ["opp_id"], ["week_start", "loaded_at", "row_index"], keep=keep)
 
 
-def latest_per_week(pipeline: DataFrame) -> DataFrame:
+def latest_per_week(pipeline: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
     """One row per opportunity and snapshot week: greatest loaded_at, then row_index."""
     dated = pipeline.where(F.col("week_start").isNotNull())
-    return latest_by(dated, ["opp_id", "week_start"], ["loaded_at", "row_index"])
+    return latest_by(dated, ["opp_id", "week_start"], ["loaded_at", "row_index"], keep=keep)
 
 
 def exact_copies(df: DataFrame, dataset: str, identity: str = "row_index") -> DataFrame:

@@ -16,6 +16,7 @@ from quarterdeck.model import MSG_CHURN_NAME, MSG_REGION_REPAIRED, MSG_RENEWAL,
 from quarterdeck.functions.text import null_if_token
 from quarterdeck.operators import pacing
 from quarterdeck.operators.components import connected_components
+from quarterdeck.sources.sinks import ensure_checkpoint_dir
 from quarterdeck.operators.lookups import manager_channels
 from quarterdeck.operators.rollups import all_subtotals
 from quarterdeck.operators.stats import approx_quantiles, exact_median
@@ -85,9 +86,9 @@ def bookings_subtotals(bookings: DataFrame, period: Period) -> DataFrame:
 
 
 def top_deals_by_region(bookings: DataFrame, period: Period, k: int = 10) -> DataFrame:
-    deals = latest_deal_versions(bookings).where(
-        in_period(F.col("close_date"), period) & F.col("net_new_acv_usd").isNotNull()
-    )
+    deals = latest_deal_versions(
+        bookings, keep=["reporting_region", "opp_name", "net_new_acv_usd", "close_date", "reporting_manager"]
+    ).where(in_period(F.col("close_date"), period) & F.col("net_new_acv_usd").isNotNull())
     ranked = top_k(deals, ["reporting_region"], [F.desc("net_new_acv_usd"), F.asc("opp_id")], k, "opp_id")
     return ranked.select(
         F.col("reporting_region").alias("region"), "rank", "opp_id", "opp_name",
@@ -184,9 +185,11 @@ def outcome_mix_by_month(bookings: DataFrame) -> DataFrame:
 def acv_outliers(bookings: DataFrame, threshold: float = 5.0) -> DataFrame:
     """Deals whose amount lies more than ``threshold`` median absolute deviations from
     their product's median."""
-    deals = latest_deal_versions(bookings).where(F.col("net_new_acv_usd") > 0).select(
+    ensure_checkpoint_dir(bookings.sparkSession)
+    # The deals feed two medians and two joins; a reliable checkpoint computes them once.
+    deals = latest_deal_versions(bookings, keep=["product_flag", "net_new_acv_usd"]).where(F.col("net_new_acv_usd") > 0).select(
         "opp_id", F.col("product_flag").alias("product"), F.col("net_new_acv_usd").alias("acv")
-    )
+    ).checkpoint()
     med = exact_median(deals, ["product"], "acv", "median_acv").withColumnRenamed("product", "_mp")
     dev = deals.join(med, deals["product"].eqNullSafe(med["_mp"])).select(
         "opp_id", "product", "acv", "median_acv",
@@ -207,7 +210,7 @@ def channel_mix(bookings: DataFrame, period: Period) -> DataFrame:
 
 
 def deal_size_bands(bookings: DataFrame, period: Period) -> DataFrame:
-    deals = latest_deal_versions(bookings).where(
+    deals = latest_deal_versions(bookings, keep=["product_flag", "net_new_acv_usd", "close_date"]).where(
         in_period(F.col("close_date"), period) & F.col("net_new_acv_usd").isNotNull()
     )
     acv = F.col("net_new_acv_usd")
@@ -248,7 +251,9 @@ def manager_dq_issues(audited: DataFrame) -> DataFrame:
 
 
 def sales_cycle_stats(bookings: DataFrame) -> DataFrame:
-    deals = latest_deal_versions(bookings).where(
+    deals = latest_deal_versions(
+        bookings, keep=["product_flag", "deal_type", "net_new_acv_usd", "created_date", "close_date"]
+    ).where(
         (F.col("net_new_acv_usd") > 0) & F.col("created_date").isNotNull() & F.col("close_date").isNotNull()
         & (F.col("close_date") >= F.col("created_date"))
     ).select(

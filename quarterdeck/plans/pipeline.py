@@ -54,9 +54,11 @@ def opp_change_history(pipeline: DataFrame) -> DataFrame:
 
 
 def opp_conversion(pipeline: DataFrame, bookings: DataFrame, raw_bookings: DataFrame, period: Period) -> DataFrame:
-    opps = current_open_opps(pipeline).where(in_period(F.col("close_date"), period))
+    opps = current_open_opps(pipeline, keep=["reporting_region", "product_flag", "net_new_acv_usd", "close_date"]).where(
+        in_period(F.col("close_date"), period)
+    )
     booked_ids = raw_bookings.select(F.col("opp_id").alias("_bid")).distinct()
-    won_acv = latest_deal_versions(bookings).select(F.col("opp_id").alias("_wid"), F.col("net_new_acv_usd").alias("_wacv"))
+    won_acv = latest_deal_versions(bookings, keep=["net_new_acv_usd"]).select(F.col("opp_id").alias("_wid"), F.col("net_new_acv_usd").alias("_wacv"))
     rows = opps.join(booked_ids, opps["opp_id"] == booked_ids["_bid"], "left").join(
         won_acv, opps["opp_id"] == won_acv["_wid"], "left"
     )
@@ -91,7 +93,9 @@ def open_opp_aging(pipeline: DataFrame, week: dt.date) -> DataFrame:
 
 
 def opp_creation_by_month(pipeline: DataFrame) -> DataFrame:
-    rows = current_open_opps(pipeline).where(F.col("created_date").isNotNull())
+    rows = current_open_opps(pipeline, keep=["created_date", "reporting_region", "product_flag", "net_new_acv_usd"]).where(
+        F.col("created_date").isNotNull()
+    )
     return rows.groupBy(
         month_start(F.col("created_date")).alias("month"), F.col("reporting_region").alias("region"),
         F.col("product_flag").alias("product"),
@@ -119,7 +123,9 @@ def snapshot_completeness(pipeline: DataFrame) -> DataFrame:
 
 
 def coverage_by_manager(pipeline: DataFrame, bookings: DataFrame, period: Period) -> DataFrame:
-    opps = current_open_opps(pipeline).where(in_period(F.col("close_date"), period) & F.col("reporting_manager").isNotNull())
+    opps = current_open_opps(pipeline, keep=["reporting_manager", "net_new_acv_usd", "close_date"]).where(
+        in_period(F.col("close_date"), period) & F.col("reporting_manager").isNotNull()
+    )
     open_side = opps.groupBy(F.col("reporting_manager").alias("manager")).agg(
         _positive_sum().alias("open_acv"), F.count(F.lit(1)).alias("_opps")
     )
@@ -135,7 +141,9 @@ def coverage_by_manager(pipeline: DataFrame, bookings: DataFrame, period: Period
 
 
 def bookings_without_opp_history(bookings: DataFrame, raw_pipeline: DataFrame, period: Period) -> DataFrame:
-    deals = latest_deal_versions(bookings).where(in_period(F.col("close_date"), period))
+    deals = latest_deal_versions(
+        bookings, keep=["reporting_region", "product_flag", "deal_type", "net_new_acv_usd", "close_date"]
+    ).where(in_period(F.col("close_date"), period))
     seen = raw_pipeline.select(F.col("opp_id").alias("_seen")).distinct()
     rows = deals.join(seen, deals["opp_id"] == seen["_seen"], "left")
     untracked = F.col("_seen").isNull()
@@ -157,7 +165,9 @@ def quarter_landing_projection(bookings: DataFrame, pipeline: DataFrame, period:
     to_date = pacing.in_period_bookings(bookings, Period(period.start, as_of)).groupBy(*pacing.SERIES).agg(
         money(F.sum("acv")).alias("_booked")
     )
-    remaining = current_open_opps(pipeline).where(
+    remaining = current_open_opps(
+        pipeline, keep=["reporting_region", "product_flag", "reporting_manager", "net_new_acv_usd", "close_date"]
+    ).where(
         (F.col("net_new_acv_usd") > 0) & (F.col("close_date") > F.lit(as_of)) & (F.col("close_date") <= F.lit(period.end))
     )
     remaining = attach_channel(remaining, manager_channels(bookings), "reporting_manager", "UNKNOWN").groupBy(
