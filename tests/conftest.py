@@ -22,7 +22,7 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
         shared = tempfile.mkdtemp(prefix="quarterdeck-tests-")
-        session.conf.set("spark.checkpoint.dir", shared)
+        session.sparkContext.setCheckpointDir(shared)
     yield session
 
 
