@@ -79,10 +79,10 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
 def export_csv(df: DataFrame, path: str) -> None:
     """Write a CSV folder for BI tools: one header line per file, null as ``NULL``, an
     empty string as nothing, leading and trailing spaces kept. Amounts are cast to text
-    first so they keep their two decimal places."""
+    first so they keep their two decimal places. An existing folder is never replaced."""
     text = df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
     (
-        text.write.mode("overwrite")
+        text.write.mode("errorifexists")
         .option("header", True)
         .option("nullValue", "NULL")
         .option("emptyValue", "")
