@@ -1,10 +1,10 @@
-"""Connected components by min-label propagation over a row-key bipartite graph.
+"""Connected components of rows that share keys.
 
-Each row starts labelled with its own id. Every round, a key takes the smallest label
-of its rows and every row takes the smallest label of its keys; both steps are
-aggregates that Spark combines map-side, so a key shared by a huge number of rows is
-cheap. Rounds stop when no label changes. Each round's labels are written as a reliable
-checkpoint, so lineage stays one round long and a lost executor recomputes one round.
+Each row starts labelled with its own id. In every round a key takes the smallest label of
+its rows and hands it to them and to the rows they pointed at before; then each label jumps
+to its own label. Jumps double the distance covered, so long chains need few rounds. All
+steps are aggregates that Spark combines map-side, so a key shared by a huge number of rows
+is cheap. A round's labels are written as a reliable checkpoint, which keeps lineage short.
 """
 
 from __future__ import annotations
@@ -14,25 +14,28 @@ from pyspark.sql import functions as F
 
 from quarterdeck.sources.sinks import ensure_checkpoint_dir
 
-def connected_components(edges: DataFrame, node: str = "node", key: str = "key",
-                         max_rounds: int = 100) -> DataFrame:
+
+def connected_components(edges: DataFrame, node: str = "node", key: str = "key") -> DataFrame:
     """``edges`` holds (node, key) pairs; nodes sharing a key are linked. Returns one row
     per node with ``component`` = the smallest node id in its component."""
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    links = edges.select(F.col(node).alias("node"), F.col(key).alias("key")).where(F.col("key").isNotNull()).distinct()
-    links = links.checkpoint()
-    labels = edges.select(F.col(node).alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
-        key_label = links.join(labels, "node").groupBy("key").agg(F.min("label").alias("klabel"))
-        pulled = links.join(key_label, "key").groupBy("node").agg(F.min("klabel").alias("new"))
-        updated = labels.join(pulled, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("new"), F.col("label"))).alias("label"),
-            (F.col("new") < F.col("label")).alias("_changed"),
+    ensure_checkpoint_dir(edges.sparkSession)
+    pairs = edges.select(F.col(node).alias("node"), F.col(key).alias("key")).distinct().checkpoint()
+    links = pairs.where(F.col("key").isNotNull())
+    labels = pairs.select("node", F.col("node").alias("label")).distinct()
+    changed = True
+    while changed:
+        least = links.join(labels, "node").groupBy("key").agg(F.min("label").alias("heard"))
+        heard = links.join(least, "key").groupBy("node").agg(F.min("heard").alias("heard"))
+        told = (
+            labels.join(heard, "node")
+            .select(F.explode(F.array("node", "label")).alias("node"), "heard")
+            .groupBy("node").agg(F.min("heard").alias("heard"))
         )
-        updated = updated.checkpoint()
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.select("node", "label")
-        if changed == 0:
-            break
+        hooked = labels.join(told, "node", "left").select(
+            "node", F.col("label").alias("old"), F.least("label", F.coalesce("heard", "label")).alias("label"))
+        target = hooked.select(F.col("node").alias("label"), F.col("label").alias("next"))
+        jumped = hooked.join(target, "label").select(
+            "node", F.col("next").alias("label"), (F.col("next") < F.col("old")).alias("moved")).checkpoint()
+        labels = jumped.select("node", "label")
+        changed = not jumped.where("moved").isEmpty()
     return labels.select(F.col("node").alias(node), F.col("label").alias("component"))

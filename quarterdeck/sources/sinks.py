@@ -2,7 +2,7 @@
 Parquet tables for upserts.
 
 Scratch and checkpoint locations come from the session's ``spark.checkpoint.dir``, the
-shared folder a cluster names for reliable checkpoints.
+shared folder a cluster names for reliable checkpoints; without it they lie in the warehouse.
 """
 
 from __future__ import annotations
@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession, *parts: str) -> str:
-    """A path under the session's shared checkpoint folder."""
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+    """A path under the folder for data between steps: ``spark.checkpoint.dir``, else the
+    context's checkpoint folder, else one in the session's warehouse."""
+    base = (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+            or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_shared")
     return "/".join([base.rstrip("/"), *parts])
 
 
