@@ -59,7 +59,7 @@ MSG_FORECAST_REGION = "Region was invalid and imputed from CRM Region"
 MSG_PIPELINE_ACV = "Pipeline ACV is zero or negative, which is invalid"
 MSG_TARGET_ACV = "Target ACV is missing or not positive"
 
-# Columns each cleaning job reads; a load checks them all before touching the catalog.
+# Columns that each cleaning job cannot do without.
 REQUIRED_COLUMNS = {
     "bookings": (
         "row_index", "opp_id", "opp_name", "opp_type", "type", "deal_type", "product_flag",
@@ -73,3 +73,11 @@ REQUIRED_COLUMNS = {
     "forecast": ("row_index", "region", "level", "manager", "product", "forecast_value"),
     "targets": ("row_index", "region", "hierarchy", "status", "type", "product", "net_new_acv_target"),
 }
+
+# Columns each cleaning job reads; a load checks them all before touching the catalog.
+LOADED_COLUMNS = {
+    "bookings": REQUIRED_COLUMNS["bookings"] + DATE_COLUMNS,
+    "pipeline": REQUIRED_COLUMNS["pipeline"] + DATE_COLUMNS,
+    "forecast": (*REQUIRED_COLUMNS["forecast"], "crm_region"),
+    "targets": REQUIRED_COLUMNS["targets"],
+}

@@ -50,8 +50,8 @@ class MissingColumnsError(ValueError):
     """An extract lacks columns its cleaning job reads."""
 
 
-def check_columns(df: DataFrame, dataset: str) -> None:
-    missing = [c for c in REQUIRED_COLUMNS[dataset] if c not in df.columns]
+def check_columns(df: DataFrame, dataset: str, columns: dict[str, tuple[str, ...]] = REQUIRED_COLUMNS) -> None:
+    missing = [c for c in dict.fromkeys(columns[dataset]) if c not in df.columns]
     if missing:
         raise MissingColumnsError(f"{dataset} extract lacks columns {missing}")
 

@@ -4,8 +4,8 @@
 partitioned and sorted by (group, value), so a large group spans many partitions, and
 numbered inside their partition; per-partition counts (one small row per partition and
 group) turn those numbers into exact ranks within the group. Only the rows at the
-middle ranks are kept. A recomputed partition may order tied rows differently, but tied
-rows hold the same value, so the value found at each rank does not change.
+middle ranks are kept. The numbered rows are a reliable checkpoint, so numbers and counts
+come from one and the same partitioning.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterdeck.sources.sinks import ensure_checkpoint_dir
@@ -22,12 +22,13 @@ from quarterdeck.sources.sinks import ensure_checkpoint_dir
 
 def exact_median(df: DataFrame, group: Sequence[str], value: str, out: str = "median") -> DataFrame:
     """Median per group (mean of the two middle values for an even count), as a double."""
+    ensure_checkpoint_dir(df.sparkSession)
     keys = list(group)
     vals = df.where(F.col(value).isNotNull()).select(*keys, value)
     ordered = vals.repartitionByRange(*keys, value).sortWithinPartitions(*keys, value)
     tagged = ordered.select(
         *keys, value, F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_seq")
-    )
+    ).checkpoint()
     parts = tagged.groupBy("_pid", *keys).agg(F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*keys)
@@ -50,16 +51,17 @@ def exact_median(df: DataFrame, group: Sequence[str], value: str, out: str = "me
     )
     medians = picked.select(*keys, ((F.col("_lo").cast("double") + F.col("_hi").cast("double")) / 2).alias(out))
     # One row per group: written once as a reliable checkpoint so later joins reuse it.
-    ensure_checkpoint_dir(df.sparkSession)
     return medians.checkpoint()
 
 
 def approx_quantiles(df: DataFrame, group: Sequence[str], value: str, qs: dict[str, float],
-                     accuracy: int = 10000) -> DataFrame:
+                     accuracy: int = 10000, also: dict[str, Column] | None = None) -> DataFrame:
     """Quantiles per group from Spark's mergeable quantile sketch; each returned value's
-    rank is within n / accuracy of the exact rank."""
+    rank is within n / accuracy of the exact rank. ``also`` adds further aggregates."""
+    also = also or {}
     probs = list(qs.values())
     grouped = df.groupBy(*group).agg(
-        F.count(F.lit(1)).alias("_n"), F.percentile_approx(value, probs, accuracy).alias("_q")
+        F.count(F.lit(1)).alias("_n"), F.percentile_approx(value, probs, accuracy).alias("_q"),
+        *[v.alias(k) for k, v in also.items()]
     )
-    return grouped.select(*group, "_n", *[F.col("_q").getItem(i).alias(name) for i, name in enumerate(qs)])
+    return grouped.select(*group, "_n", *[F.col("_q").getItem(i).alias(name) for i, name in enumerate(qs)], *also)

@@ -60,12 +60,3 @@ def exact_copies(df: DataFrame, dataset: str, identity: str = "row_index") -> Da
     return groups.where(F.col("copies") >= 2).select(
         F.lit(dataset).alias("dataset"), "first_row_index", "opp_id", "copies", "row_indexes"
     )
-
-
-def upsert_latest(current: DataFrame | None, incoming: DataFrame, key: Sequence[str],
-                  order: Sequence[str]) -> DataFrame:
-    """Merge ``incoming`` into ``current`` by key: per key the row with the greatest
-    ``order`` tuple wins, so an older row never overwrites a newer one and applying the
-    same rows twice changes nothing."""
-    rows = incoming if current is None else current.unionByName(incoming.select(*current.columns))
-    return latest_by(rows, key, order)

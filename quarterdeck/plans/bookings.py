@@ -39,11 +39,6 @@ def _fired(issue: str) -> F.Column:
     return F.coalesce(F.array_contains(F.col("_dq_issues.issue"), issue), F.lit(False))
 
 
-def _total_over(col: str) -> F.Column:
-    """Sum of ``col`` over all rows of an already aggregated (small) frame."""
-    return F.sum(col).over(Window.partitionBy())
-
-
 def manager_channel_conflicts(bookings: DataFrame) -> DataFrame:
     """Managers selling through two or more channels, with their share of all rows."""
     per_manager = bookings.groupBy("reporting_manager").agg(
@@ -51,7 +46,7 @@ def manager_channel_conflicts(bookings: DataFrame) -> DataFrame:
         F.count("deal_type").alias("booking_rows"),
         F.array_sort(F.collect_set("deal_type")).alias("channels"),
     )
-    total = _total_over("_all")
+    total = per_manager.agg(F.sum("_all")).scalar()
     return per_manager.withColumn("_total", total).where(
         F.col("reporting_manager").isNotNull() & (F.size("channels") >= 2)
     ).select(
@@ -261,11 +256,9 @@ def sales_cycle_stats(bookings: DataFrame) -> DataFrame:
         F.datediff("close_date", "created_date").alias("days"),
     )
     stats = deals.groupBy("product", "channel_type").agg(
-        F.count(F.lit(1)).alias("deals"), F.avg("days").alias("mean_days"), F.max("days").cast("int").alias("max_days")
+        F.count(F.lit(1)).alias("deals"), F.avg("days").alias("mean_days"), F.median("days").alias("median_days"), F.max("days").cast("int").alias("max_days")
     )
-    med = exact_median(deals, ["product", "channel_type"], "days", "median_days")
-    cond = [stats[c].eqNullSafe(med[c]) for c in ("product", "channel_type")]
-    return stats.join(med, cond).select(stats["product"], stats["channel_type"], "deals", "median_days", "mean_days", "max_days")
+    return stats.select("product", "channel_type", "deals", "median_days", "mean_days", "max_days")
 
 
 def acv_quantiles(bookings: DataFrame) -> DataFrame:
@@ -278,10 +271,9 @@ def load_lag_quantiles(bookings: DataFrame) -> DataFrame:
     rows = bookings.where(F.col("close_date").isNotNull()).select(
         F.col("reporting_region").alias("region"), F.datediff(utc_date("loaded_at"), F.col("close_date")).alias("lag")
     )
-    q = approx_quantiles(rows, ["region"], "lag", {"p50": 0.5, "p95": 0.95, "p99": 0.99})
-    mx = rows.groupBy("region").agg(F.max("lag").alias("max_lag"))
-    return q.join(mx, q["region"].eqNullSafe(mx["region"])).select(
-        q["region"], F.col("_n").alias("rows"), *[F.col(c).cast("int").alias(c) for c in ("p50", "p95", "p99")],
+    q = approx_quantiles(rows, ["region"], "lag", {"p50": 0.5, "p95": 0.95, "p99": 0.99}, also={"max_lag": F.max("lag")})
+    return q.select(
+        "region", F.col("_n").alias("rows"), *[F.col(c).cast("int").alias(c) for c in ("p50", "p95", "p99")],
         F.col("max_lag").cast("int"),
     )
 
@@ -290,34 +282,22 @@ def heavy_hitter_managers(raw: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Managers owning at least ``min_share`` of all rows; counts are combined map-side,
     so the dominant manager costs one partial count per task."""
     per = raw.groupBy(F.col("reporting_manager").alias("manager")).agg(F.count(F.lit(1)).alias("est_rows"))
-    with_total = per.withColumn("_n", _total_over("est_rows"))
+    with_total = per.withColumn("_n", per.agg(F.sum("est_rows")).scalar())
     return with_total.where(
         F.col("manager").isNotNull() & (F.col("est_rows") >= F.lit(min_share) * F.col("_n"))
     ).select("manager", "est_rows", (F.col("est_rows") / F.col("_n")).alias("share"))
 
 
-def approx_distinct_opps(booked: DataFrame, opened: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """Distinct opportunities per manager from HyperLogLog++ sketches; managers whose
-    estimate is small are counted exactly, where a sketch's error would show most."""
-    rows = booked.select(F.col("reporting_manager").alias("manager"), "opp_id", F.lit(True).alias("_b")).unionByName(
-        opened.select(F.col("reporting_manager").alias("manager"), "opp_id", F.lit(False).alias("_b"))
+def distinct_opps(booked: DataFrame, opened: DataFrame) -> DataFrame:
+    """Distinct booked, open and total opportunities per manager. Rows are first reduced to one
+    for each manager and opportunity, which spreads a dominant manager over all tasks."""
+    rows = booked.select(F.col("reporting_manager").alias("manager"), "opp_id", F.lit(1).alias("_b"), F.lit(0).alias("_o")).unionByName(
+        opened.select(F.col("reporting_manager").alias("manager"), "opp_id", F.lit(0).alias("_b"), F.lit(1).alias("_o"))
     ).where(F.col("manager").isNotNull())
-    measures = {
-        "booked_opps": F.when(F.col("_b"), F.col("opp_id")),
-        "open_opps": F.when(~F.col("_b"), F.col("opp_id")),
-        "total_opps": F.col("opp_id"),
-    }
-    approx = rows.groupBy("manager").agg(*[F.approx_count_distinct(v, rsd).alias(k) for k, v in measures.items()])
-    small = approx.where(F.col("total_opps") < exact_below).select("manager")
-    pairs = rows.join(small, "manager", "left_semi").groupBy("manager", "opp_id").agg(
-        F.max(F.col("_b").cast("int")).alias("_in_b"), F.max((~F.col("_b")).cast("int")).alias("_in_o")
-    )
-    exact = pairs.groupBy("manager").agg(
-        F.sum("_in_b").alias("_x_booked_opps"), F.sum("_in_o").alias("_x_open_opps"),
-        F.count(F.lit(1)).alias("_x_total_opps"),
-    )
-    out = approx.join(exact, "manager", "left")
-    return out.select("manager", *[F.coalesce(F.col(f"_x_{k}"), F.col(k)).cast("bigint").alias(k) for k in measures])
+    pairs = rows.groupBy("manager", "opp_id").agg(F.max("_b").alias("_b"), F.max("_o").alias("_o"))
+    return pairs.groupBy("manager").agg(
+        *[F.coalesce(F.sum(F.when(F.col("opp_id").isNotNull(), F.col(c))), F.lit(0)).alias(n) for c, n in (("_b", "booked_opps"), ("_o", "open_opps"))],
+        F.count("opp_id").alias("total_opps"))
 
 
 def linked_deal_groups(bookings: DataFrame) -> DataFrame:

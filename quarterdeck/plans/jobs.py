@@ -221,7 +221,7 @@ def heavy_hitter_managers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_opps(spark: SparkSession, root: str) -> DataFrame:
-    return bookings.approx_distinct_opps(read_extract(spark, root, "bookings"), read_extract(spark, root, "pipeline"))
+    return bookings.distinct_opps(read_extract(spark, root, "bookings"), read_extract(spark, root, "pipeline"))
 
 
 def linked_deal_groups(spark: SparkSession, root: str) -> DataFrame:
@@ -339,6 +339,6 @@ def opp_win_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bookings_forecast_model(spark: SparkSession, root: str) -> DataFrame:
-    c = _clean(spark, root, "bookings", "forecast")
+    c = _clean(spark, root, "bookings", "forecast", "pipeline")
     by_dims = reports.forecast_by_dims(c["forecast"], c["bookings"])
-    return models.bookings_forecast_model(c["bookings"], by_dims, DEFAULT_PERIOD, LANDING_AS_OF)
+    return models.bookings_forecast_model(c["bookings"], c["pipeline"], by_dims, DEFAULT_PERIOD, LANDING_AS_OF)

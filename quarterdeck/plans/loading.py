@@ -8,11 +8,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterdeck.model import DEFAULT_PERIOD, Period
+from quarterdeck.model import DEFAULT_PERIOD, LOADED_COLUMNS, Period
 from quarterdeck.operators import cleaning
 from quarterdeck.plans import audit, reports
 from quarterdeck.plans.views import publish_report_views
-from quarterdeck.sources.sinks import reset_namespace, write_table
+from quarterdeck.sources.sinks import fresh_dir, reset_namespace, write_table
 
 # Audited dataset -> published table name, in write order.
 TABLES = {"bookings": "bookings", "forecast": "forecast", "pipeline": "pipeline", "targets": "targets"}
@@ -45,8 +45,13 @@ def load_all(spark: SparkSession, raw: dict[str, DataFrame], namespace: str,
     with each table name once that table is written.
     """
     for name in TABLES:
-        cleaning.check_columns(raw[name], name)
-    audited = audit.audit_all({n: raw[n] for n in TABLES})
+        cleaning.check_columns(raw[name], name, LOADED_COLUMNS)
+    # Each extract is parsed once; its table and its issues come from the stored result.
+    staged = fresh_dir(spark, "audited")
+    audited = {}
+    for name, rows in audit.audit_all({n: raw[n] for n in TABLES}).items():
+        rows.write.parquet(f"{staged}/{name}")
+        audited[name] = spark.read.parquet(f"{staged}/{name}")
     reset_namespace(spark, namespace)
     for name, table in TABLES.items():
         write_table(audited[name].drop("_dq_issues"), f"`{namespace}`.`{table}`")

@@ -1,9 +1,8 @@
 """Upserting a bookings increment into a current-deals table by opportunity id.
 
-The table is a ``VersionedTable``; a merge reads the current version, lets each
-increment deal's latest row replace the stored row only when it is newer, and writes
-the result as the next version. Re-running a merge with the same increment yields the
-same rows.
+The table is a ``VersionedTable``; a merge compares each increment deal's latest row with the
+stored one and appends only the rows that are newer. Re-running a merge with the same
+increment appends nothing and yields the same rows.
 """
 
 from __future__ import annotations
@@ -32,22 +31,10 @@ def merge_increment(table: VersionedTable, increment: DataFrame) -> DataFrame:
     action: inserted (new opp_id), updated (a newer row replaced the stored one), or the
     stored action when the stored row still wins (on a tie the stored row is kept).
     """
-    current = table.current()
-    incoming = latest_by(increment.select(*COLUMNS), ["opp_id"], ORDER).select(
-        *COLUMNS, F.lit(None).cast("string").alias("action"), F.lit(True).alias("_new")
-    )
-    stored = current.select(*COLUMNS, "action", F.lit(False).alias("_new"))
-    both = stored.unionByName(incoming)
-    merged = both.groupBy("opp_id").agg(
-        F.max_by(F.struct(*[c for c in both.columns if c != "opp_id"]), F.struct(*ORDER, ~F.col("_new"))).alias("_w"),
-        F.max(F.when(~F.col("_new"), F.col("row_index"))).alias("_stored_row"),
-        F.count(F.when(~F.col("_new"), 1)).alias("_had"),
-    )
-    w = F.col("_w")
-    action = (
-        F.when(F.col("_had") == 0, F.lit("inserted"))
-        .when(w["row_index"] != F.col("_stored_row"), F.lit("updated"))
-        .otherwise(w["action"])
-    )
-    out = merged.select("opp_id", *[w[c].alias(c) for c in COLUMNS if c != "opp_id"], action.alias("action"))
-    return table.write(out)
+    stored = latest_by(table.rows(), ["opp_id"], ORDER).select(F.col("opp_id").alias("_id"), F.struct(*ORDER).alias("_stored"))
+    incoming = latest_by(increment.select(*COLUMNS), ["opp_id"], ORDER)
+    newer = incoming.join(stored, incoming["opp_id"].eqNullSafe(stored["_id"]), "left").where(
+        F.col("_stored").isNull() | (F.struct(*ORDER) > F.col("_stored")))
+    action = F.when(F.col("_stored").isNull(), F.lit("inserted")).otherwise(F.lit("updated"))
+    table.append(newer.select(*COLUMNS, action.alias("action")))
+    return latest_by(table.rows(), ["opp_id"], ORDER)

@@ -19,18 +19,20 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterdeck.functions.dates import quarter_start
+from quarterdeck.functions.dates import quarter_start, utc_date
 from quarterdeck.functions.money import money
 from quarterdeck.model import Period
 from quarterdeck.operators import pacing
-from quarterdeck.operators.versions import latest_per_week
+from quarterdeck.operators.lookups import attach_channel, manager_channels
+from quarterdeck.operators.versions import latest_by, latest_per_week
 
 NUMERIC = ["weeks_seen", "last_acv", "acv_change", "slip_days", "age_days", "days_to_close", "invalid"]
 
 
 def opportunity_features(pipeline: DataFrame) -> DataFrame:
     """One row per opportunity summarising its snapshot history."""
-    weekly = latest_per_week(pipeline)
+    weekly = latest_per_week(pipeline, keep=[
+        "net_new_acv_usd", "close_date", "created_date", "reporting_region", "product_flag", "dq_check"])
     per = weekly.groupBy("opp_id").agg(
         F.count(F.lit(1)).alias("weeks_seen"),
         F.max("week_start").alias("last_week"),
@@ -65,9 +67,10 @@ def _classifier() -> Pipeline:
     return Pipeline(stages=stages)
 
 
-def labelled_opportunities(pipeline: DataFrame, raw_bookings: DataFrame) -> DataFrame:
-    booked = raw_bookings.select(F.col("opp_id").alias("_bid")).distinct()
-    feats = opportunity_features(pipeline)
+def labelled_opportunities(pipeline: DataFrame, raw_bookings: DataFrame, as_of: dt.date) -> DataFrame:
+    """Features of every opportunity and whether it was booked, as known before ``as_of``."""
+    booked = raw_bookings.where(utc_date("loaded_at") < F.lit(as_of)).select(F.col("opp_id").alias("_bid")).distinct()
+    feats = opportunity_features(pipeline.where((F.col("week_start") < F.lit(as_of)) & (utc_date("loaded_at") < F.lit(as_of))))
     return feats.join(booked, feats["opp_id"] == booked["_bid"], "left").withColumn(
         "won", F.col("_bid").isNotNull().cast("double")
     ).drop("_bid")
@@ -75,15 +78,16 @@ def labelled_opportunities(pipeline: DataFrame, raw_bookings: DataFrame) -> Data
 
 def opp_win_model(pipeline: DataFrame, raw_bookings: DataFrame, as_of: dt.date) -> DataFrame:
     """Fit on opportunities whose expected close passed before ``as_of`` (their outcome
-    is known) and score those still expected to close on or after it."""
-    data = labelled_opportunities(pipeline, raw_bookings)
-    known = F.col("last_close").isNotNull() & (F.col("last_close") < F.lit(as_of))
+    is known) and score those still expected to close on or after it. Nothing that arrived
+    since is used, and opportunities booked by then are not scored."""
+    data = labelled_opportunities(pipeline, raw_bookings, as_of)
+    known = F.coalesce(F.col("last_close") < F.lit(as_of), F.lit(False))
     train = data.where(known).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = _classifier().fit(train)
     finally:
         train.unpersist()
-    scored = model.transform(data.where(~known | F.col("last_close").isNull()))
+    scored = model.transform(data.where(~known & (F.col("won") == 0)))
     p = vector_to_array("probability").getItem(1)
     return scored.select(
         "opp_id", "region", "product", "last_week", "last_close", money(F.col("last_acv")).alias("acv"),
@@ -91,6 +95,21 @@ def opp_win_model(pipeline: DataFrame, raw_bookings: DataFrame, as_of: dt.date)
     )
 
 
+def _open_value(pipeline: DataFrame, bookings: DataFrame, day_of_quarter: int) -> DataFrame:
+    """Per calendar quarter and series: value of the opportunities that were open on the given
+    day of the quarter and expected to close in its rest."""
+    rows = pipeline.where(F.col("close_date").isNotNull()).withColumn("quarter_start", quarter_start(F.col("close_date")))
+    day = F.date_add("quarter_start", day_of_quarter - 1)
+    rows = rows.where((F.col("week_start") <= day) & (utc_date("loaded_at") <= day))
+    latest = latest_by(rows, ["opp_id", "quarter_start"], ["week_start", "loaded_at", "row_index"],
+                       keep=["reporting_region", "product_flag", "reporting_manager", "net_new_acv_usd", "close_date"])
+    late = latest.where((F.col("net_new_acv_usd") > 0) & (F.col("close_date") > F.date_add("quarter_start", day_of_quarter - 1)))
+    sums = late.groupBy("quarter_start", F.col("reporting_region").alias("region"), F.col("product_flag").alias("product"), "reporting_manager").agg(
+        F.sum("net_new_acv_usd").cast("double").alias("open_value"))
+    channels = attach_channel(sums, manager_channels(bookings), "reporting_manager", "UNKNOWN")
+    return channels.groupBy("quarter_start", *pacing.SERIES).agg(F.sum("open_value").alias("open_value"))
+
+
 def _to_date_features(bookings: DataFrame, day_of_quarter: int) -> DataFrame:
     """Per calendar quarter and series: bookings and deals in the first days, and the
     quarter's final net bookings."""
@@ -105,13 +124,14 @@ def _to_date_features(bookings: DataFrame, day_of_quarter: int) -> DataFrame:
     ).where(F.col("region").isNotNull() & F.col("product").isNotNull() & F.col("channel_type").isNotNull())
 
 
-def bookings_forecast_model(bookings: DataFrame, forecast_by_dims: DataFrame, period: Period,
+def bookings_forecast_model(bookings: DataFrame, pipeline: DataFrame, forecast_by_dims: DataFrame, period: Period,
                             as_of: dt.date) -> DataFrame:
-    """Regress quarter-end bookings on bookings to the same day of earlier quarters, then
-    project the period's series from their bookings up to ``as_of``."""
+    """Regress quarter-end bookings on bookings to the same day of earlier quarters and on the
+    value open on that day, then project the period's series from their bookings up to ``as_of``."""
     day = (as_of - period.start).days + 1
-    history = _to_date_features(bookings, day)
-    assembler = VectorAssembler(inputCols=["booked_to_date", "deals_to_date"], outputCol="features")
+    history = _to_date_features(bookings, day).join(
+        _open_value(pipeline, bookings, day), ["quarter_start", *pacing.SERIES], "left").fillna({"open_value": 0.0})
+    assembler = VectorAssembler(inputCols=["booked_to_date", "deals_to_date", "open_value"], outputCol="features")
     train = assembler.transform(history.where(F.col("quarter_start") < F.lit(period.start)))
     model = LinearRegression(featuresCol="features", labelCol="quarter_total", regParam=0.1).fit(train)
     current = assembler.transform(history.where(F.col("quarter_start") == F.lit(period.start)))

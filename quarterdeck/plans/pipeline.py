@@ -23,7 +23,7 @@ def _positive_sum(col: str = "net_new_acv_usd") -> F.Column:
 
 def close_date_slippage(pipeline: DataFrame, period: Period) -> DataFrame:
     """First and last snapshot close dates per opportunity and how far they moved."""
-    rows = latest_per_week(pipeline.where(F.col("close_date").isNotNull()))
+    rows = latest_per_week(pipeline.where(F.col("close_date").isNotNull()), keep=["close_date"])
     per = rows.groupBy("opp_id").agg(
         F.min("week_start").alias("first_week"), F.max("week_start").alias("last_week"),
         F.min_by("close_date", "week_start").alias("first_close"),
@@ -38,7 +38,7 @@ def close_date_slippage(pipeline: DataFrame, period: Period) -> DataFrame:
 
 def opp_change_history(pipeline: DataFrame) -> DataFrame:
     """Slowly changing history: one row per run of weeks with unchanged tracked values."""
-    weekly = latest_per_week(pipeline)
+    weekly = latest_per_week(pipeline, keep=TRACKED)
     by_opp = Window.partitionBy("opp_id").orderBy("week_start")
     changed = F.lit(False)
     for c in TRACKED:
@@ -73,7 +73,7 @@ def opp_conversion(pipeline: DataFrame, bookings: DataFrame, raw_bookings: DataF
 
 
 def open_opps_weekly_trend(pipeline: DataFrame) -> DataFrame:
-    rows = latest_per_week(pipeline)
+    rows = latest_per_week(pipeline, keep=["reporting_region", "product_flag", "net_new_acv_usd", "dq_check"])
     return rows.groupBy("week_start", F.col("reporting_region").alias("region"), F.col("product_flag").alias("product")).agg(
         F.count(F.lit(1)).alias("opps"), _positive_sum().alias("open_acv"),
         F.count(F.when(F.col("dq_check") == "Failed", 1)).alias("invalid_rows"),
@@ -81,7 +81,7 @@ def open_opps_weekly_trend(pipeline: DataFrame) -> DataFrame:
 
 
 def open_opp_aging(pipeline: DataFrame, week: dt.date) -> DataFrame:
-    rows = latest_per_week(pipeline.where(F.col("week_start") == F.lit(week)))
+    rows = latest_per_week(pipeline.where(F.col("week_start") == F.lit(week)), keep=["reporting_region", "created_date", "net_new_acv_usd"])
     age = F.datediff("week_start", "created_date")
     band = (
         F.when(F.col("created_date").isNull(), "unknown").when(age < 0, "negative").when(age <= 30, "0-30")

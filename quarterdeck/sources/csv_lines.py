@@ -46,12 +46,14 @@ def header_fields(lines: DataFrame, width: int | None = None) -> DataFrame:
     """One row per header field: file_name, position, raw_header, column_name.
 
     In bookings files the first field named ``type`` becomes ``opp_type`` and the
-    second becomes ``type``.
+    second becomes ``type``. A blank label keeps its position, with an empty name.
     """
     width = width or header_width(lines)
+    head = _bare(F.col("line"))
+    fields = F.size(F.split(F.regexp_replace(head, '"[^"]*"', "q"), ",", -1))
     heads = lines.where(F.col("line_no") == 0).select(
-        "file_name", F.posexplode_outer(_fields(_bare(F.col("line")), width)).alias("position", "raw_header")
-    ).where(F.col("raw_header").isNotNull())
+        "file_name", fields.alias("_n"), F.posexplode_outer(_fields(head, width)).alias("position", "raw_header")
+    ).where(F.col("position") < F.col("_n")).withColumn("raw_header", F.coalesce("raw_header", F.lit("")))
     named = heads.withColumn("column_name", normalized_name("raw_header"))
     w = Window.partitionBy("file_name", "column_name").orderBy("position")
     nth_type = F.when(F.col("column_name") == "type", F.row_number().over(w))

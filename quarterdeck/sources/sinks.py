@@ -8,6 +8,7 @@ shared folder a cluster names for reliable checkpoints; without it they lie in t
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,12 +65,6 @@ def write_table(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
-def append_table(df: DataFrame, name: str) -> DataFrame:
-    """Append rows to a catalog table, creating it from the frame's schema if absent."""
-    df.write.mode("append").format("parquet").saveAsTable(name)
-    return df.sparkSession.table(name)
-
-
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Define (or replace) a session view over the frame; each read recomputes it."""
     df.createOrReplaceTempView(name)
@@ -130,9 +125,9 @@ def jdbc_read(spark: SparkSession, url: str, query: str, properties: dict[str, s
 
 
 class VersionedTable:
-    """A Parquet table kept as numbered versions under one folder, for upserts without a
-    table format: every write lands in a new ``v=<n>`` folder and readers take the
-    newest complete one. A rerun that writes identical rows changes nothing visible."""
+    """A Parquet table for upserts without a table format. A full version lies in ``v=<n>``;
+    later changes are deltas in ``d=<n>`` that hold only their own rows. Readers take the
+    newest full version with all deltas after it and keep the winning row of each key."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -143,23 +138,35 @@ class VersionedTable:
         path = jvm.org.apache.hadoop.fs.Path(self.root)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
-    def versions(self) -> list[int]:
+    def versions(self, kind: str = "v") -> list[int]:
         fs, path = self._fs()
         if not fs.exists(path):
             return []
         out = []
         for status in fs.listStatus(path):
             name = status.getPath().getName()
-            if name.startswith("v=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
+            if name.startswith(f"{kind}=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
                 out.append(int(name[2:]))
         return sorted(out)
 
-    def current(self) -> DataFrame | None:
-        vs = self.versions()
-        return self.spark.read.parquet(f"{self.root}/v={vs[-1]}") if vs else None
+    def rows(self) -> DataFrame | None:
+        """Rows of the newest full version and of all deltas after it."""
+        full = self.versions()[-1:]
+        deltas = [n for n in self.versions("d") if not full or n > full[0]]
+        paths = [f"{self.root}/v={n}" for n in full] + [f"{self.root}/d={n}" for n in deltas]
+        parts = [self.spark.read.parquet(p) for p in paths]
+        return reduce(DataFrame.unionByName, parts) if parts else None
+
+    def next_number(self) -> int:
+        return max([-1, *self.versions(), *self.versions("d")]) + 1
 
     def write(self, df: DataFrame, version: int | None = None) -> DataFrame:
-        vs = self.versions()
-        n = version if version is not None else (vs[-1] + 1 if vs else 0)
+        """Store a full version."""
+        n = self.next_number() if version is None else version
         df.write.mode("overwrite").parquet(f"{self.root}/v={n}")
         return self.spark.read.parquet(f"{self.root}/v={n}")
+
+    def append(self, df: DataFrame, number: int | None = None) -> None:
+        """Store a delta; the same number again replaces it, so a replay changes nothing."""
+        n = self.next_number() if number is None else number
+        df.write.mode("overwrite").parquet(f"{self.root}/d={n}")

@@ -18,9 +18,8 @@ from quarterdeck.functions.money import money, share
 from quarterdeck.operators import cleaning
 from quarterdeck.operators.quality import issue_log
 from quarterdeck.streaming.sinks import (
-    batch_writer, read_appended, read_changelog_latest, upsert_writer,
+    batch_writer, read_appended, read_changelog_latest, read_upserted, upsert_writer,
 )
-from quarterdeck.sources.sinks import VersionedTable
 
 AUDIT_COLUMNS = [
     "row_index", "opp_id", "reporting_region", "net_new_acv_usd", "close_date", "opp_name", "opp_type",
@@ -93,7 +92,7 @@ def start_current_open_opps(raw: DataFrame, table: str, checkpoint: str, trigger
 
 
 def read_current_open_opps(spark: SparkSession, table: str) -> DataFrame:
-    current = VersionedTable(spark, table).current()
+    current = read_upserted(spark, table, ["opp_id"], ["week_start", "loaded_at", "row_index"])
     return current.select(*[c for c in OPP_COLUMNS if c != "loaded_at"])
 
 

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from quarterdeck.operators.versions import latest_by, upsert_latest
+from quarterdeck.operators.versions import latest_by
 from quarterdeck.sources.sinks import VersionedTable
 
 
@@ -45,11 +45,19 @@ def read_changelog_latest(spark: SparkSession, root: str, key: Sequence[str]) ->
 
 
 def upsert_writer(root: str, key: Sequence[str], order: Sequence[str]) -> Callable[[DataFrame, int], None]:
-    """A foreachBatch function that merges each batch into a versioned table: version n
-    is version n-1 merged with batch n, so a replayed batch rebuilds the same version."""
+    """A foreachBatch function that stores each batch's winning rows as a delta of a versioned
+    table; a replayed batch replaces its own delta."""
     def run(batch: DataFrame, batch_id: int) -> None:
-        table = VersionedTable(batch.sparkSession, root)
-        earlier = [v for v in table.versions() if v < batch_id]
-        base = batch.sparkSession.read.parquet(f"{table.root}/v={earlier[-1]}") if earlier else None
-        table.write(upsert_latest(base, batch, key, order), version=batch_id)
+        VersionedTable(batch.sparkSession, root).append(latest_by(batch, key, order), batch_id)
     return run
+
+
+def read_upserted(spark: SparkSession, root: str, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The winning row of each key over all batches."""
+    return latest_by(VersionedTable(spark, root).rows(), key, order)
+
+
+def compact(spark: SparkSession, root: str, key: Sequence[str], order: Sequence[str]) -> None:
+    """Fold all deltas so far into a full version; readers then skip them."""
+    table = VersionedTable(spark, root)
+    table.write(latest_by(table.rows(), key, order), version=table.next_number() - 1)

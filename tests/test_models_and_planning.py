@@ -7,7 +7,7 @@ import os
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from quarterdeck.model import Period
+from quarterdeck.model import DEFAULT_PERIOD, Period
 from quarterdeck.plans import jobs, loading, models, planning
 from quarterdeck.sources.tables import read_extract, read_extracts
 from tests import builders
@@ -23,11 +23,33 @@ def test_raking_meets_consistent_margins(spark):
     assert out == {"AMER": 20.0, "EMEA": 60.0}
 
 
+def test_raking_meets_global_totals_where_margins_contradict(spark):
+    cells = {("AMER", "Direct"): 10, ("AMER", "Channel"): 20, ("EMEA", "Direct"): 30, ("EMEA", "Channel"): 40}
+    stored = {("GLOBAL", "Direct"): 100, ("GLOBAL", "Channel"): 50, ("AMER", "Total"): 70, ("EMEA", "Total"): 10}
+    rows = [{"region": r, "type": t, "product": "Core", "net_new_acv_target": f"${v}"} for (r, t), v in {**cells, **stored}.items()]
+    out = planning.target_raking(builders.targets(spark, rows)).collect()
+    for channel, total in (("Direct", 100), ("Channel", 50)):
+        assert abs(sum(float(r["raked_target"]) for r in out if r["channel_type"] == channel) - total) < 0.03
+    assert all(r["global_gap"] == 0 for r in out)
+    assert all(r["product_gap"] != 0 for r in out)  # 80 stored, 150 needed
+
+
+def test_win_model_ignores_what_arrived_later(spark, data_root):
+    root = os.path.join(data_root, "sf0.01")
+    day = F.lit(DEFAULT_PERIOD.start)
+    raw, opps = read_extract(spark, root, "bookings"), jobs.clean_open_opps(spark, root)
+    found = models.opp_win_model(opps, raw, DEFAULT_PERIOD.start).orderBy("opp_id").collect()
+    before = models.opp_win_model(opps.where(F.col("loaded_at") < day), raw.where(F.col("loaded_at") < day), DEFAULT_PERIOD.start)
+    assert [r["opp_id"] for r in found] == [r["opp_id"] for r in before.orderBy("opp_id").collect()]
+    booked = {r[0] for r in raw.where(F.col("loaded_at") < day).select("opp_id").collect()}
+    assert not booked & {r["opp_id"] for r in found}
+
+
 def test_win_model_is_calibrated_on_held_out_opportunities(spark, data_root):
     """Held-out log-loss is no worse than always predicting the base rate, and the mean
     predicted probability matches the observed win rate."""
     root = os.path.join(data_root, "sf0.01")
-    data = models.labelled_opportunities(jobs.clean_open_opps(spark, root), read_extract(spark, root, "bookings"))
+    data = models.labelled_opportunities(jobs.clean_open_opps(spark, root), read_extract(spark, root, "bookings"), DEFAULT_PERIOD.start)
     train, test = data.randomSplit([0.7, 0.3], seed=7)
     scored = models._classifier().fit(train).transform(test)
     p = F.least(F.greatest(vector_to_array("probability").getItem(1), F.lit(1e-9)), F.lit(1 - 1e-9))
