@@ -105,6 +105,8 @@ def _banded(classes: DataFrame) -> DataFrame:
             bucket = np.zeros((n, BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
             for i in range(BAND_ROWS):
                 bucket = mixed(bucket + values[:, :, i])
+            # A bucket's number tells its band: the remainder by their count.
+            bucket = (bucket >> np.uint64(8)) * np.uint64(BANDS) + np.arange(BANDS, dtype=np.uint64)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(bucket.ravel().view(np.int64)), pa.array(np.repeat(batch.column(0).to_numpy(), BANDS))], names=["bucket", "node"])
 
@@ -130,42 +132,84 @@ def _likely(pairs: DataFrame, classes: DataFrame, similarity: float, miss: float
     return both.mapInArrow(compare, "a long, b long")
 
 
-def _apart(buckets: DataFrame, classes: DataFrame, parts: DataFrame, similarity: float, miss: float) -> DataFrame:
-    """Likely pairs (a, b) of one bucket that lie in different components so far.
+def _apart(buckets: DataFrame, classes: DataFrame, parts: DataFrame, sets: DataFrame, percent: int, miss: float) -> DataFrame:
+    """Links (a, b) between classes of one bucket that lie in different components so far.
 
-    A bucket's classes are dealt to blocks, and each two blocks meet in a task of their own.
+    A bucket's classes are dealt to blocks, and each two blocks meet in a task of their own. A
+    first step names the classes with a likely partner there, once for all buckets that the two
+    share. A second one compares the full sets of those classes and returns just enough links to
+    join what belongs together, so a group of many copies gives no more links than members.
     """
-    needed = least_matches(similarity, miss, BANDS * BAND_ROWS)
+    needed = least_matches(percent / 100, miss, BANDS * BAND_ROWS)
     placed = buckets.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
     open_buckets = (
         placed.groupBy("bucket")
         .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min("node").alias("first"), F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-        # Two classes have been compared already.
-        .where((F.col("low") != F.col("high"))).drop("low", "high")
+        .where(F.col("low") != F.col("high")).drop("low", "high")
     )
     mine = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     met = placed.join(open_buckets, "bucket").withColumn("mine", mine).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     met = met.select("bucket", "first", F.least("mine", "other").alias("i"), F.greatest("mine", "other").alias("j"), "mine", "node", "component")
     met = met.join(classes.select("node", "signature"), "node")
 
-    def compare(group):
-        one = group[group["mine"] == group["i"].iloc[0]]
-        two = group[group["mine"] == group["j"].iloc[0]]
-        left, right = (np.frombuffer(b"".join(x["signature"]), np.uint32).reshape(len(x), -1) for x in (one, two))
-        new = (one["component"].to_numpy()[:, None] != two["component"].to_numpy()) & (one["node"].to_numpy()[:, None] < two["node"].to_numpy())
-        new |= (group["i"].iloc[0] != group["j"].iloc[0]) & (one["component"].to_numpy()[:, None] != two["component"].to_numpy())
+    def sides(group):
+        one, two = (group[group["mine"] == group[c].iloc[0]] for c in ("i", "j"))
+        new = one["component"].to_numpy()[:, None] != two["component"].to_numpy()
+        # The bucket's first class has met all others already.
         new &= (one["node"] != one["first"]).to_numpy()[:, None] & (two["node"] != two["first"]).to_numpy()
+        return one, two, new
+
+    def name_likely(group):
+        one, two, new = sides(group)
+        left, right = (np.frombuffer(b"".join(x["signature"]), np.uint32).reshape(len(x), -1) for x in (one, two))
         a, b = np.nonzero(new)
+        band = int(group["bucket"].iloc[0]) % BANDS
+        for earlier in range(band):
+            part = slice(earlier * BAND_ROWS, (earlier + 1) * BAND_ROWS)
+            fresh = (left[a, part] != right[b, part]).any(1)
+            a, b = a[fresh], b[fresh]
         matches = np.zeros(len(a), np.int64)
         for k, least in enumerate(needed):
             part = slice(k * BATCH, (k + 1) * BATCH)
             matches = matches + (left[a, part] == right[b, part]).sum(1)
             good = matches >= least
             a, b, matches = a[good], b[good], matches[good]
-        nodes = np.stack([one["node"].to_numpy()[a], two["node"].to_numpy()[b]])
-        return pd.DataFrame({"a": nodes.min(0), "b": nodes.max(0)})
-
-    return met.groupBy("bucket", "i", "j").applyInPandas(compare, "a long, b long").distinct()
+        named = np.union1d(one["node"].to_numpy()[a], two["node"].to_numpy()[b])
+        return group[group["node"].isin(named)].drop(columns="signature")
+
+    def link(group):
+        one, two, new = sides(group)
+        shingles = [np.concatenate([*x["shingles"], np.zeros(0, np.int64)]) for x in (one, two)]
+        sizes = [np.array([len(y) for y in x["shingles"]], np.int64) for x in (one, two)]
+        rows = [np.repeat(np.arange(len(n)), n) for n in sizes]
+        shared = np.intersect1d(*shingles)
+        common = np.zeros(new.shape, np.float32)
+        places = [np.minimum(np.searchsorted(shared, x), max(len(shared) - 1, 0)) for x in shingles]
+        found = [shared[at] == x if len(shared) else np.zeros(len(x), bool) for at, x in zip(places, shingles)]
+        for low in range(0, len(shared), 4096):
+            held = [np.zeros((len(n), 4096), np.float32) for n in sizes]
+            for table, at, row, good in zip(held, places, rows, found):
+                here = good & (at >= low) & (at < low + 4096)
+                table[row[here], at[here] - low] = 1
+            common += held[0] @ held[1].T
+        similar = new & (100 * common >= percent * (sizes[0][:, None] + sizes[1] - common))
+        left, right = one["node"].to_numpy(), two["node"].to_numpy()
+        root, links = {}, []
+
+        def top(x):
+            while root.get(x, x) != x:
+                x = root[x]
+            return x
+
+        for a, b in zip(*np.nonzero(similar)):
+            x, y = top(left[a]), top(right[b])
+            if x != y:
+                root[max(x, y)] = min(x, y)
+                links.append((left[a], right[b]))
+        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+    likely = met.groupBy("bucket", "i", "j").applyInPandas(name_likely, met.drop("signature").schema)
+    return likely.join(sets, "node").groupBy("bucket", "i", "j").applyInPandas(link, "a long, b long")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -211,7 +255,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = SI
         return connected_components(ends)
 
     links = _confirmed(likely, sets, percent).checkpoint()
-    apart = _confirmed(_apart(buckets.drop("a"), classes, grouped(links), percent / 100, miss), sets, percent).checkpoint()
+    apart = _apart(buckets.drop("a"), classes, grouped(links), sets, percent, miss).checkpoint()
     parts = grouped(links.union(apart)) if not apart.isEmpty() else grouped(links)
     members = classes.select("node", "id").join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = members.groupBy("component").agg(F.min("id").alias("component_id"))
