@@ -26,7 +26,7 @@ from quarterdeck.llm.documents import map_texts, tokenizer_file
 
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"  # how pieces write a space
-CACHED_PARTS = 600_000  # parts and pairs a task remembers before it starts anew
+CACHED_PARTS = 200_000  # parts and pairs a task remembers before it starts anew
 
 # Decoding gives one replacement character for each byte that is not UTF-8.
 codecs.register_error("each_byte", lambda e: ("�" * (e.end - e.start), e.end))
