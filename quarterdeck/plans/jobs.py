@@ -9,7 +9,7 @@ import datetime as dt
 
 from quarterdeck.model import DEFAULT_PERIOD
 from quarterdeck.operators import cleaning, lookups, pacing, versions
-from quarterdeck.plans import audit, bookings, loading, models, pipeline, planning, reports
+from quarterdeck.plans import audit, bookings, loading, models, movements, pipeline, planning, reports, spellings
 from quarterdeck.sources import csv_lines, sinks
 from quarterdeck.sources.tables import EXTRACTS, read_extract, read_extracts
 
@@ -68,6 +68,10 @@ def parse_extract_dates(spark: SparkSession, root: str) -> DataFrame:
     return audit.parse_extract_dates(read_extracts(spark, root))
 
 
+def conform_dimensions(spark: SparkSession, root: str) -> DataFrame:
+    return spellings.conform_dimensions(read_extracts(spark, root))
+
+
 def extract_null_profile(spark: SparkSession, root: str) -> DataFrame:
     return audit.extract_null_profile(read_extracts(spark, root), EXTRACTS)
 
@@ -224,6 +228,10 @@ def approx_distinct_opps(spark: SparkSession, root: str) -> DataFrame:
     return bookings.distinct_opps(read_extract(spark, root, "bookings"), read_extract(spark, root, "pipeline"))
 
 
+def restated_quarters(spark: SparkSession, root: str) -> DataFrame:
+    return movements.restated_quarters(clean_bookings(spark, root))
+
+
 def linked_deal_groups(spark: SparkSession, root: str) -> DataFrame:
     return bookings.linked_deal_groups(clean_bookings(spark, root))
 
@@ -268,6 +276,10 @@ def coverage_by_manager(spark: SparkSession, root: str) -> DataFrame:
     return pipeline.coverage_by_manager(clean_open_opps(spark, root), clean_bookings(spark, root), DEFAULT_PERIOD)
 
 
+def open_value_bridge(spark: SparkSession, root: str) -> DataFrame:
+    return movements.open_value_bridge(clean_open_opps(spark, root), read_extract(spark, root, "bookings"), DEFAULT_PERIOD)
+
+
 def bookings_without_opp_history(spark: SparkSession, root: str) -> DataFrame:
     return pipeline.bookings_without_opp_history(
         clean_bookings(spark, root), read_extract(spark, root, "pipeline"), DEFAULT_PERIOD

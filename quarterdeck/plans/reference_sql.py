@@ -570,6 +570,74 @@ FROM per JOIN tot USING (dataset)
 UNION ALL SELECT dataset, NULL, failed, n, CAST(failed AS DOUBLE) / n FROM tot"""
 
 # Query name -> reference SQL.
+
+_BRIDGE_WEEKS = f"""kept AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY opp_id, week_start ORDER BY loaded_at DESC, row_index DESC) AS rn
+         FROM clean_open_opps WHERE week_start IS NOT NULL) WHERE rn = 1),
+counted AS (SELECT * FROM kept WHERE net_new_acv_usd > 0 AND close_date BETWEEN {_P0} AND {_P1}),
+weeks AS (SELECT DISTINCT week_start AS w FROM kept)"""
+
+OPEN_VALUE_BRIDGE_SQL = f"""WITH {CLEAN_PIPELINE_CTE}, {_BRIDGE_WEEKS},
+now AS (SELECT w, opp_id, reporting_region AS region, net_new_acv_usd AS acv FROM weeks JOIN counted ON week_start = w),
+old AS (SELECT w, opp_id, reporting_region AS region, net_new_acv_usd AS acv FROM weeks JOIN counted ON week_start = w - 7),
+both_sides AS (
+  SELECT coalesce(n.w, o.w) AS w, CASE WHEN n.w IS NULL THEN o.region ELSE n.region END AS region,
+         coalesce(n.opp_id, o.opp_id) AS opp_id, n.acv AS n, o.acv AS o
+  FROM now n FULL JOIN old o ON n.w = o.w AND n.opp_id = o.opp_id AND n.region IS NOT DISTINCT FROM o.region),
+seen AS (
+  SELECT b.*, EXISTS (SELECT 1 FROM kept k WHERE k.opp_id = b.opp_id AND k.week_start = b.w - 7) AS before,
+         EXISTS (SELECT 1 FROM kept k WHERE k.opp_id = b.opp_id AND k.week_start = b.w) AS after,
+         b.opp_id IN (SELECT opp_id FROM booked_deals) AS is_booked
+  FROM both_sides b)
+SELECT CAST(w AS DATE) AS week_start, region, coalesce(sum(o), 0) AS opening,
+       coalesce(sum(n) FILTER (o IS NULL AND NOT before), 0) AS entered, coalesce(sum(n) FILTER (o IS NULL AND before), 0) AS moved_in,
+       coalesce(sum(n - o), 0) AS revalued, coalesce(sum(o) FILTER (n IS NULL AND after), 0) AS moved_out,
+       coalesce(sum(o) FILTER (n IS NULL AND NOT after AND is_booked), 0) AS booked,
+       coalesce(sum(o) FILTER (n IS NULL AND NOT after AND NOT is_booked), 0) AS dropped, coalesce(sum(n), 0) AS closing
+FROM seen GROUP BY w, region"""
+
+RESTATED_QUARTERS_SQL = f"""WITH {CLEAN_BOOKINGS_CTE}, {_LATEST},
+quarters AS (SELECT DISTINCT CAST(date_trunc('quarter', close_date) AS DATE) AS q FROM clean_bookings WHERE close_date IS NOT NULL),
+ended AS (
+  SELECT q, opp_id, max_by(row_index, (loaded_at, row_index)) AS row_index
+  FROM quarters JOIN clean_bookings ON loaded_at < CAST(q + INTERVAL 3 MONTH AS TIMESTAMP) AT TIME ZONE 'UTC'
+  GROUP BY q, opp_id),
+then_known AS (
+  SELECT e.q, b.opp_id, b.reporting_region AS region, b.net_new_acv_usd AS acv
+  FROM ended e JOIN clean_bookings b ON b.row_index = e.row_index
+  WHERE date_trunc('quarter', b.close_date) = e.q AND b.net_new_acv_usd IS NOT NULL),
+now_known AS (
+  SELECT CAST(date_trunc('quarter', close_date) AS DATE) AS q, opp_id, reporting_region AS region, net_new_acv_usd AS acv
+  FROM ldv WHERE close_date IS NOT NULL AND net_new_acv_usd IS NOT NULL),
+pairs AS (
+  SELECT coalesce(n.q, t.q) AS q, CASE WHEN n.q IS NULL THEN t.region ELSE n.region END AS region, n.acv AS n, t.acv AS t,
+         EXISTS (SELECT 1 FROM ended e WHERE e.q = n.q AND e.opp_id = n.opp_id) AS seen
+  FROM now_known n FULL JOIN then_known t ON n.q = t.q AND n.opp_id = t.opp_id AND n.region IS NOT DISTINCT FROM t.region)
+SELECT q AS quarter_start, region, coalesce(sum(t), 0) AS reported, coalesce(sum(n) FILTER (t IS NULL AND NOT seen), 0) AS late,
+       coalesce(sum(n) FILTER (t IS NULL AND seen), 0) AS moved_in, coalesce(sum(n - t), 0) AS revised,
+       coalesce(sum(t) FILTER (n IS NULL), 0) AS moved_out, coalesce(sum(n), 0) AS current
+FROM pairs GROUP BY q, region"""
+
+_DIMENSION_CELLS = " UNION ALL ".join(
+    f"SELECT '{dimension}' AS dimension, {_tok(column)} AS v FROM {table}" for dimension, column, table in (
+        ("region", "reporting_region", "booked_deals"), ("region", "crm_region", "booked_deals"),
+        ("region", "reporting_region", "open_opportunities"), ("region", "region", "forecast_submissions"),
+        ("region", "crm_region", "forecast_submissions"), ("region", "region", "sales_targets"),
+        ("product", "product_flag", "booked_deals"), ("product", "product_flag", "open_opportunities"),
+        ("product", "product", "forecast_submissions"), ("product", "product", "sales_targets"),
+        ("channel", "deal_type", "booked_deals"), ("channel", '"type"', "sales_targets"),
+        ("manager", "reporting_manager", "booked_deals"), ("manager", "reporting_manager", "open_opportunities"),
+        ("manager", "manager", "forecast_submissions")))
+# Every character with the Unicode property White_Space.
+_WHITE = r"[\t-\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+"
+
+CONFORM_DIMENSIONS_SQL = f"""WITH cells AS ({_DIMENSION_CELLS}),
+spellings AS (
+  SELECT dimension, v, count(*) AS n, lower(trim(regexp_replace(v, '{_WHITE}', ' ', 'g'))) AS k FROM cells WHERE v IS NOT NULL GROUP BY dimension, v)
+SELECT dimension, v AS raw_value,
+       first_value(v) OVER (PARTITION BY dimension, k ORDER BY dimension = 'region' AND v IN ({_REGIONS}) DESC, n DESC, v) AS conformed, n AS cells
+FROM spellings WHERE k <> ''"""
+
+
 REFERENCE_SQL = {
     "clean_bookings": CLEAN_BOOKINGS_SQL,
     "clean_open_opps": CLEAN_OPEN_OPPS_SQL,
@@ -625,4 +693,7 @@ REFERENCE_SQL = {
     "parse_extract_dates": PARSE_EXTRACT_DATES_SQL,
     "amount_format_profile": AMOUNT_FORMAT_PROFILE_SQL,
     "dq_scorecard": DQ_SCORECARD_SQL,
+    "open_value_bridge": OPEN_VALUE_BRIDGE_SQL,
+    "restated_quarters": RESTATED_QUARTERS_SQL,
+    "conform_dimensions": CONFORM_DIMENSIONS_SQL,
 }
