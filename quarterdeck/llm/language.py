@@ -95,7 +95,8 @@ def learn_languages(docs: DataFrame, language_column: str = "lang", text_column:
             slots[at] |= np.uint64(1 << bit)
     grams.unpersist()
     filled = np.array([np.mean(slots >> np.uint64(b) & np.uint64(1)) for b in range(len(languages))])
-    return LanguageFilters(languages, slots, filled ** len(SEEDS))
+    # The narrowest type that has a bit for each language; every worker holds a copy.
+    return LanguageFilters(languages, slots.astype(np.min_scalar_type((1 << len(languages)) - 1)), filled ** len(SEEDS))
 
 
 def identify_languages(docs: DataFrame, filters: LanguageFilters, columns: Sequence[str] = ("doc_id",),
