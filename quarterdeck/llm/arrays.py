@@ -22,6 +22,15 @@ _ODD = 0x9E3779B97F4A7C15
 _powers: tuple[np.ndarray, np.ndarray] = (np.ones(1, np.uint64), np.ones(1, np.uint64))
 
 
+def row_runs(offsets: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
+    """Consecutive runs of rows (first, end) whose items number about ``limit``; a longer row is alone."""
+    row = 0
+    while row < len(offsets) - 1:
+        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + limit, "right")) - 1)
+        yield row, end
+        row = end
+
+
 def text_blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Yield (first row, bytes, row offsets into the bytes) for consecutive runs of rows.
     A null text is an empty one."""
@@ -31,11 +40,8 @@ def text_blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int
     _, starts, body = texts.buffers()
     offsets = np.frombuffer(starts, np.int64)[texts.offset:texts.offset + len(texts) + 1] if len(texts) else np.zeros(1, np.int64)
     data = np.frombuffer(body, np.uint8) if body is not None and body.size else np.zeros(0, np.uint8)
-    row = 0
-    while row < len(texts):
-        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + limit, "right")) - 1)
+    for row, end in row_runs(offsets, limit):
         yield row, data[offsets[row]:offsets[end]], offsets[row:end + 1] - offsets[row]
-        row = end
 
 
 def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

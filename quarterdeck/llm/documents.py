@@ -23,12 +23,12 @@ def tokenizer_file(name: str, path: str | None = None) -> bytes:
 
 
 def map_texts(docs: DataFrame, columns: Sequence[str], text: str, result: str,
-              begin: Callable[[], Callable[[pa.Array], Sequence[pa.Array]]]) -> DataFrame:
+              begin: Callable[[], Callable[[pa.Array], Sequence[pa.Array]]], part_bytes: int = PART_BYTES) -> DataFrame:
     """``columns`` of ``docs`` followed by new columns computed from ``text``.
 
     ``result`` is the DDL of the new columns. ``begin`` runs once in each task and returns
-    the function that turns an array of texts into one array for each new column. Other
-    columns of ``docs`` are not read, so their names cannot clash.
+    the function that turns an array of texts, about ``part_bytes`` long, into one array for
+    each new column. Other columns of ``docs`` are not read, so their names cannot clash.
     """
     added = StructType.fromDDL(result)
     schema = StructType([docs.schema[c] for c in columns] + added.fields)
@@ -37,7 +37,7 @@ def map_texts(docs: DataFrame, columns: Sequence[str], text: str, result: str,
         compute = begin()
         for batch in batches:
             texts = batch.column(batch.num_columns - 1)
-            for row, _, offsets in text_blocks(texts, PART_BYTES):
+            for row, _, offsets in text_blocks(texts, part_bytes):
                 n = len(offsets) - 1
                 kept = [batch.column(i).slice(row, n) for i in range(len(columns))]
                 new = [x if isinstance(x, pa.Array) else pa.array(x) for x in compute(texts.slice(row, n))]

@@ -21,19 +21,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructField, StructType
 from sentencepiece import SentencePieceProcessor
 
-from quarterdeck.llm.arrays import text_blocks
+from quarterdeck.llm.arrays import BLOCK_BYTES, row_runs, text_blocks
 from quarterdeck.llm.documents import map_texts, tokenizer_file
 
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"  # how pieces write a space
 CACHED_PARTS = 200_000  # parts and pairs a task remembers before it starts anew
+DECODED_IDS = 1 << 18  # ids decoded at a time; a longer document is decoded alone
 
 # Decoding gives one replacement character for each byte that is not UTF-8.
 codecs.register_error("each_byte", lambda e: ("�" * (e.end - e.start), e.end))
 
 
-class PieceCodec:
-    """Encoder and decoder of one merge-type (BPE) SentencePiece model."""
+class PieceEncoder:
+    """Encoder of one merge-type (BPE) SentencePiece model."""
 
     def __init__(self, model: bytes):
         library = SentencePieceProcessor(model_proto=model)
@@ -47,9 +48,6 @@ class PieceCodec:
         for piece in self.id_of:
             self.automaton.add_word(piece, len(piece))
         self.automaton.make_automaton()
-        surface = {i: piece.replace(SPACE, " ").encode() for piece, i in self.id_of.items()}
-        surface |= {i: bytes([b]) for b, i in self.byte_id.items()} | {self.unknown: " ⁇ ".encode()}
-        self.surface = pa.array([surface.get(i, b"") for i in ids], pa.large_binary())
         self._fits: dict[tuple[str, str], bool] = {}
         self._parts: dict[str, bytes] = {}
 
@@ -142,6 +140,23 @@ class PieceCodec:
             lists.append(pa.ListArray.from_arrays(ends[np.searchsorted(starts, offsets)].astype(np.int32), ids.take(coded.indices).flatten()))
         return pa.concat_arrays(lists)
 
+
+class PieceDecoder:
+    """Decoder of a SentencePiece model: the bytes that each id stands for."""
+
+    def __init__(self, model: bytes):
+        library = SentencePieceProcessor(model_proto=model)
+
+        def surface(i: int) -> bytes:
+            if library.is_unknown(i):
+                return " ⁇ ".encode()
+            if library.is_control(i):
+                return b""
+            piece = library.id_to_piece(i)
+            return bytes([int(piece[1:-1], 16)]) if library.is_byte(i) else piece.replace(SPACE, " ").encode()
+
+        self.surface = pa.array([surface(i) for i in range(library.get_piece_size())], pa.large_binary())
+
     def decode(self, ids: pa.Array) -> pa.Array:
         """Text of each list of ids, without the space that encoding puts in front."""
         ids = ids.fill_null([]) if ids.null_count else ids
@@ -155,9 +170,15 @@ class PieceCodec:
 
 
 @lru_cache(maxsize=1)
-def codec(model: bytes) -> PieceCodec:
-    """The model's codec, kept by a worker for its later tasks."""
-    return PieceCodec(model)
+def encoder(model: bytes) -> PieceEncoder:
+    """The model's encoder, kept by a worker for its later tasks."""
+    return PieceEncoder(model)
+
+
+@lru_cache(maxsize=1)
+def decoder(model: bytes) -> PieceDecoder:
+    """The model's decoder, kept by a worker for its later tasks."""
+    return PieceDecoder(model)
 
 
 def encode_pieces(docs: DataFrame, model_file: str | None = None, id_column: str = "doc_id",
@@ -168,9 +189,9 @@ def encode_pieces(docs: DataFrame, model_file: str | None = None, id_column: str
     model = tokenizer_file(MODEL, model_file)
 
     def begin():
-        return lambda texts: [codec(model).encode(texts)]
+        return lambda texts: [encoder(model).encode(texts)]
 
-    return map_texts(docs, [id_column], text_column, "ids array<int>", begin)
+    return map_texts(docs, [id_column], text_column, "ids array<int>", begin, BLOCK_BYTES)
 
 
 def decode_pieces(encoded: DataFrame, model_file: str | None = None, ids_column: str = "ids") -> DataFrame:
@@ -182,7 +203,9 @@ def decode_pieces(encoded: DataFrame, model_file: str | None = None, ids_column:
 
     def run(batches):
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([*batch.columns, codec(model).decode(batch.column(place))],
-                                             names=[*batch.schema.names, "decoded"])
+            for row, end in row_runs(batch.column(place).offsets.to_numpy(), DECODED_IDS):
+                part = batch.slice(row, end - row)
+                yield pa.RecordBatch.from_arrays([*part.columns, decoder(model).decode(part.column(place))],
+                                                 names=[*batch.schema.names, "decoded"])
 
     return encoded.mapInArrow(run, StructType([*encoded.schema.fields, StructField("decoded", StringType())]))
