@@ -4,19 +4,23 @@ and returns the result DataFrame (lazily, except for jobs that must write first)
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 import datetime as dt
 
-from quarterdeck.model import DEFAULT_PERIOD
+from quarterdeck.model import DEFAULT_PERIOD, GLOBAL
 from quarterdeck.operators import cleaning, lookups, pacing, versions
-from quarterdeck.plans import audit, bookings, loading, models, movements, pipeline, planning, reports, spellings
+from quarterdeck.plans import (
+    audit, bookings, export_files, loading, models, movements, pipeline, planning, reports, spellings, weighted_forecast,
+)
 from quarterdeck.sources import csv_lines, sinks
-from quarterdeck.sources.tables import EXTRACTS, read_extract, read_extracts
+from quarterdeck.sources.tables import EXTRACTS, read_extract, read_extracts, read_table
 
 # Namespaces the load jobs publish into.
 LOAD_NAMESPACE = "sales_audit"
 QUARTER_NAMESPACE = "sales_quarter"
 REPORT_NAMESPACE = "sales_reports"
+FILES_NAMESPACE = "sales_files"
 # Snapshot week profiled by the aging report and the as-of day of the landing projection.
 AGING_WEEK = dt.date(2025, 3, 31)
 LANDING_AS_OF = dt.date(2025, 5, 15)
@@ -340,6 +344,10 @@ def read_extract_csv(spark: SparkSession, root: str) -> DataFrame:
     return csv_lines.records(read_extract(spark, root, "lines"))
 
 
+def load_export_files(spark: SparkSession, root: str) -> DataFrame:
+    return export_files.load_export_files(spark, read_extract(spark, root, "lines"), FILES_NAMESPACE)
+
+
 def review_sample(spark: SparkSession, root: str) -> DataFrame:
     return audit.review_sample(dq_issue_log(spark, root), REVIEW_SEED)
 
@@ -354,3 +362,11 @@ def bookings_forecast_model(spark: SparkSession, root: str) -> DataFrame:
     c = _clean(spark, root, "bookings", "forecast", "pipeline")
     by_dims = reports.forecast_by_dims(c["forecast"], c["bookings"])
     return models.bookings_forecast_model(c["bookings"], c["pipeline"], by_dims, DEFAULT_PERIOD, LANDING_AS_OF)
+
+
+def pipeline_weighted_forecast(spark: SparkSession, root: str) -> DataFrame:
+    c = _clean(spark, root, "bookings", "forecast", "targets")
+    plan = reports.forecast_attainment(c["forecast"], c["targets"], c["bookings"]).where(F.col("region") != GLOBAL)
+    snapshots = cleaning.clean_pipeline(read_table(spark, root, "opp_snapshots"))
+    return weighted_forecast.weighted_forecast(
+        snapshots, read_table(spark, root, "opp_results"), c["bookings"], plan, DEFAULT_PERIOD.start)

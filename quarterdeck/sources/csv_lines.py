@@ -98,6 +98,22 @@ def records(lines: DataFrame) -> DataFrame:
     )
 
 
+def column_positions(lines: DataFrame) -> DataFrame:
+    """One row per file: file_name and ``positions``, a map from column name to field position (the
+    first of equal names). It is null for a file without a header line."""
+    first = header_fields(lines).groupBy("file_name", "column_name").agg(F.min("position").alias("position"))
+    heads = first.groupBy("file_name").agg(F.map_from_entries(F.collect_list(F.struct("column_name", "position"))).alias("positions"))
+    return lines.select("file_name").distinct().join(heads, "file_name", "left")
+
+
+def wide_records(lines: DataFrame, files: DataFrame, columns: list[str]) -> DataFrame:
+    """One row per data line: file_name, row_index, ``positions`` of its file (see
+    ``column_positions``) and the text of each of ``columns``, null where the file lacks it."""
+    parsed = data_lines(lines).select("file_name", "row_index", _fields(F.col("text"), header_width(lines)).alias("_fields"))
+    values = [null_if_token(F.get("_fields", F.element_at("positions", F.lit(c)))).alias(c) for c in columns]
+    return parsed.join(files, "file_name").select("file_name", "row_index", "positions", *values)
+
+
 def _label_to_name(label: str) -> str:
     """Driver-side twin of ``normalized_name`` for the one header row of a CSV file."""
     return re.sub(r"^_+|_+$", "", re.sub(r"\W+", "_", label.strip().lower()))

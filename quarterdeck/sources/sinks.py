@@ -65,6 +65,12 @@ def write_table(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
+def append_table(df: DataFrame, name: str) -> DataFrame:
+    """Add the frame's rows to a catalog table, creating it if needed, and return the stored table."""
+    df.write.mode("append").format("parquet").saveAsTable(name)
+    return df.sparkSession.table(name)
+
+
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Define (or replace) a session view over the frame; each read recomputes it."""
     df.createOrReplaceTempView(name)
