@@ -26,8 +26,6 @@ BLOCK_ITEMS = 2000
 STEP = 10  # words between the starts of neighbouring passages
 PASSAGE = 4  # steps in a passage
 LATENT = 64
-MAX_SHARE = 0.05  # words in more passages than this say nothing about an item
-UNSEEN = 1000  # passages without any benchmark word that every corpus is taken to have besides
 MIN_COSINE = 0.5
 MIN_WEIGHT = 0.5  # least length of a passage's latent vector against the item's
 MIN_COMMON = 0.6  # share of an item's words found in order
@@ -59,13 +57,10 @@ def _items(rows: list) -> Items:
     for _, data, offsets in text_blocks(pa.array([r[1] for r in rows], pa.string())):
         hashes, bounds = _words(data, offsets)
         words += [hashes[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
-    return _with_vocabulary(Items([r[0] for r in rows], words, None, None), np.unique(np.concatenate(words)))
-
-
-def _with_vocabulary(items: Items, vocabulary: np.ndarray) -> Items:
+    vocabulary = np.unique(np.concatenate(words))
     marks = np.zeros(1 << 20, bool)
     marks[(vocabulary >> np.uint64(44)).astype(np.int64)] = True
-    return items._replace(vocabulary=vocabulary, marks=marks)
+    return Items([r[0] for r in rows], words, vocabulary, marks)
 
 
 def _known(hashes: np.ndarray, items: Items) -> tuple[np.ndarray, np.ndarray]:
@@ -85,7 +80,8 @@ def _steps(at: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _summed(docs: DataFrame, items: Items, width: int, add) -> np.ndarray:
     """Sum over all documents of a matrix with a row for each vocabulary word. Each task adds up
-    its own; slices of the matrix are then summed over tasks."""
+    its own; slices of the matrix are then summed over tasks. ``add`` gets the number of passages
+    in a block of texts, and the passage and vocabulary number of each benchmark word there."""
     size = len(items.vocabulary)
 
     def collect(batches):
@@ -94,8 +90,8 @@ def _summed(docs: DataFrame, items: Items, width: int, add) -> np.ndarray:
             for _, data, offsets in text_blocks(batch.column(0)):
                 hashes, rows = _words(data, offsets)
                 at, code = _known(hashes, items)
-                if len(at):
-                    total += add(_steps(at, rows)[0] // PASSAGE, code)
+                step, bounds = _steps(at, rows)
+                total += add(-(-bounds[-1] // PASSAGE), step // PASSAGE, code)
         parts = np.array_split(total.astype(np.float32), PARTS)
         yield pa.RecordBatch.from_arrays([pa.array(range(PARTS), pa.int32()), pa.array([x.tobytes() for x in parts], pa.binary())], names=["part", "total"])
 
@@ -107,26 +103,25 @@ def _summed(docs: DataFrame, items: Items, width: int, add) -> np.ndarray:
     return np.concatenate([np.frombuffer(r["total"]) for r in parts] or [np.zeros(size * width)]).reshape(size, width)
 
 
-def latent_space(docs: DataFrame, items: Items, latent: int = LATENT) -> tuple[Items, np.ndarray]:
-    """The items with the words that tell them apart, and each such word's latent vector: its
-    direction among the main directions of all passages, weighted by its rarity."""
+def latent_space(docs: DataFrame, items: Items, latent: int = LATENT) -> np.ndarray:
+    """Each benchmark word's latent vector: its direction among the main directions of all
+    passages, weighted by its rarity. Every word keeps a weight above zero: the words of an item
+    that many documents hold are frequent for that reason alone."""
     size = len(items.vocabulary)
 
-    def frequency(passage, code):
-        return np.bincount(np.unique(passage * size + code) % size, minlength=size)[:, None].astype(float)
+    def frequency(passages, passage, code):
+        found = np.bincount(np.unique(passage * size + code) % size, minlength=size)
+        return np.stack([found, np.full(size, passages)], 1)
 
-    found = _summed(docs, items, 1, frequency)[:, 0]
-    share = found / (found.max(initial=0) + UNSEEN)
-    items = _with_vocabulary(items, items.vocabulary[share <= MAX_SHARE])
-    weight = -np.log(np.maximum(share[share <= MAX_SHARE], 1e-9))
-    size = len(weight)
-    if not size:
-        return items, np.zeros((0, latent), np.float32)
+    found, passages = _summed(docs, items, 2, frequency).T
+    weight = np.log1p(passages / np.maximum(found, 1))
     width = min(latent, size)
     random = np.random.default_rng(11).standard_normal((size, width)).astype(np.float32)
     spread = weight[:, None].astype(np.float32) * random
 
-    def project(passage, code):
+    def project(passages, passage, code):
+        if not len(code):
+            return 0
         begin = np.flatnonzero(np.r_[True, passage[1:] != passage[:-1]])
         back = np.repeat(np.add.reduceat(spread[code], begin), np.diff(np.r_[begin, len(code)]), axis=0)
         order = np.argsort(code, kind="stable")
@@ -144,7 +139,7 @@ def latent_space(docs: DataFrame, items: Items, latent: int = LATENT) -> tuple[I
     values, vectors = np.linalg.eigh((core + core.T) / 2)
     basis = np.linalg.svd(image @ (vectors / np.sqrt(np.maximum(values, shift))), full_matrices=False)[0]
     basis /= np.maximum(np.linalg.norm(basis, axis=1, keepdims=True), 1e-12)
-    return items, (weight[:, None] * basis).astype(np.float32)
+    return (weight[:, None] * basis).astype(np.float32)
 
 
 def common_words(text: np.ndarray, item: np.ndarray) -> int:
@@ -216,7 +211,7 @@ def find_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str =
     """One row for each document and benchmark item that it holds: both ids, ``cosine`` in the
     latent space and ``common_share`` of the item's words found in order.
 
-    Items need a word that is rare in the corpus. Null or empty texts hold and match nothing. Equal items are all reported; so are repeated
+    Null or empty texts hold and match nothing. Equal items are all reported; so are repeated
     documents. An empty benchmark gives no rows.
     """
     items = benchmark.select(benchmark[item_column].alias("item"), benchmark[item_text].alias("text")).where("length(trim(text)) > 0")
@@ -228,6 +223,6 @@ def find_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str =
         some = _items(rows) if rows else None
         if some and len(some.vocabulary):
             texts = docs.select(docs[text_column])
-            found.append(_search(docs.select(docs[id_column], docs[text_column]), *latent_space(texts, some), id_type, item_type))
+            found.append(_search(docs.select(docs[id_column], docs[text_column]), some, latent_space(texts, some), id_type, item_type))
     none = docs.sparkSession.createDataFrame([], f"id {id_type}, item {item_type}, cosine double, common_share double")
     return reduce(DataFrame.union, found or [none]).toDF(id_column, item_column, "cosine", "common_share")

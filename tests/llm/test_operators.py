@@ -180,6 +180,23 @@ def test_paraphrased_items_are_found(spark, docs, empty):
     assert decontamination.find_benchmark_leaks(docs, benchmark.where("false")).count() == 0
 
 
+def _leaks(spark, texts, items):
+    docs, benchmark = (spark.createDataFrame(list(enumerate(x)), f"{name} long, text string") for x, name in ((texts, "doc_id"), (items, "item_id")))
+    return sorted((r["doc_id"], r["item_id"]) for r in decontamination.find_benchmark_leaks(docs, benchmark).collect())
+
+
+def _random_texts(seed, *sizes):
+    random = np.random.default_rng(seed)
+    return [" ".join(f"word{i}" for i in random.integers(0, 3000, size)) for size in sizes]
+
+
+def test_widely_copied_item_is_found(spark):
+    """The leak itself makes all words of the item frequent."""
+    item, *texts = _random_texts(5, 30, *[60] * 1200)
+    texts = [f"{text} {item}" if i % 3 == 0 else text for i, text in enumerate(texts)]
+    assert _leaks(spark, texts, [item]) == [(i, 0) for i in range(0, 1200, 3)]
+
+
 def test_personal_data_by_kind(docs, empty, spark):
     """Addresses, numbers and keys are made up for the test."""
     text = "é a@b.co or 10.0.0.1, 4111 1111 1111 1111, 4111 1111 1111 1112, +1 (555) 555-1234 GB82 WEST 1234 5698 7654 32 password=0a1b2c3d4e5f6a7b8c"
