@@ -2,7 +2,7 @@
 
 Passages of all documents are TF-IDF vectors over the words that benchmark items use. A
 randomised SVD of them, summed up over all tasks, gives a small latent space. Passages close
-to an item there are candidates; their longest common subsequence of words with the item, and
+to a part of an item there are candidates; their longest common subsequence of words with the item, and
 the words of the item's end (its answer), decide.
 
 The benchmark is the stated query set: it is taken in blocks of bounded size, each against
@@ -27,7 +27,7 @@ STEP = 10  # words between the starts of neighbouring passages
 PASSAGE = 4  # steps in a passage
 LATENT = 64
 MIN_COSINE = 0.5
-MIN_WEIGHT = 0.5  # least length of a passage's latent vector against the item's
+MIN_WEIGHT = 0.5  # least length of a passage's latent vector against that of the item's part
 MIN_COMMON = 0.6  # share of an item's words found in order
 MIN_ANSWER = 0.5  # share of its last words found
 ANSWER = 6
@@ -150,10 +150,18 @@ def common_words(text: np.ndarray, item: np.ndarray) -> int:
     return int(best[-1])
 
 
+def part_starts(size: int) -> np.ndarray:
+    """Starts of the evenly spread parts of passage length that cover an item of ``size`` words."""
+    length = PASSAGE * STEP
+    return np.linspace(0, max(size - length, 0), max(-(-size // length), 1)).astype(int)
+
+
 def _search(docs: DataFrame, items: Items, space: np.ndarray, id_type: str, item_type: str) -> DataFrame:
-    queries = np.zeros((len(items.words), space.shape[1]), np.float32)
-    for i, words in enumerate(items.words):
-        queries[i] = space[_known(words, items)[1]].sum(0)
+    # An item longer than a passage is searched by parts of that length, which cover all of it.
+    parts = [(i, words[at:at + PASSAGE * STEP]) for i, words in enumerate(items.words) for at in part_starts(len(words))]
+    owner = np.array([i for i, _ in parts])
+    queries = np.stack([space[_known(words, items)[1]].sum(0) for _, words in parts])
+    rows_at_once = max(1, min(1 << 14, (1 << 25) // len(parts)))
     sizes = np.linalg.norm(queries, axis=1)
     queries /= np.maximum(sizes, 1e-9)[:, None]
 
@@ -173,12 +181,12 @@ def _search(docs: DataFrame, items: Items, space: np.ndarray, id_type: str, item
                 weights = np.linalg.norm(passages, axis=1)
                 dense = np.flatnonzero(weights > 0)
                 best = []
-                for low in range(0, len(dense), 1 << 14):
-                    some = dense[low:low + (1 << 14)]
+                for low in range(0, len(dense), rows_at_once):
+                    some = dense[low:low + rows_at_once]
                     cosine = passages[some] @ queries.T / weights[some][:, None]
-                    where, item = np.nonzero(cosine >= MIN_COSINE)
-                    heavy = weights[some[where]] >= MIN_WEIGHT * sizes[item]
-                    best.append((some[where[heavy]], item[heavy], cosine[where[heavy], item[heavy]]))
+                    where, part = np.nonzero(cosine >= MIN_COSINE)
+                    heavy = weights[some[where]] >= MIN_WEIGHT * sizes[part]
+                    best.append((some[where[heavy]], owner[part[heavy]], cosine[where[heavy], part[heavy]]))
                 where, item, value = (np.concatenate(x) for x in zip(*best))
                 row = np.searchsorted(bounds, where, "right") - 1
                 # The closest passage of each text and item goes on.

@@ -197,6 +197,13 @@ def test_widely_copied_item_is_found(spark):
     assert _leaks(spark, texts, [item]) == [(i, 0) for i in range(0, 1200, 3)]
 
 
+def test_long_item_is_found(spark):
+    item, other, *texts = _random_texts(6, 400, 90, *[300] * 60)
+    texts[7] = f"{texts[7]} {item} {texts[8]}"
+    texts[9] = f"{other} {texts[9]}"
+    assert _leaks(spark, texts, [item, other]) == [(7, 0), (9, 1)]
+
+
 def test_personal_data_by_kind(docs, empty, spark):
     """Addresses, numbers and keys are made up for the test."""
     text = "é a@b.co or 10.0.0.1, 4111 1111 1111 1111, 4111 1111 1111 1112, +1 (555) 555-1234 GB82 WEST 1234 5698 7654 32 password=0a1b2c3d4e5f6a7b8c"
