@@ -156,10 +156,27 @@ def part_starts(size: int) -> np.ndarray:
     return np.linspace(0, max(size - length, 0), max(-(-size // length), 1)).astype(int)
 
 
+def _with_words(places: np.ndarray, size: int, codes: list[np.ndarray], item: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Which stretches ``low:high`` have enough of their item's words and of its last ones, in any
+    order. ``places`` holds vocabulary number * ``size`` + position of each benchmark word, sorted;
+    ``item`` is sorted too."""
+    places = np.r_[places, np.iinfo(np.int64).max]
+    found = [np.zeros(0, np.int64)]
+    bounds = np.flatnonzero(np.r_[True, item[1:] != item[:-1], True]) if len(item) else []
+    for begin, end in zip(bounds[:-1], bounds[1:]):
+        word = codes[item[begin]] * size
+        held = places[np.searchsorted(places, word + low[begin:end, None])] < word + high[begin:end, None]
+        good = (held.mean(1) >= MIN_COMMON) & (held[:, -ANSWER:].mean(1) >= MIN_ANSWER)
+        found.append(begin + np.flatnonzero(good))
+    return np.concatenate(found)
+
+
 def _search(docs: DataFrame, items: Items, space: np.ndarray, id_type: str, item_type: str) -> DataFrame:
     # An item longer than a passage is searched by parts of that length, which cover all of it.
     parts = [(i, words[at:at + PASSAGE * STEP]) for i, words in enumerate(items.words) for at in part_starts(len(words))]
     owner = np.array([i for i, _ in parts])
+    codes = [_known(words, items)[1] for words in items.words]
+    lengths = np.array([len(words) for words in items.words])
     queries = np.stack([space[_known(words, items)[1]].sum(0) for _, words in parts])
     rows_at_once = max(1, min(1 << 14, (1 << 25) // len(parts)))
     sizes = np.linalg.norm(queries, axis=1)
@@ -167,7 +184,7 @@ def _search(docs: DataFrame, items: Items, space: np.ndarray, id_type: str, item
 
     def find(batches):
         for batch in batches:
-            found = []
+            hits = {}
             for first, data, offsets in text_blocks(batch.column(1)):
                 hashes, rows = _words(data, offsets)
                 at, code = _known(hashes, items)
@@ -183,28 +200,30 @@ def _search(docs: DataFrame, items: Items, space: np.ndarray, id_type: str, item
                 best = []
                 for low in range(0, len(dense), rows_at_once):
                     some = dense[low:low + rows_at_once]
-                    cosine = passages[some] @ queries.T / weights[some][:, None]
-                    where, part = np.nonzero(cosine >= MIN_COSINE)
+                    cosine = (passages[some] / weights[some][:, None]) @ queries.T
+                    where, part = np.divmod(np.flatnonzero(cosine >= MIN_COSINE), len(parts))
                     heavy = weights[some[where]] >= MIN_WEIGHT * sizes[part]
                     best.append((some[where[heavy]], owner[part[heavy]], cosine[where[heavy], part[heavy]]))
                 where, item, value = (np.concatenate(x) for x in zip(*best))
                 row = np.searchsorted(bounds, where, "right") - 1
-                # The closest passage of each text and item goes on.
-                order = np.lexsort((-value, item, row))
-                order = order[np.r_[True, (np.diff(item[order]) != 0) | (np.diff(row[order]) != 0)][:len(order)]]
-                for k in order:
-                    start = rows[row[k]] + (where[k] - bounds[row[k]]) * STEP
-                    found.append((first + row[k], int(item[k]), float(value[k]), hashes, rows[row[k]], start, rows[row[k] + 1]))
-            hits = {}
-            for row, item, value, hashes, low, start, end in found:
-                words = items.words[item]
-                # The item may start before the passage and end after it.
-                text = hashes[max(start - len(words), low):min(start + len(words) + PASSAGE * STEP, end)]
-                if np.isin(words, text).mean() < MIN_COMMON:
-                    continue
-                share = common_words(text, words) / len(words)
-                if share >= MIN_COMMON and np.isin(words[-ANSWER:], text).mean() >= MIN_ANSWER:
-                    hits[row, item] = (value, share)
+                # Passages that start within one passage length are checked as one stretch.
+                stretch = (where - bounds[row]) // PASSAGE
+                order = np.lexsort((-value, stretch, row, item))
+                same = (np.diff(item[order]) == 0) & (np.diff(row[order]) == 0) & (np.diff(stretch[order]) == 0)
+                order = order[np.r_[True, ~same][:len(order)]]
+                item, row, value, size = item[order], row[order], value[order], lengths[item[order]]
+                start = rows[row] + stretch[order] * PASSAGE * STEP
+                # The item may start before the passages and end after them.
+                low = np.maximum(start - size, rows[row])
+                high = np.minimum(start + size + (2 * PASSAGE - 1) * STEP, rows[row + 1])
+                likely = _with_words(np.sort(code * len(hashes) + at), len(hashes), codes, item, low, high)
+                # The closest stretch that holds the item counts for each text.
+                for k in likely[np.argsort(-value[likely], kind="stable")]:
+                    key = first + row[k], int(item[k])
+                    if key not in hits:
+                        share = common_words(hashes[low[k]:high[k]], items.words[item[k]]) / size[k]
+                        if share >= MIN_COMMON:
+                            hits[key] = (float(value[k]), share)
             keys = list(hits)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array([r for r, _ in keys], pa.int64())), pa.array([items.ids[i] for _, i in keys], pa_item),

@@ -204,6 +204,15 @@ def test_long_item_is_found(spark):
     assert _leaks(spark, texts, [item, other]) == [(7, 0), (9, 1)]
 
 
+def test_leak_beside_a_closer_passage_is_found(spark):
+    """Two reversed copies are closer to the item than the passage that holds it, but not in order."""
+    item, *texts = _random_texts(7, 20, *[200] * 60)
+    mirrored = " ".join(item.split()[::-1])
+    texts[3] = f"{mirrored} {mirrored} {texts[3]} {item} {texts[4]}"
+    texts[5] = f"{mirrored} {mirrored} {texts[5]}"
+    assert _leaks(spark, texts, [item]) == [(3, 0)]
+
+
 def test_personal_data_by_kind(docs, empty, spark):
     """Addresses, numbers and keys are made up for the test."""
     text = "é a@b.co or 10.0.0.1, 4111 1111 1111 1111, 4111 1111 1111 1112, +1 (555) 555-1234 GB82 WEST 1234 5698 7654 32 password=0a1b2c3d4e5f6a7b8c"
