@@ -227,6 +227,14 @@ def test_personal_data_by_kind(docs, empty, spark):
     assert personal_data.find_personal_data(docs).count() == len(TEXTS) + 1 and personal_data.find_personal_data(empty).count() == 0
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    """The account numbers are made up for the test."""
+    numbers = ["ES91 2100 0418 4502 0005 1332", "SE4550000000058398257466", "BE68 5390 0754 7034", "GB82 WEST 1234 5698 7654 32", "AT61 1904 3002 3457 3201"]
+    text = "{} BIC {} 12 {} {} EUR, {} SWIFT".format(*numbers)
+    spans = personal_data.find_personal_data(spark.createDataFrame([(text,)], "text string")).first()["spans"]
+    assert [text[s["start"]:s["end"]] for s in spans if s["kind"] == "iban"] == numbers
+
+
 def test_languages_are_told_apart(spark, docs, empty):
     samples = {"aa": "the quick brown fox jumps over the lazy dog and runs away ", "bb": "le renard brun saute par dessus le chien paresseux et part "}
     rows = [(i, k, v * (1 + i % 3)) for i in range(20) for k, v in samples.items()] + [(90, None, "nothing"), (91, "aa", None)]
