@@ -1,6 +1,7 @@
 """Language identification with bit-sliced Bloom filters over character n-grams.
 
-Each slot of one shared table holds a bitmask with a bit for each language. An n-gram is in
+Each slot of a shared table holds a bitmask with a bit for each of 64 languages; more languages
+take more tables. An n-gram is in
 the filter of every language whose text uses it regularly. One look-up at its few slots,
 joined by AND, returns all those languages at once. A text's hits per language, corrected for
 the filter's false positives, decide.
@@ -22,6 +23,7 @@ from quarterdeck.llm.documents import map_texts
 
 GRAM = 4  # bytes
 SLOT_BITS = 22
+MASK_BITS = 64
 SEEDS = (0x51, 0xA7, 0xE3)
 # An n-gram belongs to a language if it makes up this share of the language's n-grams. At most
 # 1 / MIN_SHARE n-grams of a language can, which bounds the model at any corpus size.
@@ -38,7 +40,7 @@ _FOLDED[0x80:] = np.arange(0x80, 0x100)
 
 class LanguageFilters(NamedTuple):
     languages: tuple[str, ...]
-    slots: np.ndarray  # bitmask of languages for each slot
+    slots: tuple[np.ndarray, ...]  # for each 64 languages, their bitmask for each slot
     false_share: np.ndarray  # share of foreign n-grams each language's filter lets through
 
 
@@ -68,7 +70,7 @@ def _slots(grams: np.ndarray) -> list[np.ndarray]:
 
 def learn_languages(docs: DataFrame, language_column: str = "lang", text_column: str = "text",
                     min_share: float = MIN_SHARE) -> LanguageFilters:
-    """Filters learned from all rows with a text and a language. Up to 64 languages."""
+    """Filters learned from all rows with a text and a language."""
 
     def count(batches):
         for batch in batches:
@@ -85,18 +87,20 @@ def learn_languages(docs: DataFrame, language_column: str = "lang", text_column:
     grams = known.mapInArrow(count, "language string, gram long, n long").groupBy("language", "gram").agg(F.sum("n").alias("n"))
     grams = grams.persist()
     totals = {r["language"]: r["n"] for r in grams.groupBy("language").agg(F.sum("n").alias("n")).collect()}
-    if len(totals) > 64:
-        raise ValueError(f"{len(totals)} languages; a bitmask holds 64")
     languages = tuple(sorted(totals))
-    slots = np.zeros(1 << SLOT_BITS, np.uint64)
-    for bit, language in enumerate(languages):
+    slots, filled = [], []
+    for number, language in enumerate(languages):
+        bit = number % MASK_BITS
+        if not bit:
+            slots.append(np.zeros(1 << SLOT_BITS, np.uint64))
         regular = grams.where((F.col("language") == language) & (F.col("n") >= min_share * totals[language])).select("gram").toArrow()
         for at in _slots(regular["gram"].to_numpy()):
-            slots[at] |= np.uint64(1 << bit)
+            slots[-1][at] |= np.uint64(1 << bit)
+        filled.append(np.mean(slots[-1] >> np.uint64(bit) & np.uint64(1)))
     grams.unpersist()
-    filled = np.array([np.mean(slots >> np.uint64(b) & np.uint64(1)) for b in range(len(languages))])
     # The narrowest type that has a bit for each language; every worker holds a copy.
-    return LanguageFilters(languages, slots.astype(np.min_scalar_type((1 << len(languages)) - 1)), filled ** len(SEEDS))
+    slots = tuple(x.astype(np.min_scalar_type(int(x.max()))) for x in slots)
+    return LanguageFilters(languages, slots, np.array(filled) ** len(SEEDS))
 
 
 def identify_languages(docs: DataFrame, filters: LanguageFilters, columns: Sequence[str] = ("doc_id",),
@@ -115,9 +119,11 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters, columns: Seque
             chosen, scores = [], []
             for _, data, offsets in text_blocks(_framed(texts)):
                 grams, rows = _grams(data, offsets)
-                masks = np.bitwise_and.reduce([slots[at] for at in _slots(grams)])
+                places = _slots(grams)
+                masks = [np.bitwise_and.reduce([table[at] for at in places]) for table in slots]
                 n = np.maximum(np.bincount(rows, minlength=len(offsets) - 1), 1)
-                hits = np.array([np.bincount(rows, masks >> np.uint64(b) & np.uint64(1), len(n)) for b in range(len(languages))]).reshape(-1, len(n))
+                hits = np.array([np.bincount(rows, mask >> np.uint64(b) & np.uint64(1), len(n))
+                                 for k, mask in enumerate(masks) for b in range(min(MASK_BITS, len(languages) - k * MASK_BITS))]).reshape(-1, len(n))
                 share = np.clip((hits / n - false_share[:, None]) / (1 - false_share[:, None]), 0, 1)
                 chosen.append(share.argmax(0) if len(languages) else np.full(len(n), -1))
                 scores.append(share.max(0) if len(languages) else np.zeros(len(n)))

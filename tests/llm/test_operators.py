@@ -247,6 +247,15 @@ def test_languages_are_told_apart(spark, docs, empty):
     assert {r["language"] for r in language.identify_languages(texts, untaught).collect()} == {"und"}
 
 
+def test_more_languages_than_a_bitmask_holds(spark):
+    """Made-up languages, each with words of its own."""
+    random = np.random.default_rng(4)
+    rows = [(i, f"l{i:02}", " ".join("".join(random.choice(list("abcdefghijklmnopqrstuvwxyz"), 6)) for _ in range(30))) for i in range(67)]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    found = language.identify_languages(docs, language.learn_languages(docs)).collect()
+    assert {r["doc_id"]: r["language"] for r in found} == {i: name for i, name, _ in rows}
+
+
 def test_viterbi_finds_the_best_path():
     random = np.random.default_rng(1)
     scores, moves, offsets = random.normal(size=(9, 2)), random.normal(size=(2, 2)), np.array([0, 4, 4, 9])
