@@ -11,7 +11,8 @@ import datetime as dt
 from quarterdeck.model import DEFAULT_PERIOD, GLOBAL
 from quarterdeck.operators import cleaning, lookups, pacing, versions
 from quarterdeck.plans import (
-    audit, bookings, export_files, loading, models, movements, pipeline, planning, reports, spellings, weighted_forecast,
+    audit, bookings, distinct_counts, export_files, lifecycle, loading, models, movements, pipeline, planning, reports, spellings,
+    weighted_forecast,
 )
 from quarterdeck.sources import csv_lines, sinks
 from quarterdeck.sources.tables import EXTRACTS, read_extract, read_extracts, read_table
@@ -24,6 +25,8 @@ FILES_NAMESPACE = "sales_files"
 # Snapshot week profiled by the aging report and the as-of day of the landing projection.
 AGING_WEEK = dt.date(2025, 3, 31)
 LANDING_AS_OF = dt.date(2025, 5, 15)
+# Last day covered by the followed opportunities' snapshots.
+FOLLOWED_UNTIL = dt.date(2025, 3, 31)
 # Seed of the data-quality review sample.
 REVIEW_SEED = 20250401
 
@@ -296,6 +299,33 @@ def quarter_landing_projection(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _followed(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Cleaned snapshots of the opportunities followed until they closed, and their results."""
+    return cleaning.clean_pipeline(read_table(spark, root, "opp_snapshots")), read_table(spark, root, "opp_results")
+
+
+def booked_vs_expected(spark: SparkSession, root: str) -> DataFrame:
+    return lifecycle.booked_vs_expected(clean_bookings(spark, root), clean_open_opps(spark, root))
+
+
+def manager_peak_load(spark: SparkSession, root: str) -> DataFrame:
+    return lifecycle.manager_peak_load(clean_bookings(spark, root), clean_open_opps(spark, root))
+
+
+def win_time_curve(spark: SparkSession, root: str) -> DataFrame:
+    return lifecycle.win_time_curve(*_followed(spark, root), FOLLOWED_UNTIL)
+
+
+def slipped_then_shrunk(spark: SparkSession, root: str) -> DataFrame:
+    return lifecycle.slipped_then_shrunk(*_followed(spark, root))
+
+
+def distinct_opps_any_period(spark: SparkSession, root: str) -> DataFrame:
+    stored = sinks.fresh_dir(spark, "daily_opps")
+    distinct_counts.daily_summaries(clean_bookings(spark, root), clean_open_opps(spark, root)).write.parquet(stored)
+    return distinct_counts.distinct_by_period(spark.read.parquet(stored))
+
+
 # ---- planning extracts -------------------------------------------------------------
 
 def global_target_check(spark: SparkSession, root: str) -> DataFrame:

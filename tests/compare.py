@@ -8,7 +8,8 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("booked_deals", "open_opportunities", "forecast_submissions", "sales_targets", "extract_lines")
+TABLES = ("booked_deals", "open_opportunities", "forecast_submissions", "sales_targets", "extract_lines",
+          "opp_snapshots", "opp_results")
 
 
 def _norm(v):
