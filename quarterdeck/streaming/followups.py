@@ -24,16 +24,16 @@ from quarterdeck.operators import cleaning
 from quarterdeck.streaming.sinks import batch_writer, read_appended
 
 DAY = 86_400_000_000  # microseconds
-ARRIVAL = "at bigint, row_index bigint, booked boolean, manager string, acv string, close_date string"
 CORRECTIONS = f"manager string, corrected_at timestamp, acv_change {MONEY_SQL}"
 
 
 def _arrivals(cleaned: DataFrame, booked: bool, delay: str) -> DataFrame:
-    """Rows of one stream with the columns of ``ARRIVAL``; times are microseconds."""
-    return cleaned.withWatermark("loaded_at", delay).select(
-        "opp_id", "loaded_at", F.unix_micros("loaded_at").alias("at"), "row_index", F.lit(booked).alias("booked"),
-        F.col("reporting_manager").alias("manager"), F.col("net_new_acv_usd").cast("string").alias("acv"),
-        F.col("close_date").cast("string").alias("close_date"))
+    """Rows of one stream as JSON objects: arrival time in microseconds, row_index, booked, manager,
+    ACV and close date. Each column costs time for every opportunity, so they travel as one."""
+    cells = [F.unix_micros("loaded_at"), F.col("row_index"), F.lit(booked), F.col("reporting_manager"),
+             F.col("net_new_acv_usd").cast("string"), F.col("close_date").cast("string")]
+    row = F.to_json(F.struct(*[c.alias(str(i)) for i, c in enumerate(cells)]), {"ignoreNullFields": "false"})
+    return cleaned.withWatermark("loaded_at", delay).select("opp_id", "loaded_at", row.alias("row"))
 
 
 def _follow(arrivals: DataFrame, step: Callable, output: str) -> DataFrame:
@@ -43,7 +43,6 @@ def _follow(arrivals: DataFrame, step: Callable, output: str) -> DataFrame:
     next (None for never). ``rows`` come in chunks, so an opportunity with very many is fine.
     Rows without an id are handed on as ``step(state, None, now)``.
     """
-    fields = [f.split()[0] for f in ARRIVAL.split(", ")]
     names = [f.split()[0] for f in output.split(", ")]
 
     def run(key: tuple, chunks: Iterator[pd.DataFrame], held: GroupState) -> Iterator[pd.DataFrame]:
@@ -52,7 +51,7 @@ def _follow(arrivals: DataFrame, step: Callable, output: str) -> DataFrame:
         found, wake = [], None
         batches = [None] if held.hasTimedOut else chunks
         for chunk in batches:
-            rows = [] if chunk is None else list(zip(*(chunk[f].tolist() for f in fields)))
+            rows = [] if chunk is None else [tuple(json.loads(r).values()) for r in chunk["row"]]
             state, out, wake = step(state, None if key[0] is None else rows, now)
             found += [(key[0], *r) for r in out]
         if state is None:
