@@ -11,8 +11,8 @@ import datetime as dt
 from quarterdeck.model import DEFAULT_PERIOD, GLOBAL
 from quarterdeck.operators import cleaning, lookups, pacing, versions
 from quarterdeck.plans import (
-    audit, bookings, distinct_counts, export_files, lifecycle, loading, models, movements, pipeline, planning, reports, spellings,
-    weighted_forecast,
+    audit, bookings, distinct_counts, export_files, lifecycle, loading, models, movements, outlook, pipeline, planning, reports,
+    spellings, weighted_forecast,
 )
 from quarterdeck.sources import csv_lines, sinks
 from quarterdeck.sources.tables import EXTRACTS, read_extract, read_extracts, read_table
@@ -27,6 +27,8 @@ AGING_WEEK = dt.date(2025, 3, 31)
 LANDING_AS_OF = dt.date(2025, 5, 15)
 # Last day covered by the followed opportunities' snapshots.
 FOLLOWED_UNTIL = dt.date(2025, 3, 31)
+# First week forecast by the outlook, the one its back-test begins with, and the first week it learns from.
+OUTLOOK_START, OUTLOOK_BACK_TEST, OUTLOOK_HISTORY = dt.date(2025, 12, 29), dt.date(2025, 9, 29), dt.date(2024, 1, 1)
 # Seed of the data-quality review sample.
 REVIEW_SEED = 20250401
 
@@ -394,6 +396,10 @@ def bookings_forecast_model(spark: SparkSession, root: str) -> DataFrame:
     return models.bookings_forecast_model(c["bookings"], c["pipeline"], by_dims, DEFAULT_PERIOD, LANDING_AS_OF)
 
 
+def bookings_outlook(spark: SparkSession, root: str) -> DataFrame:
+    return outlook.bookings_outlook(clean_bookings(spark, root), OUTLOOK_START, OUTLOOK_HISTORY, [OUTLOOK_BACK_TEST])
+
+
 def pipeline_weighted_forecast(spark: SparkSession, root: str) -> DataFrame:
     c = _clean(spark, root, "bookings", "forecast", "targets")
     plan = reports.forecast_attainment(c["forecast"], c["targets"], c["bookings"]).where(F.col("region") != GLOBAL)
