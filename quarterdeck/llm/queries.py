@@ -10,6 +10,8 @@ from quarterdeck.llm.decontamination import find_benchmark_leaks
 from quarterdeck.llm.near_duplicates import near_duplicate_groups
 from quarterdeck.llm.repeated_bytes import remove_repeated_bytes
 from quarterdeck.llm.repeated_phrases import remove_repeated_phrases
+from quarterdeck.llm.resampling import draw_like_target
+from quarterdeck.llm.vector_clusters import cluster_vectors
 from quarterdeck.sources.sinks import fresh_dir
 
 
@@ -95,3 +97,13 @@ def repeated_phrases(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Documents that hold a benchmark item, word for word or paraphrased."""
     return find_benchmark_leaks(_table(spark, root), _table(spark, root, "benchmark"))
+
+
+def drawn_like_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """Draw a twentieth of the documents, those most like the benchmark's texts."""
+    return draw_like_target(_table(spark, root), _table(spark, root, "benchmark"))
+
+
+def embedding_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Cluster of every complete embedding vector."""
+    return cluster_vectors(_table(spark, root, "embeddings"))
