@@ -22,7 +22,8 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 MIN_CONTENT_SHARE = 0.5
 FIT_DOCUMENTS = 2000  # labelled documents the field is fitted on
-FIT_LINES = 60  # longest document, in lines, that is used for fitting
+CHAIN_LINES = 60  # longer documents are cut into chains of this many lines for fitting
+FIT_CHAINS = 4000  # chains of these documents that are used at most
 
 
 class LineField(NamedTuple):
@@ -119,8 +120,8 @@ def fit_field(features: np.ndarray, labels: np.ndarray, offsets: np.ndarray, rou
 
 def learn_line_field(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                      quality_column: str = "quality", documents: int = FIT_DOCUMENTS) -> LineField:
-    """Fit the field on at most ``documents`` labelled documents, chosen by a hash of their id.
-    Without any labelled line every line is content."""
+    """Fit the field on at most ``documents`` labelled documents and ``FIT_CHAINS`` chains of their
+    lines, both chosen by a hash. Without any labelled line every line is content."""
     marked = labels.select(labels[id_column].alias("id"), labels[quality_column].alias("quality")).dropna().dropDuplicates(["id"])
     marked = marked.orderBy(F.xxhash64("id"), "id").limit(documents)
     chosen = docs.select(docs[id_column].alias("id"), docs[text_column].alias("text")).join(F.broadcast(marked), "id")
@@ -132,11 +133,13 @@ def learn_line_field(docs: DataFrame, labels: DataFrame, id_column: str = "doc_i
                 stats = TextStats(data, offsets)
                 rows = line_features(stats)
                 bounds = np.searchsorted(stats.line_row, np.arange(stats.rows + 1))
-                out += [rows[a:b].ravel().tolist() if b - a <= FIT_LINES else [] for a, b in zip(bounds[:-1], bounds[1:])]
-            return [pa.array(out, pa.list_(pa.float64()))]
+                out += [[rows[i:min(i + CHAIN_LINES, b)].ravel().tolist() for i in range(a, b, CHAIN_LINES)] for a, b in zip(bounds[:-1], bounds[1:])]
+            return [pa.array(out, pa.list_(pa.list_(pa.float64())))]
         return lines
 
-    rows = map_texts(chosen, ["id", "quality"], "text", "lines array<double>", begin).where(F.size("lines") > 0).orderBy("id").collect()
+    chains = map_texts(chosen, ["id", "quality"], "text", "chains array<array<double>>", begin).select(
+        "id", "quality", F.posexplode("chains").alias("chain", "lines"))
+    rows = chains.orderBy(F.xxhash64("id", "chain"), "id", "chain").limit(FIT_CHAINS).collect()
     width = 10
     if not rows:
         weights = np.zeros((width, 2))

@@ -182,16 +182,20 @@ def decoder(model: bytes) -> PieceDecoder:
 
 
 def encode_pieces(docs: DataFrame, model_file: str | None = None, id_column: str = "doc_id",
-                  text_column: str = "text") -> DataFrame:
+                  text_column: str = "text", with_decoded: bool = False) -> DataFrame:
     """``id_column`` and ``ids`` (array of int): every whole text as the model encodes it,
     without begin or end ids. Each row is encoded on its own, so repeated rows stay; a null
-    or empty text has an empty list."""
+    or empty text has an empty list. ``with_decoded`` adds the text that the ids stand for
+    (``decoded``) in the same step, which takes half the workers of a decoding after it."""
     model = tokenizer_file(MODEL, model_file)
 
     def begin():
-        return lambda texts: [encoder(model).encode(texts)]
+        def encode(texts):
+            ids = encoder(model).encode(texts)
+            return [ids, decoder(model).decode(ids)] if with_decoded else [ids]
+        return encode
 
-    return map_texts(docs, [id_column], text_column, "ids array<int>", begin, BLOCK_BYTES)
+    return map_texts(docs, [id_column], text_column, "ids array<int>" + (", decoded string" if with_decoded else ""), begin, BLOCK_BYTES)
 
 
 def decode_pieces(encoded: DataFrame, model_file: str | None = None, ids_column: str = "ids") -> DataFrame:

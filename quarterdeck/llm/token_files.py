@@ -64,7 +64,8 @@ class WordTokenizer:
             coded = runs.take(pa.array(np.arange(0, len(cuts) - 1, 2))).dictionary_encode()
             plain, stops = [], []
             for word in coded.dictionary.to_pylist():
-                stop = word[-1] if word[-1] in ".," and word[:-1].isalpha() else ""
+                # Other letters may carry marks that the library keeps together with what follows.
+                stop = word[-1] if word[-1] in ".," and word.isascii() and word[:-1].isalpha() else ""
                 word = word[:-1] if stop else word
                 plain.append(word.lower() if word.isascii() and word.isalpha() else word)
                 stops.append(stop)
@@ -201,5 +202,6 @@ def read_documents(spark: SparkSession, folder: str, id_type: str = "bigint") ->
                         yield pa.RecordBatch.from_arrays([part.column("ended").flatten(), *map(pa.array, columns)],
                                                          names=["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    files = placed.select("file", "start").repartition("file")
+    # A stated number of partitions is kept, so files are read side by side however small their list is.
+    files = placed.select("file", "start").repartition(max(manifest.count(), 1))
     return files.mapInArrow(read, f"doc_id {id_type}, start long, n_tokens long, ids_crc32 long")

@@ -298,3 +298,26 @@ def test_pipeline_stages_take_effect(spark, data_root):
     total = spark.read.parquet(f"{root}/documents.parquet").count()
     assert 0.5 * total < out.count() < total
     assert out.where("decoded rlike '[a-z]@[a-z0-9]+[.]example'").count() == 0
+
+
+def test_closing_stops_after_any_letter(spark):
+    """A stop may belong to a mark that lower-casing or normalising a letter leaves behind."""
+    library = Tokenizer.from_str(token_files.tokenizer_file(token_files.TOKENIZER).decode())
+    letters = [chr(c) for c in range(0x20, 0x3000) if chr(c).isalpha()]
+    words = token_files.tokenizer(token_files.tokenizer_file(token_files.TOKENIZER))
+    texts = [" ".join(f"ab{x}{stop} {x}{stop}" for x in letters[i:i + 100]) for i in range(0, len(letters), 100) for stop in ".,"]
+    ids, offsets = words.encode(pa.array(texts), 2)
+    for text, a, b in zip(texts, offsets[:-1], offsets[1:]):
+        assert ids[a:b].tolist() == library.encode(text, add_special_tokens=False).ids + [2]
+
+
+@pytest.mark.parametrize("lines", [20, 70, 500])
+def test_line_labels_learn_from_documents_of_any_length(spark, lines):
+    """Made-up documents: good ones are prose, bad ones menus in capitals."""
+    rng = np.random.default_rng(1)
+    good = "\n".join(" ".join(f"word{chr(97 + n % 26)}{n}" for n in rng.integers(0, 5000, 12)) for _ in range(lines))
+    bad = "\n".join(" | ".join(f"MENU{n} $" for n in rng.integers(0, 5000, 3)) + " !!!" for _ in range(lines))
+    docs = spark.createDataFrame([(i, bad if i % 2 else good) for i in range(60)], "doc_id long, text string")
+    labels = docs.selectExpr("doc_id", "cast(1 - doc_id % 2 as int) quality")
+    found = line_labels.apply_quality_rules(docs, line_labels.learn_line_field(docs, labels)).collect()
+    assert all(r["kept"] == (r["doc_id"] % 2 == 0) and not r["base_failed"] for r in found)
