@@ -44,7 +44,7 @@ def masked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document and the text they decode to."""
-    return pieces.decode_pieces(pieces.encode_pieces(docs))
+    return pieces.encode_pieces(docs, with_decoded=True)
 
 
 STAGES = [
