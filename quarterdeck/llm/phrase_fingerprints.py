@@ -9,7 +9,6 @@ fingerprint keeps the smallest hashes of the phrase set, from which the likeness
 from __future__ import annotations
 
 from collections.abc import Sequence
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -17,28 +16,38 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from quarterdeck.llm.arrays import mixed, text_blocks
+from quarterdeck.llm.arrays import BYTE_VALUES, prefix_hashes, span_hashes, text_blocks
 
 # Hashes in a fingerprint; the likeness has a standard error of at most 1 / (2 * sqrt(HASHES)).
 HASHES = 128
 
 
-def phrases(data: bytes) -> set[bytes]:
-    """Dictionary phrases of a text's bytes, from left to right."""
-    found: set[bytes] = set()
-    start = 0
-    for end in range(1, len(data) + 1):
-        phrase = data[start:end]
-        if phrase not in found:
-            found.add(phrase)
-            start = end
-    return found
+def phrase_ends(data: bytes) -> list[int]:
+    """Where the dictionary phrases of a text's bytes end; they follow each other without gaps.
+
+    Every phrase is a known one and one more byte, so the dictionary maps (phrase, byte) to the
+    longer phrase. Phrases are numbered in steps of 256.
+    """
+    longer: dict[int, int] = {}
+    look_up, ends, phrase, free = longer.get, [], 0, 256
+    for at, byte in enumerate(data, 1):
+        phrase |= byte
+        known = look_up(phrase)
+        if known is None:
+            longer[phrase] = free
+            free += 256
+            ends.append(at)
+            phrase = 0
+        else:
+            phrase = known
+    return ends
 
 
 def fingerprint(data: bytes) -> str:
     """The smallest phrase hashes in ascending order, eight hex digits each, joined by spaces."""
-    found = phrases(data)
-    hashes = np.unique(mixed(np.fromiter(map(crc32, found), np.uint64, len(found))) >> np.uint64(32))[:HASHES]
+    ends = np.array([0, *phrase_ends(data)])
+    prefix = prefix_hashes(BYTE_VALUES[np.frombuffer(data, np.uint8)])
+    hashes = np.unique(span_hashes(prefix, ends[:-1], ends[1:]) >> np.uint64(32))[:HASHES]
     return " ".join(f"{h:08x}" for h in hashes.tolist())
 
 
@@ -50,14 +59,14 @@ def fingerprint_texts(docs: DataFrame, columns: Sequence[str], into: dict[str, s
     """
     schema = StructType([docs.schema[c] for c in columns] + [StructField(name, StringType()) for name in into.values()])
 
-    def fingerprints(texts: pa.Array) -> pa.Array:
-        return pa.array([fingerprint(data[a:b].tobytes()) for _, data, offsets in text_blocks(texts)
-                         for a, b in zip(offsets[:-1], offsets[1:])], pa.string())
-
     def run(batches):
         for batch in batches:
-            kept, texts = batch.columns[:len(columns)], batch.columns[len(columns):]
-            yield pa.RecordBatch.from_arrays([*kept, *map(fingerprints, texts)], names=schema.names)
+            known: dict[bytes, str] = {}  # a text that stands in several rows or columns is parsed once
+            added = []
+            for texts in batch.columns[len(columns):]:
+                parts = (data[a:b].tobytes() for _, data, offsets in text_blocks(texts) for a, b in zip(offsets[:-1], offsets[1:]))
+                added.append(pa.array([known[t] if t in known else known.setdefault(t, fingerprint(t)) for t in parts], pa.string()))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:len(columns)], *added], names=schema.names)
 
     source = docs.select(*[docs[c] for c in columns], *[docs[t].alias(f"_text_{i}") for i, t in enumerate(into)])
     return source.mapInArrow(run, schema)

@@ -159,9 +159,11 @@ def draw_like_target(docs: DataFrame, target: DataFrame, id_column: str = "doc_i
 def _ranked(scored: DataFrame, id_column: str) -> DataFrame:
     """Number the documents in order of score, over range partitions, and keep the drawn ones' ranks.
 
-    The sorted rows are a checkpoint, so that numbers and counts rest on one partitioning.
+    The sorted rows are a checkpoint, so that numbers and counts rest on one partitioning. So are the
+    scored ones, since finding the ranges reads them once more.
     """
     ensure_checkpoint_dir(scored.sparkSession)
+    scored = scored.checkpoint()
     order = [F.desc("_may"), F.desc("score"), F.asc(id_column)]
     placed = scored.repartitionByRange(*order).sortWithinPartitions(*order).select(
         "*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_place")).checkpoint()

@@ -69,7 +69,7 @@ def test_fingerprints_tell_likeness(spark):
 
 
 def test_phrases_are_the_shortest_new_stretches():
-    assert phrase_fingerprints.phrases(b"aababcabcd") == {b"a", b"ab", b"abc", b"abcd"}
+    assert phrase_fingerprints.phrase_ends(b"aababcabcdab") == [1, 3, 6, 10]
 
 
 @pytest.mark.parametrize("count", [0, 3, 500])
