@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from quarterdeck.functions.dates import matched_format, parse_date
 from quarterdeck.functions.money import parse_money
-from quarterdeck.model import DATE_COLUMNS, NULL_TOKENS
+from quarterdeck.model import (
+    DATE_COLUMNS, MSG_CHURN_NAME, MSG_FORECAST_REGION, MSG_PIPELINE_ACV, MSG_REGION_REPAIRED, MSG_RENEWAL, MSG_TARGET_ACV,
+    MSG_UNMARKED_CHURN, NULL_TOKENS,
+)
 from quarterdeck.operators import cleaning
 from quarterdeck.operators.quality import issue_log
 from quarterdeck.operators.topk import top_k
@@ -42,6 +45,31 @@ def dq_issue_log(audited: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+# Column that each rule's message is logged against, by extract.
+LOGGED_COLUMNS = {
+    "bookings": {MSG_REGION_REPAIRED: "reporting_region", MSG_CHURN_NAME: "opp_name", MSG_RENEWAL: "deal_type",
+                 MSG_UNMARKED_CHURN: "net_new_acv_usd"},
+    "pipeline": {MSG_PIPELINE_ACV: "net_new_acv_usd"},
+    "forecast": {MSG_FORECAST_REGION: "region"},
+    "targets": {MSG_TARGET_ACV: "net_new_acv_target"},
+}
+
+
+def stored_issue_log(tables: dict[str, DataFrame]) -> DataFrame:
+    """The issue log read from audited tables: ``dq_flag`` names the rules that fired, and the
+    logged values are the row's own, so nothing but the tables needs to be stored or parsed."""
+    out = None
+    for name, table in tables.items():
+        fired = [
+            F.when(F.col("dq_flag").contains(message + "; "),
+                   F.struct(F.lit(column).alias("column"), F.lit(message).alias("issue"), F.col(column).cast("string").alias("value")))
+            for message, column in LOGGED_COLUMNS[name].items()]
+        log = table.where(F.col("dq_flag") != "").select(F.lit(name).alias("dataset"), "row_index", F.explode(F.array_compact(F.array(*fired))).alias("_issue"))
+        log = log.select("dataset", "row_index", "_issue.*")
+        out = log if out is None else out.unionByName(log)
+    return out
+
+
 def dq_scorecard(audited: dict[str, DataFrame]) -> DataFrame:
     """Per dataset and issue: flagged rows and their share; issue null = Failed rows."""
     parts = []

@@ -77,7 +77,7 @@ def weekly_bookings(bookings: DataFrame) -> DataFrame:
 
 def bookings_subtotals(bookings: DataFrame, period: Period) -> DataFrame:
     rows = pacing.in_period_bookings(bookings, period)
-    return all_subtotals(rows, DIMS, {"acv": money(F.sum("acv")), "deals": F.count(F.lit(1))})
+    return all_subtotals(rows, DIMS, {"acv": F.col("acv"), "deals": F.lit(1)})
 
 
 def top_deals_by_region(bookings: DataFrame, period: Period, k: int = 10) -> DataFrame:

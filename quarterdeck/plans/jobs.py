@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import datetime as dt
+import os
+import secrets
 
-from quarterdeck.model import DEFAULT_PERIOD, GLOBAL
+from quarterdeck.model import DEFAULT_PERIOD, GLOBAL, Period
 from quarterdeck.operators import cleaning, lookups, pacing, versions
 from quarterdeck.plans import (
-    audit, bookings, distinct_counts, export_files, lifecycle, loading, models, movements, outlook, pipeline, planning, reports,
-    spellings, weighted_forecast,
+    audit, bookings, distinct_counts, drift, export_files, lifecycle, loading, models, movements, outlook, pipeline, planning,
+    publishing, reports, spellings, weighted_forecast, yardsticks,
 )
 from quarterdeck.sources import csv_lines, sinks
 from quarterdeck.sources.tables import EXTRACTS, read_extract, read_extracts, read_table
@@ -29,6 +31,11 @@ LANDING_AS_OF = dt.date(2025, 5, 15)
 FOLLOWED_UNTIL = dt.date(2025, 3, 31)
 # First week forecast by the outlook, the one its back-test begins with, and the first week it learns from.
 OUTLOOK_START, OUTLOOK_BACK_TEST, OUTLOOK_HISTORY = dt.date(2025, 12, 29), dt.date(2025, 9, 29), dt.date(2024, 1, 1)
+# Bookings that manager quotas are weighed by, and the past weeks that set the coverage yardstick.
+QUOTA_YEAR = Period.of("2024-04-01", "2025-03-31")
+YARDSTICK_WEEKS = Period.of("2023-10-01", "2025-03-31")
+# Key of published codes when none is given: new in every process, so codes can't be traced later.
+_PASSING_KEY = secrets.token_bytes(32)
 # Seed of the data-quality review sample.
 REVIEW_SEED = 20250401
 
@@ -81,6 +88,10 @@ def conform_dimensions(spark: SparkSession, root: str) -> DataFrame:
     return spellings.conform_dimensions(read_extracts(spark, root))
 
 
+def extract_drift(spark: SparkSession, root: str) -> DataFrame:
+    return drift.extract_drift(read_extracts(spark, root))
+
+
 def extract_null_profile(spark: SparkSession, root: str) -> DataFrame:
     return audit.extract_null_profile(read_extracts(spark, root), EXTRACTS)
 
@@ -347,6 +358,20 @@ def manager_forecast_vs_bookings(spark: SparkSession, root: str) -> DataFrame:
     return planning.manager_forecast_vs_bookings(clean_forecast(spark, root), clean_bookings(spark, root), DEFAULT_PERIOD)
 
 
+def manager_quotas(spark: SparkSession, root: str) -> DataFrame:
+    c = _clean(spark, root, "targets", "bookings")
+    return yardsticks.manager_quotas(c["targets"], c["bookings"], conform_dimensions(spark, root), QUOTA_YEAR)
+
+
+def coverage_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    return yardsticks.coverage_benchmark(*_followed(spark, root), YARDSTICK_WEEKS)
+
+
+def coverage_source_rows(spark: SparkSession, root: str) -> DataFrame:
+    c = _clean(spark, root, "pipeline", "bookings", "targets")
+    return yardsticks.coverage_source_rows(c["pipeline"], c["bookings"], c["targets"], DEFAULT_PERIOD)
+
+
 def target_raking(spark: SparkSession, root: str) -> DataFrame:
     return planning.target_raking(read_extract(spark, root, "targets"))
 
@@ -368,6 +393,13 @@ def export_report_csv(spark: SparkSession, root: str) -> DataFrame:
     return sinks.read_exported_csv(spark, path, targets.columns)
 
 
+def publish_without_names(spark: SparkSession, root: str, key: bytes | None = None) -> DataFrame:
+    """``key`` is secret; without it the environment variable PUBLISHING_KEY holds it."""
+    key = key or os.environ.get("PUBLISHING_KEY", "").encode() or _PASSING_KEY
+    published = publishing.without_names(spark, _clean(spark, root, *publishing.PUBLISHED), key)
+    return publishing.publish(published, sinks.fresh_dir(spark, "published"))
+
+
 def normalize_extract_headers(spark: SparkSession, root: str) -> DataFrame:
     return csv_lines.header_fields(read_extract(spark, root, "lines"))
 

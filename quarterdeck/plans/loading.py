@@ -12,7 +12,7 @@ from quarterdeck.model import DEFAULT_PERIOD, LOADED_COLUMNS, Period
 from quarterdeck.operators import cleaning
 from quarterdeck.plans import audit, reports
 from quarterdeck.plans.views import publish_report_views
-from quarterdeck.sources.sinks import fresh_dir, reset_namespace, write_table
+from quarterdeck.sources.sinks import reset_namespace, write_table
 
 # Audited dataset -> published table name, in write order.
 TABLES = {"bookings": "bookings", "forecast": "forecast", "pipeline": "pipeline", "targets": "targets"}
@@ -46,18 +46,15 @@ def load_all(spark: SparkSession, raw: dict[str, DataFrame], namespace: str,
     """
     for name in TABLES:
         cleaning.check_columns(raw[name], name, LOADED_COLUMNS)
-    # Each extract is parsed once; its table and its issues come from the stored result.
-    staged = fresh_dir(spark, "audited")
-    audited = {}
-    for name, rows in audit.audit_all({n: raw[n] for n in TABLES}).items():
-        rows.write.parquet(f"{staged}/{name}")
-        audited[name] = spark.read.parquet(f"{staged}/{name}")
+    audited = audit.audit_all({n: raw[n] for n in TABLES})
     reset_namespace(spark, namespace)
+    # Each extract is parsed and written once; its issues are read from the stored table.
+    stored = {}
     for name, table in TABLES.items():
-        write_table(audited[name].drop("_dq_issues"), f"`{namespace}`.`{table}`")
+        stored[name] = write_table(audited[name].drop("_dq_issues"), f"`{namespace}`.`{table}`")
         if after_write:
             after_write(table)
-    write_table(audit.dq_issue_log(audited), f"`{namespace}`.`{ISSUES_TABLE}`")
+    write_table(audit.stored_issue_log(stored), f"`{namespace}`.`{ISSUES_TABLE}`")
     if after_write:
         after_write(ISSUES_TABLE)
     return _counts(spark, namespace, [*TABLES.values(), ISSUES_TABLE])

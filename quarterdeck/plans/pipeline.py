@@ -170,9 +170,11 @@ def quarter_landing_projection(bookings: DataFrame, pipeline: DataFrame, period:
     ).where(
         (F.col("net_new_acv_usd") > 0) & (F.col("close_date") > F.lit(as_of)) & (F.col("close_date") <= F.lit(period.end))
     )
-    remaining = attach_channel(remaining, manager_channels(bookings), "reporting_manager", "UNKNOWN").groupBy(
-        F.col("reporting_region").alias("region"), F.col("product_flag").alias("product"), "channel_type"
-    ).agg(money(F.sum("net_new_acv_usd")).alias("open_remaining"))
+    by_manager = remaining.groupBy(
+        F.col("reporting_region").alias("region"), F.col("product_flag").alias("product"), "reporting_manager"
+    ).agg(F.sum("net_new_acv_usd").alias("_acv"))
+    remaining = attach_channel(by_manager, manager_channels(bookings), "reporting_manager", "UNKNOWN").groupBy(
+        *pacing.SERIES).agg(money(F.sum("_acv")).alias("open_remaining"))
     out = series.join(to_date, list(pacing.SERIES), "left").join(remaining, list(pacing.SERIES), "left")
     booked = money(F.coalesce(F.col("_booked"), F.lit(0)))
     landing = F.round(booked * F.lit(period.days) / F.lit(elapsed_days), 2).cast("decimal(18,2)")

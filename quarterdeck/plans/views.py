@@ -51,10 +51,10 @@ WITH mc AS (SELECT DISTINCT reporting_manager AS manager, deal_type AS channel_t
 cur AS (SELECT c.* FROM (SELECT max_by(struct(reporting_region, reporting_manager, product_flag, net_new_acv_usd, close_date),
                                       struct(week_start, loaded_at, row_index)) AS c
                          FROM `{ns}`.pipeline WHERE week_start IS NOT NULL GROUP BY opp_id)),
-p AS (SELECT cur.reporting_region AS region, cur.product_flag AS product, coalesce(mc.channel_type, 'UNKNOWN') AS channel_type,
-             cur.net_new_acv_usd AS acv
-      FROM cur LEFT JOIN mc ON cur.reporting_manager = mc.manager
-      WHERE cur.net_new_acv_usd > 0 AND cur.close_date BETWEEN {p0} AND {p1}),
+m AS (SELECT reporting_region AS region, product_flag AS product, reporting_manager, sum(net_new_acv_usd) AS acv FROM cur
+      WHERE net_new_acv_usd > 0 AND close_date BETWEEN {p0} AND {p1} GROUP BY reporting_region, product_flag, reporting_manager),
+p AS (SELECT m.region, m.product, coalesce(mc.channel_type, 'UNKNOWN') AS channel_type, m.acv
+      FROM m LEFT JOIN mc ON m.reporting_manager = mc.manager),
 ps AS ({_with_global('p', 'acv', 'pipeline')}),
 b AS (SELECT reporting_region AS region, product_flag AS product, deal_type AS channel_type, net_new_acv_usd AS acv
       FROM `{ns}`.bookings WHERE close_date BETWEEN {p0} AND {p1}),

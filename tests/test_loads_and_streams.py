@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarterdeck.operators.versions import latest_deal_versions
-from quarterdeck.plans import jobs, loading, merging
+from quarterdeck.plans import audit, jobs, loading, merging
 from quarterdeck.sources import sinks
 from quarterdeck.sources.tables import read_extract, read_extracts
 from quarterdeck.streaming import jobs as streams
@@ -143,3 +143,11 @@ def test_stream_alerts_and_restatements_equal_batch(spark, tiny):
         & (F.to_date("loaded_at") > F.date_sub(F.add_months(F.trunc("close_date", "quarter"), 3), 1))
     )
     assert _rows(got.select("row_index")) == _rows(late.select("row_index"))
+
+
+def test_stored_issue_log_equals_the_audit(spark, sf001):
+    audited = audit.audit_all(read_extracts(spark, sf001))
+    fresh = audit.dq_issue_log(audited)
+    stored = audit.stored_issue_log({n: df.drop("_dq_issues") for n, df in audited.items()})
+    assert stored.columns == fresh.columns and fresh.count() == stored.count()
+    assert fresh.exceptAll(stored).isEmpty()

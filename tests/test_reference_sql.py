@@ -9,9 +9,10 @@ import pytest
 from quarterdeck.plans import jobs
 from quarterdeck.plans.lifecycle_sql import LIFECYCLE_SQL
 from quarterdeck.plans.reference_sql import REFERENCE_SQL
+from quarterdeck.plans.yardsticks_sql import YARDSTICKS_SQL
 from tests.compare import assert_same_rows
 
-SQL = REFERENCE_SQL | LIFECYCLE_SQL
+SQL = REFERENCE_SQL | LIFECYCLE_SQL | YARDSTICKS_SQL
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
