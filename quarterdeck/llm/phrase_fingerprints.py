@@ -8,7 +8,10 @@ fingerprint keeps the smallest hashes of the phrase set, from which the likeness
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Sequence
+from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,20 +20,36 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from quarterdeck.llm.arrays import BYTE_VALUES, prefix_hashes, span_hashes, text_blocks
+from quarterdeck.llm.documents import PART_BYTES
 
 # Hashes in a fingerprint; the likeness has a standard error of at most 1 / (2 * sqrt(HASHES)).
 HASHES = 128
 
 
-def phrase_ends(data: bytes) -> list[int]:
-    """Where the dictionary phrases of a text's bytes end; they follow each other without gaps.
+class Phrases(NamedTuple):
+    """A parsed text: its dictionary and where its phrases end; they follow each other without gaps.
 
     Every phrase is a known one and one more byte, so the dictionary maps (phrase, byte) to the
-    longer phrase. Phrases are numbered in steps of 256.
+    longer phrase. Phrases are numbered in steps of 256, in order of their ends.
     """
+
+    data: bytes
+    longer: dict[int, int]
+    ends: list[int]
+
+
+def parse(data: bytes, like: Phrases | None = None) -> Phrases:
+    """Phrases of a text's bytes. Those of ``like`` are taken over as far as both texts begin alike."""
     longer: dict[int, int] = {}
-    look_up, ends, phrase, free = longer.get, [], 0, 256
-    for at, byte in enumerate(data, 1):
+    ends: list[int] = []
+    if like:
+        size = min(len(data), len(like.data))
+        parted = np.flatnonzero(np.frombuffer(data, np.uint8, size) != np.frombuffer(like.data, np.uint8, size))
+        same = bisect_right(like.ends, int(parted[0]) if len(parted) else size)
+        longer, ends = dict(islice(like.longer.items(), same)), like.ends[:same]
+    start = ends[-1] if ends else 0
+    look_up, phrase, free = longer.get, 0, 256 * (len(ends) + 1)
+    for at, byte in enumerate(memoryview(data)[start:], start + 1):
         phrase |= byte
         known = look_up(phrase)
         if known is None:
@@ -40,17 +59,32 @@ def phrase_ends(data: bytes) -> list[int]:
             phrase = 0
         else:
             phrase = known
-    return ends
+    return Phrases(data, longer, ends)
 
 
-def fingerprint(data: bytes) -> str:
+def fingerprint(text: Phrases) -> str:
     """The smallest phrase hashes in ascending order, eight hex digits each, joined by spaces."""
-    ends = np.array([0, *phrase_ends(data)])
-    prefix = prefix_hashes(BYTE_VALUES[np.frombuffer(data, np.uint8)])
+    ends = np.array([0, *text.ends])
+    prefix = prefix_hashes(BYTE_VALUES[np.frombuffer(text.data, np.uint8)])
     hashes = np.unique(span_hashes(prefix, ends[:-1], ends[1:]) >> np.uint64(32))[:HASHES]
     return " ".join(f"{h:08x}" for h in hashes.tolist())
 
 
+def fingerprint_rows(columns: Sequence[pa.Array]) -> list[list[str]]:
+    """Fingerprints of several text columns. Each distinct text is parsed once, and a row's later
+    texts build on its first, since they are often versions of it."""
+    rows = list(zip(*([t or b"" for t in c.cast(pa.binary()).to_pylist()] for c in columns)))
+    firsts = {r[0] for r in rows}
+    known: dict[bytes, str] = {}
+    for first, *others in rows:
+        new = [t for t in others if t not in firsts and t not in known]
+        if new or first not in known:
+            parsed = parse(first)
+            known[first] = fingerprint(parsed)
+            known.update((t, fingerprint(parse(t, parsed))) for t in new)
+    return [[known[r[i]] for r in rows] for i in range(len(columns))]
+
+
 def fingerprint_texts(docs: DataFrame, columns: Sequence[str], into: dict[str, str]) -> DataFrame:
     """``columns`` of ``docs`` and a fingerprint of each text column in ``into`` (text column: new name).
 
@@ -61,12 +95,10 @@ def fingerprint_texts(docs: DataFrame, columns: Sequence[str], into: dict[str, s
 
     def run(batches):
         for batch in batches:
-            known: dict[bytes, str] = {}  # a text that stands in several rows or columns is parsed once
-            added = []
-            for texts in batch.columns[len(columns):]:
-                parts = (data[a:b].tobytes() for _, data, offsets in text_blocks(texts) for a, b in zip(offsets[:-1], offsets[1:]))
-                added.append(pa.array([known[t] if t in known else known.setdefault(t, fingerprint(t)) for t in parts], pa.string()))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:len(columns)], *added], names=schema.names)
+            for row, _, offsets in text_blocks(batch.column(len(columns)), PART_BYTES):
+                part = batch.slice(row, len(offsets) - 1).columns
+                added = [pa.array(x, pa.string()) for x in fingerprint_rows(part[len(columns):])]
+                yield pa.RecordBatch.from_arrays([*part[:len(columns)], *added], names=schema.names)
 
     source = docs.select(*[docs[c] for c in columns], *[docs[t].alias(f"_text_{i}") for i, t in enumerate(into)])
     return source.mapInArrow(run, schema)

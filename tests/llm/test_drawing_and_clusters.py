@@ -64,12 +64,20 @@ def test_fingerprints_tell_likeness(spark):
     prints = fingerprint_texts(docs, ["doc_id"], {"text": "a", "beside": "b"})
     near = {r[0]: r[1] for r in prints.select("doc_id", likeness(F.col("a"), F.col("b"))).collect()}
     assert near[3] == near[4] == near[6] == 1 and near[5] == 0 and near[1] > near[2] + 0.1
-    assert {r["a"] for r in prints.where("doc_id <= 3").collect()} == {phrase_fingerprints.fingerprint(one.encode())}
+    assert {r["a"] for r in prints.where("doc_id <= 3").collect()} == {phrase_fingerprints.fingerprint(phrase_fingerprints.parse(one.encode()))}
     assert fingerprint_texts(docs.where("false"), ["doc_id"], {"text": "a"}).count() == 0
 
 
 def test_phrases_are_the_shortest_new_stretches():
-    assert phrase_fingerprints.phrase_ends(b"aababcabcdab") == [1, 3, 6, 10]
+    assert phrase_fingerprints.parse(b"aababcabcdab").ends == [1, 3, 6, 10]
+
+
+def test_a_version_of_a_text_builds_on_its_parse():
+    rng = random.Random(7)
+    for _ in range(300):
+        first, other = (bytes(rng.choices(b"abc", k=rng.randint(0, 60))) for _ in range(2))
+        version = first[:rng.randint(0, 60)] + other
+        assert phrase_fingerprints.parse(version, phrase_fingerprints.parse(first)) == phrase_fingerprints.parse(version)
 
 
 @pytest.mark.parametrize("count", [0, 3, 500])
