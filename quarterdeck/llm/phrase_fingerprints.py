@@ -64,10 +64,13 @@ def parse(data: bytes, like: Phrases | None = None) -> Phrases:
 
 def fingerprint(text: Phrases) -> str:
     """The smallest phrase hashes in ascending order, eight hex digits each, joined by spaces."""
-    ends = np.array([0, *text.ends])
+    ends = np.fromiter(text.ends, np.int64, len(text.ends))
     prefix = prefix_hashes(BYTE_VALUES[np.frombuffer(text.data, np.uint8)])
-    hashes = np.unique(span_hashes(prefix, ends[:-1], ends[1:]) >> np.uint64(32))[:HASHES]
-    return " ".join(f"{h:08x}" for h in hashes.tolist())
+    hashes = span_hashes(prefix, np.r_[0, ends[:-1]] if len(ends) else ends, ends) >> np.uint64(32)
+    hashes.sort()
+    # A few different phrases may have the same 32 bits.
+    new = np.r_[True, hashes[1:] != hashes[:-1]] if len(hashes) else slice(0)
+    return hashes[new][:HASHES].astype(">u4").tobytes().hex(" ", 4)
 
 
 def fingerprint_rows(columns: Sequence[pa.Array]) -> list[list[str]]:
