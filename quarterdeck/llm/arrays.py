@@ -18,8 +18,11 @@ BLOCK_BYTES = 1 << 20
 _WHITE = np.zeros(256, bool)
 _WHITE[[0x20, *range(0x09, 0x0E)]] = True
 
-_ODD = 0x9E3779B97F4A7C15
+# Hashes of sequences are polynomials modulo this Mersenne prime, at a fixed base.
+_PRIME = (1 << 61) - 1
+_BASE = 0x1E3779B97F4A7C15
 _powers: tuple[np.ndarray, np.ndarray] = (np.ones(1, np.uint64), np.ones(1, np.uint64))
+_CHUNK = 1 << 14  # elements hashed at a time, so that steps stay in the processor's cache
 
 
 def row_runs(offsets: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
@@ -67,33 +70,71 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-BYTE_VALUES = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(_ODD))
+BYTE_VALUES = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(3)
+
+
+def _reduced(x: np.ndarray) -> np.ndarray:
+    """64-bit values modulo the prime."""
+    x = (x & np.uint64(_PRIME)) + (x >> np.uint64(61))
+    return np.minimum(x, x - np.uint64(_PRIME))  # the difference wraps around where x is smaller
+
+
+def _product(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Product modulo the prime of values below it, from halves of 31 bits."""
+    a1, b1 = a >> np.uint64(31), b >> np.uint64(31)
+    a0, b0 = a & np.uint64((1 << 31) - 1), b & np.uint64((1 << 31) - 1)
+    middle = a1 * b0
+    middle += a0 * b1
+    a1 *= b1
+    a0 *= b0
+    a0 += a1
+    a0 += a1
+    a0 += middle >> np.uint64(30)
+    middle &= np.uint64((1 << 30) - 1)
+    middle <<= np.uint64(31)
+    a0 += middle
+    return _reduced(a0)
 
 
 def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of an odd base and of its inverse, modulo 2**64."""
+    """Powers of the base and of its inverse."""
     global _powers
     if len(_powers[0]) < n:
-        size = 1 << int(n - 1).bit_length()
         tables = []
-        for base in (_ODD, pow(_ODD, -1, 1 << 64)):
-            steps = np.full(size, base, np.uint64)
-            steps[0] = 1
-            tables.append(np.multiply.accumulate(steps))
+        for table, base in zip(_powers, (_BASE, pow(_BASE, -1, _PRIME))):
+            while len(table) < n:
+                table = np.concatenate([table, _product(table, np.full(len(table), pow(base, len(table), _PRIME), np.uint64))])
+            tables.append(table)
         _powers = (tables[0], tables[1])
     return _powers
 
 
 def prefix_hashes(values: np.ndarray) -> np.ndarray:
     """Running polynomial hash of a sequence; ``span_hashes`` takes any stretch from it."""
+    powers = _power_tables(len(values) + 1)[0]
     out = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * _power_tables(len(values) + 1)[0][:len(values)], out=out[1:])
+    for at in range(0, len(values), _CHUNK):
+        some = values[at:at + _CHUNK]
+        terms = _product(_reduced(some), powers[at:at + len(some)])
+        # Halves are summed apart, since a sum of whole terms would overflow.
+        high = np.cumsum(terms >> np.uint64(32))
+        terms &= np.uint64(0xFFFFFFFF)
+        low = np.cumsum(terms)
+        low += (high & np.uint64((1 << 29) - 1)) << np.uint64(32)
+        low += high >> np.uint64(29)
+        low += out[at]
+        out[at + 1:at + 1 + len(some)] = _reduced(low)
     return out
 
 
 def span_hashes(prefix: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash of each stretch ``starts:ends``; equal stretches have equal hashes anywhere."""
-    return mixed((prefix[ends] - prefix[starts]) * _power_tables(len(prefix))[1][starts] + (ends - starts).astype(np.uint64))
+    powers = _power_tables(len(prefix))[1]
+    out = np.empty(len(starts), np.uint64)
+    for at in range(0, len(starts), _CHUNK):
+        first, end = starts[at:at + _CHUNK], ends[at:at + _CHUNK]
+        out[at:at + _CHUNK] = mixed(_product(_reduced(prefix[end] + (np.uint64(_PRIME) - prefix[first])), powers[first]))
+    return out
 
 
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

@@ -5,11 +5,13 @@ for bank accounts. Words shortly before a span raise its score; a span counts fr
 ``MIN_SCORE`` on. Everything runs inside the JVM.
 
 Positions come from splitting a text at its matches. Texts, gaps and matches are read once
-for each kind; the work is linear in the text for any content.
+for each kind. Matches are gathered group by group, so the work for a text with very many of them
+hardly grows faster than their number.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +20,36 @@ from pyspark.sql import functions as F
 MIN_SCORE = 0.5
 CONTEXT = 40  # characters before a span in which context words count
 
-_SPANS = "array<struct<start:int,place:int,end:int,kind:string,score:double>>"
+GROUP = 64  # items gathered at a time
+BLOCK_CHARS = 1024  # a text is masked from blocks of this many characters
+
+_SPAN = "struct<start:int,place:int,end:int,kind:string,score:double>"
+
+
+def _named(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _gathered(items: Column, item_type: str, advance: Callable[[Column, Column], Column], found: Callable[[Column, Column], Column]) -> Column:
+    """All of ``found(at, item)``, arrays of ``item_type``, in one array. ``at`` starts as 0 and
+    ``advance(at, item)`` gives the next item's.
+
+    Spark copies the state of an aggregation at every step, so a state never holds more than
+    one group of results."""
+    none = F.array().cast(f"array<{item_type}>")
+    groups = F.transform(F.sequence(F.lit(0), F.floor(F.size(items) / GROUP).cast("int")), lambda k: F.slice(items, k * GROUP + 1, F.lit(GROUP)))
+
+    def gather(group, at):
+        def add(state, item):
+            return F.struct(advance(state["at"], item).alias("at"), F.concat(state["found"], found(state["at"], item)).alias("found"))
+        return F.aggregate(group, F.struct(at.alias("at"), none.alias("found")), add, lambda state: state["found"])
+
+    def all_groups(groups):
+        starts = F.aggregate(groups, F.array(F.lit(0)), lambda starts, group: F.concat(starts, F.array(F.aggregate(group, F.element_at(starts, -1), advance))))
+        return _named(starts, lambda starts: F.flatten(F.transform(groups, lambda group, k: gather(group, starts[k]))))
+
+    return _named(groups, all_groups)
 
 
 class Kind(NamedTuple):
@@ -102,23 +133,24 @@ def _spans(text: Column, kind: Kind, place: int) -> Column:
     """Confirmed matches of one kind, in order, with their places in code points."""
     # Gaps and matches alternate; the last gap has no match after it.
     pairs = F.arrays_zip(F.split(text, kind.pattern, -1), F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)))
-    none = F.array().cast(_SPANS)
+    none = F.array().cast(f"array<{_SPAN}>")
 
-    def add(state, pair):
+    def end_of(at, pair):
+        return at + F.length(pair["0"]) + F.coalesce(F.length(pair["1"]), F.lit(0))
+
+    def confirmed(at, pair):
         gap, found = pair["0"], pair["1"]
-        start = state["at"] + F.length(gap)
-        end = start + F.coalesce(F.length(found), F.lit(0))
         score = F.lit(kind.score)
         if kind.context:
             near = F.right(gap, F.lit(CONTEXT))
             score = score + F.when(near.rlike(kind.context), 0.6).otherwise(0.0)
         good = found.isNotNull() & (score >= MIN_SCORE)
         good = good & kind.confirm(found) if kind.confirm else good
-        span = F.struct(start.alias("start"), F.lit(place).alias("place"), end.alias("end"),
+        span = F.struct((at + F.length(gap)).alias("start"), F.lit(place).alias("place"), end_of(at, pair).alias("end"),
                         F.lit(kind.name).alias("kind"), score.alias("score"))
-        return F.struct(end.alias("at"), F.when(good, F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"))
+        return F.when(good, F.array(span)).otherwise(none)
 
-    found = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda state: state["spans"])
+    found = _named(pairs, lambda pairs: _gathered(pairs, _SPAN, end_of, confirmed))
     return F.when(F.contains(text, F.lit(kind.needs)), found).otherwise(none) if kind.needs else found
 
 
@@ -135,13 +167,16 @@ def find_personal_data(docs: DataFrame, text_column: str = "text", kinds: tuple[
 def mask(text: Column, spans: Column) -> Column:
     """The text with each span replaced by its kind in brackets. Of overlapping spans the
     first one names the place and all their characters go."""
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+    def masked(blocks):
+        def between(start, end):
+            near = F.slice(blocks, F.floor(start / BLOCK_CHARS).cast("int") + 1, F.floor((end - start) / BLOCK_CHARS).cast("int") + 2)
+            return F.substr(F.array_join(near, ""), start % BLOCK_CHARS + 1, end - start)
+
+        def parts(at, span):
+            return F.when(span["start"] >= at, F.array(between(at, span["start"]), F.concat(F.lit("["), span["kind"], F.lit("]")))).otherwise(F.array().cast("array<string>"))
 
-    def cut(state, span):
-        fresh = span["start"] >= state["at"]
-        kept = F.substr(text, state["at"] + 1, span["start"] - state["at"])
-        parts = F.concat(state["parts"], F.array(kept, F.concat(F.lit("["), span["kind"], F.lit("]"))))
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.when(fresh, parts).otherwise(state["parts"]).alias("parts"))
+        last = F.array_max(F.transform(spans, lambda span: span["end"]))
+        return F.concat(F.array_join(_gathered(spans, "string", lambda at, span: F.greatest(at, span["end"]), parts), ""), F.substr(text, last + 1))
 
-    masked = F.aggregate(spans, start, cut, lambda s: F.concat(F.array_join(s["parts"], ""), F.substr(text, s["at"] + 1)))
-    return F.when(F.size(spans) > 0, masked).otherwise(text)
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK_CHARS}}}"), F.lit(0))
+    return F.when(F.size(spans) > 0, _named(blocks, masked)).otherwise(text)

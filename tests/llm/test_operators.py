@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 
 from quarterdeck.llm import (decontamination, language, line_labels, near_duplicates, personal_data, pieces, quality_rank,
                              repeated_bytes, repeated_phrases, token_files)
+from quarterdeck.llm.arrays import word_bounds, word_hashes
 from quarterdeck.llm.repeats import by_anchor
 from quarterdeck.sources.sinks import fresh_dir
 
@@ -121,6 +122,14 @@ def test_hot_anchor_spans_several_shards(monkeypatch):
     assert places(repeated_bytes._edge_spans(200)(iter(rows))) == whole and whole
 
 
+def test_words_that_mirror_each_other_differ():
+    """Sequences of this shape get equal polynomial hashes modulo any power of two."""
+    bits = [bin(i).count("1") & 1 for i in range(4096)]
+    data = np.frombuffer(" ".join("".join(x[b] for b in bits) for x in ("ab", "ba", "ab")).encode(), np.uint8)
+    one, two, three = word_hashes(data, *word_bounds(data, np.array([0, len(data)]))[:2])
+    assert one == three != two
+
+
 def test_suffix_array_sorts_suffixes():
     data = np.frombuffer(b"abracadabra abracadabra" * 3, np.uint8)
     order = repeated_bytes.suffix_array(data, len(data))
@@ -235,6 +244,40 @@ def test_account_numbers_end_where_their_country_says(spark):
     assert [text[s["start"]:s["end"]] for s in spans if s["kind"] == "iban"] == numbers
 
 
+def _base_spans(text):
+    """The four base kinds by plain regular expressions and checks."""
+    def luhn(digits):
+        return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
+
+    rules = [("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda d, m: True),
+             ("ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda d, m: all(int(x) <= 255 for x in m.split("."))),
+             ("card", r"[0-9]([\x20-]?[0-9])+", lambda d, m: 12 <= len(d) <= 19 and luhn(d)),
+             ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda d, m: 9 <= len(d) <= 15)]
+    found = [(m.start(), place, m.end(), kind) for place, (kind, pattern, good) in enumerate(rules)
+             for m in re.finditer(pattern, text) if good(re.sub("[^0-9]", "", m[0]), m[0])]
+    return sorted(found)
+
+
+def test_base_kinds_equal_plain_rules(spark):
+    """Texts are random mixtures of made-up pieces; the last ones hold more matches than a group."""
+    random = np.random.default_rng(8)
+    pieces_ = ["a@b.co", "x.y@", "@c.d", "10.0.0.1", "300.1.1.1", "1.2.3.4.5", "4111 1111 1111 1111", "4111-1111-1111-1112", "+1 (555) 555-1234",
+               "+49 30 1234", " ", " ", "-", ".", "é", "😀", "7", "word", "\n"]
+    texts = ["".join(random.choice(pieces_, n)) for n in [*random.integers(0, 30, 600), 3000, 9000]]
+    found = personal_data.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), kinds=personal_data.BASE_KINDS)
+    masked = found.withColumn("masked", personal_data.mask(F.col("text"), F.col("spans")))
+    for row in masked.collect():
+        text = texts[row["doc_id"]]
+        expected = _base_spans(text)
+        assert [(s["start"], s["place"], s["end"], s["kind"]) for s in row["spans"]] == expected
+        parts, at = [], 0
+        for start, _, end, kind in expected:
+            if start >= at:
+                parts += [text[at:start], f"[{kind}]"]
+            at = max(at, end)
+        assert row["masked"] == "".join(parts) + text[at:]
+
+
 def test_languages_are_told_apart(spark, docs, empty):
     samples = {"aa": "the quick brown fox jumps over the lazy dog and runs away ", "bb": "le renard brun saute par dessus le chien paresseux et part "}
     rows = [(i, k, v * (1 + i % 3)) for i in range(20) for k, v in samples.items()] + [(90, None, "nothing"), (91, "aa", None)]
