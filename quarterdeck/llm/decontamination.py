@@ -2,8 +2,9 @@
 
 Passages of all documents are TF-IDF vectors over the words that benchmark items use. A
 randomised SVD of them, summed up over all tasks, gives a small latent space. Passages close
-to a part of an item there are candidates; their longest common subsequence of words with the item, and
-the words of the item's end (its answer), decide.
+to a part of an item there are candidates. Three checks decide: enough of the item's words by
+rarity, the words of its end (its answer), and a longest common subsequence whose words lie
+close together.
 
 The benchmark is the stated query set: it is taken in blocks of bounded size, each against
 all documents.
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterdeck.llm.arrays import text_blocks, word_bounds, word_hashes
+from quarterdeck.sources.sinks import ensure_checkpoint_dir
 
 BLOCK_ITEMS = 2000
 STEP = 10  # words between the starts of neighbouring passages
@@ -28,10 +30,13 @@ PASSAGE = 4  # steps in a passage
 LATENT = 64
 MIN_COSINE = 0.5
 MIN_WEIGHT = 0.5  # least length of a passage's latent vector against that of the item's part
-MIN_COMMON = 0.6  # share of an item's words found in order
+MIN_COMMON = 0.6  # share of an item's words found in order, and of their rarity in any order
+SPREAD = 1.5  # longest stretch that may hold them, in lengths of the item
+LONG_ITEM = 256  # words from which a searched stretch is hardly longer than the item
 MIN_ANSWER = 0.5  # share of its last words found
 ANSWER = 6
 PARTS = 16  # slices of the latent basis that are summed apart
+FAN_IN = 64  # matrices that one step adds up
 
 # Case and punctuation do not count: letters, digits and parts of longer characters stay.
 _PLAIN = np.full(256, 0x20, np.uint8)
@@ -80,7 +85,8 @@ def _steps(at: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _summed(docs: DataFrame, items: Items, width: int, add) -> np.ndarray:
     """Sum over all documents of a matrix with a row for each vocabulary word. Each task adds up
-    its own; slices of the matrix are then summed over tasks. ``add`` gets the number of passages
+    its own; slices of these matrices are then added ``FAN_IN`` at a time until one is left, so no
+    step grows with the number of tasks. ``add`` gets the number of passages
     in a block of texts, and the passage and vocabulary number of each benchmark word there."""
     size = len(items.vocabulary)
 
@@ -97,10 +103,16 @@ def _summed(docs: DataFrame, items: Items, width: int, add) -> np.ndarray:
 
     def merge(group):
         total = sum(np.frombuffer(x, np.float32).astype(np.float64) for x in group["total"])
-        return pd.DataFrame({"part": group["part"].iloc[:1], "total": [total.tobytes()]})
+        return pd.DataFrame({"part": group["part"].iloc[:1], "task": group["task"].iloc[:1] // FAN_IN, "total": [total.astype(np.float32).tobytes()]})
 
-    parts = docs.mapInArrow(collect, "part int, total binary").groupBy("part").applyInPandas(merge, "part int, total binary").orderBy("part").collect()
-    return np.concatenate([np.frombuffer(r["total"]) for r in parts] or [np.zeros(size * width)]).reshape(size, width)
+    schema = "part int, task int, total binary"
+    parts = docs.mapInArrow(collect, "part int, total binary").select("part", F.spark_partition_id().alias("task"), "total").checkpoint()
+    left = parts.agg(F.max("task")).first()[0] or 0
+    while left:
+        parts = parts.groupBy("part", F.floor(F.col("task") / FAN_IN)).applyInPandas(merge, schema)
+        left //= FAN_IN
+    parts = parts.orderBy("part").collect()
+    return np.concatenate([np.frombuffer(r["total"], np.float32) for r in parts] or [np.zeros(size * width)]).reshape(size, width)
 
 
 def latent_space(docs: DataFrame, items: Items, latent: int = LATENT) -> np.ndarray:
@@ -150,23 +162,38 @@ def common_words(text: np.ndarray, item: np.ndarray) -> int:
     return int(best[-1])
 
 
+def close_common_words(text: np.ndarray, item: np.ndarray, reach: int) -> int:
+    """The same for the best stretch of at most ``reach`` words of the text."""
+    # Latest start of a stretch that has k words in common with the item's first j, for all j and k.
+    starts = np.full((len(item) + 1, len(item) + 1), -1 - reach, np.int32)
+    best = 0
+    for at in np.flatnonzero(np.isin(text, item)):
+        starts[:, 0] = at
+        same = np.flatnonzero(item == text[at])
+        starts[same + 1, 1:] = np.maximum(starts[same + 1, 1:], starts[same, :-1])
+        starts[same[0] + 1:] = np.maximum.accumulate(starts[same[0] + 1:], axis=0)
+        best = max(best, int(np.flatnonzero(starts[-1] > at - reach)[-1]))
+    return best
+
+
 def part_starts(size: int) -> np.ndarray:
     """Starts of the evenly spread parts of passage length that cover an item of ``size`` words."""
     length = PASSAGE * STEP
     return np.linspace(0, max(size - length, 0), max(-(-size // length), 1)).astype(int)
 
 
-def _with_words(places: np.ndarray, size: int, codes: list[np.ndarray], item: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+def _with_words(places: np.ndarray, size: int, codes: list[np.ndarray], rarity: np.ndarray, item: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
     """Which stretches ``low:high`` have enough of their item's words and of its last ones, in any
     order. ``places`` holds vocabulary number * ``size`` + position of each benchmark word, sorted;
-    ``item`` is sorted too."""
+    ``item`` is sorted too. ``rarity`` weighs the words of the vocabulary."""
     places = np.r_[places, np.iinfo(np.int64).max]
     found = [np.zeros(0, np.int64)]
     bounds = np.flatnonzero(np.r_[True, item[1:] != item[:-1], True]) if len(item) else []
     for begin, end in zip(bounds[:-1], bounds[1:]):
         word = codes[item[begin]] * size
         held = places[np.searchsorted(places, word + low[begin:end, None])] < word + high[begin:end, None]
-        good = (held.mean(1) >= MIN_COMMON) & (held[:, -ANSWER:].mean(1) >= MIN_ANSWER)
+        weight = rarity[codes[item[begin]]]
+        good = (held.mean(1) >= MIN_COMMON) & (held @ weight >= MIN_COMMON * weight.sum()) & (held[:, -ANSWER:].mean(1) >= MIN_ANSWER)
         found.append(begin + np.flatnonzero(good))
     return np.concatenate(found)
 
@@ -176,6 +203,7 @@ def _search(docs: DataFrame, items: Items, space: np.ndarray, id_type: str, item
     parts = [(i, words[at:at + PASSAGE * STEP]) for i, words in enumerate(items.words) for at in part_starts(len(words))]
     owner = np.array([i for i, _ in parts])
     codes = [_known(words, items)[1] for words in items.words]
+    rarity = np.linalg.norm(space, axis=1)
     lengths = np.array([len(words) for words in items.words])
     queries = np.stack([space[_known(words, items)[1]].sum(0) for _, words in parts])
     rows_at_once = max(1, min(1 << 14, (1 << 25) // len(parts)))
@@ -216,12 +244,14 @@ def _search(docs: DataFrame, items: Items, space: np.ndarray, id_type: str, item
                 # The item may start before the passages and end after them.
                 low = np.maximum(start - size, rows[row])
                 high = np.minimum(start + size + (2 * PASSAGE - 1) * STEP, rows[row + 1])
-                likely = _with_words(np.sort(code * len(hashes) + at), len(hashes), codes, item, low, high)
+                likely = _with_words(np.sort(code * len(hashes) + at), len(hashes), codes, rarity, item, low, high)
                 # The closest stretch that holds the item counts for each text.
                 for k in likely[np.argsort(-value[likely], kind="stable")]:
                     key = first + row[k], int(item[k])
                     if key not in hits:
-                        share = common_words(hashes[low[k]:high[k]], items.words[item[k]]) / size[k]
+                        stretch, words = hashes[low[k]:high[k]], items.words[item[k]]
+                        common = common_words(stretch, words) if size[k] > LONG_ITEM else close_common_words(stretch, words, int(np.ceil(SPREAD * size[k])))
+                        share = common / size[k]
                         if share >= MIN_COMMON:
                             hits[key] = (float(value[k]), share)
             keys = list(hits)
@@ -241,6 +271,7 @@ def find_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str =
     Null or empty texts hold and match nothing. Equal items are all reported; so are repeated
     documents. An empty benchmark gives no rows.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
     items = benchmark.select(benchmark[item_column].alias("item"), benchmark[item_text].alias("text")).where("length(trim(text)) > 0")
     blocks = -(-items.count() // BLOCK_ITEMS)
     id_type, item_type = docs.schema[id_column].dataType.simpleString(), items.schema["item"].dataType.simpleString()

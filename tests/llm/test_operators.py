@@ -244,6 +244,29 @@ def test_account_numbers_end_where_their_country_says(spark):
     assert [text[s["start"]:s["end"]] for s in spans if s["kind"] == "iban"] == numbers
 
 
+def test_short_items_do_not_match_by_chance(spark, monkeypatch):
+    """Made-up texts whose words are as unevenly frequent as in real ones."""
+    monkeypatch.setattr(decontamination, "FAN_IN", 2)  # sums take several steps
+    random = np.random.default_rng(5)
+    share = 1 / (np.arange(20_000) + 2.7)
+    texts = [random.choice(20_000, 300, p=share / share.sum()).tolist() for _ in range(1500)]
+    items = [random.choice(20_000, (8, 12, 20, 30)[i % 4], p=share / share.sum()).tolist() for i in range(200)]
+    for i, item in enumerate(items):
+        texts[7 * i][i:i] = item
+    found = set(_leaks(spark, *([" ".join(f"w{w}" for w in x) for x in both] for both in (texts, items))))
+    planted = {(7 * i, i) for i in range(200)}
+    assert len(found & planted) >= 190 and len(found - planted) <= 2
+
+
+def test_close_common_words_equal_all_stretches():
+    random = np.random.default_rng(6)
+    for _ in range(200):
+        text, item = random.integers(0, 6, random.integers(0, 25)), random.integers(0, 6, random.integers(1, 8))
+        reach = len(item) + 2
+        best = max((decontamination.common_words(text[at:at + reach], item) for at in range(len(text))), default=0)
+        assert decontamination.close_common_words(text, item, reach) == best
+
+
 def _base_spans(text):
     """The four base kinds by plain regular expressions and checks."""
     def luhn(digits):
