@@ -38,10 +38,10 @@ ANSWER = 6
 PARTS = 16  # slices of the latent basis that are summed apart
 FAN_IN = 64  # matrices that one step adds up
 
-# Case and punctuation do not count: letters, digits and parts of longer characters stay.
+# Punctuation does not count: small letters, digits and parts of longer characters stay.
 _PLAIN = np.full(256, 0x20, np.uint8)
-for _low, _high, _to in ((0x30, 0x3A, 0x30), (0x61, 0x7B, 0x61), (0x41, 0x5B, 0x61), (0x80, 0x100, 0x80)):
-    _PLAIN[_low:_high] = np.arange(_to, _to + _high - _low)
+for _low, _high in ((0x30, 0x3A), (0x61, 0x7B), (0x80, 0x100)):
+    _PLAIN[_low:_high] = np.arange(_low, _high)
 
 
 class Items(NamedTuple):
@@ -272,7 +272,8 @@ def find_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str =
     documents. An empty benchmark gives no rows.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    items = benchmark.select(benchmark[item_column].alias("item"), benchmark[item_text].alias("text")).where("length(trim(text)) > 0")
+    items = benchmark.select(benchmark[item_column].alias("item"), F.lower(benchmark[item_text]).alias("text")).where("length(trim(text)) > 0")
+    texts = docs.select(docs[id_column].alias("id"), F.lower(docs[text_column]).alias("text"))
     blocks = -(-items.count() // BLOCK_ITEMS)
     id_type, item_type = docs.schema[id_column].dataType.simpleString(), items.schema["item"].dataType.simpleString()
     found = []
@@ -280,7 +281,6 @@ def find_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str =
         rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).orderBy("item", "text").collect()
         some = _items(rows) if rows else None
         if some and len(some.vocabulary):
-            texts = docs.select(docs[text_column])
-            found.append(_search(docs.select(docs[id_column], docs[text_column]), some, latent_space(texts, some), id_type, item_type))
+            found.append(_search(texts, some, latent_space(texts.select("text"), some), id_type, item_type))
     none = docs.sparkSession.createDataFrame([], f"id {id_type}, item {item_type}, cosine double, common_share double")
     return reduce(DataFrame.union, found or [none]).toDF(id_column, item_column, "cosine", "common_share")

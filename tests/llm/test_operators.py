@@ -244,6 +244,13 @@ def test_account_numbers_end_where_their_country_says(spark):
     assert [text[s["start"]:s["end"]] for s in spans if s["kind"] == "iban"] == numbers
 
 
+def test_case_does_not_count_in_any_script(spark):
+    item, *texts = _random_texts(9, 20, *[100] * 20)
+    item = item.replace("word", "é")
+    texts[4] += " " + item.upper()
+    assert _leaks(spark, texts, [item]) == [(4, 0)]
+
+
 def test_short_items_do_not_match_by_chance(spark, monkeypatch):
     """Made-up texts whose words are as unevenly frequent as in real ones."""
     monkeypatch.setattr(decontamination, "FAN_IN", 2)  # sums take several steps
