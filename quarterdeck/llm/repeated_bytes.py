@@ -10,10 +10,9 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from quarterdeck.llm.arrays import BYTE_VALUES, prefix_hashes, span_hashes
-from quarterdeck.llm.repeats import by_anchor, covered, edge_texts, shared_runs, with_removals
+from quarterdeck.llm.repeats import by_anchor, covered, edge_texts, recurring_places, shared_runs, with_removals
 
 LENGTH = 200  # bytes
 GRAM = 48
@@ -167,5 +166,5 @@ def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH, id_column: str
     id_type = docs.schema[id_column].dataType.simpleString()
     edges = edge_texts(docs, id_column, text_column, runs, body).repartition("anchor").sortWithinPartitions("anchor")
     partial = edges.mapInArrow(_edge_spans(length), f"id {id_type}, first int, windows int")
-    whole = runs.where("total > 1").select(F.explode("places").alias("place"), "windows").select("place.id", "place.first", "windows")
+    whole = recurring_places(docs, id_column, text_column, runs, elements, length).select("place.id", "place.first", "windows")
     return with_removals(docs, id_column, text_column, whole.union(partial), "n_bytes long, n_removed long, n_spans long, kept binary", cut)

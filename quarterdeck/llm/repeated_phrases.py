@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterdeck.llm.arrays import word_bounds, word_hashes
-from quarterdeck.llm.repeats import by_anchor, covered, edge_texts, shared_runs, with_removals
+from quarterdeck.llm.repeats import by_anchor, covered, edge_texts, recurring_places, shared_runs, with_removals
 
 WORDS = 20
 GRAM = 6
@@ -89,6 +89,6 @@ def remove_repeated_phrases(docs: DataFrame, words: int = WORDS, id_column: str
     id_type = docs.schema[id_column].dataType.simpleString()
     edges = edge_texts(docs, id_column, text_column, runs, body).repartition("anchor").sortWithinPartitions("anchor", "id", "first")
     partial = edges.mapInArrow(_later_windows(words), f"id {id_type}, first int, windows int")
-    whole = runs.where("total > 1").select(F.explode("places").alias("place"), "windows", "earliest").where(~F.col("place").eqNullSafe(F.col("earliest")))
+    whole = recurring_places(docs, id_column, text_column, runs, elements, words).where(~F.col("place").eqNullSafe(F.col("earliest")))
     return with_removals(docs, id_column, text_column, whole.select("place.id", "place.first", "windows").union(partial),
                          "n_words long, n_removed long, kept binary", cut)

@@ -6,7 +6,9 @@ dropped. What is left falls into two parts:
 
 * runs that recur as a whole: every place of them is known without reading text again;
 * edges: runs that share an anchor with a different run. They mark where a shared passage
-  begins or ends, and their text decides which of their windows recur.
+  begins or ends, and their text decides which of their windows recur. Where very many
+  different runs share one anchor, as around a line that most texts hold, they do not meet in
+  one task: each of their windows is a run of its own, known by anchor and content.
 """
 
 from __future__ import annotations
@@ -21,9 +23,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quarterdeck.llm.anchors import anchored_runs
-from quarterdeck.llm.arrays import text_blocks
+from quarterdeck.llm.arrays import prefix_hashes, span_hashes, text_blocks
 from quarterdeck.sources.sinks import fresh_dir
 
+CROWDED = 20_000  # runs seen by all tasks, from which an anchor's windows are spread
+
 # Turns the bytes of texts into element hashes, and offsets of texts in them.
 Elements = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
@@ -33,7 +37,8 @@ def shared_runs(docs: DataFrame, id_column: str, text_column: str, elements: Ele
 
     Columns: ``anchor``, ``whole`` (content), ``windows`` (their number), ``places`` (id and first
     element of each occurrence seen by one task), ``total`` (occurrences anywhere), ``earliest``
-    (first place by id and position) and ``mixed`` (whether other runs share the anchor).
+    (first place by id and position), ``mixed`` (whether other runs share the anchor) and
+    ``crowded`` (whether too many of them do for one task).
     """
     spark = docs.sparkSession
     id_type = docs.schema[id_column].dataType.simpleString()
@@ -58,7 +63,8 @@ def shared_runs(docs: DataFrame, id_column: str, text_column: str, elements: Ele
 
     source = docs.select(docs[id_column], docs[text_column])
     runs = source.mapInArrow(find, f"anchor long, whole long, windows int, places array<struct<id:{id_type},first:int>>").repartition("anchor")
-    anchors = runs.groupBy("anchor").agg(F.sum(F.size("places")).alias("uses"), (F.min("whole") != F.max("whole")).alias("mixed")).where("uses > 1").drop("uses")
+    anchors = runs.groupBy("anchor").agg(F.sum(F.size("places")).alias("uses"), (F.min("whole") != F.max("whole")).alias("mixed"),
+                                          (F.count("*") > CROWDED).alias("crowded")).where("uses > 1").drop("uses")
     kept = runs.join(anchors, "anchor")
     folder = fresh_dir(spark, "shared-runs")
     kept.write.parquet(f"{folder}/places")
@@ -69,13 +75,53 @@ def shared_runs(docs: DataFrame, id_column: str, text_column: str, elements: Ele
     return spark.read.parquet(f"{folder}/runs")
 
 
-def edge_texts(docs: DataFrame, id_column: str, text_column: str, runs: DataFrame, cut: Callable) -> DataFrame:
-    """One row for each distinct run that shares its anchor with another: ``anchor``, ``id`` and
-    ``first`` (its earliest place), ``windows`` and ``body``. ``cut(data, firsts, windows)``
-    takes the bodies out of one text's bytes."""
-    edges = runs.where("mixed").groupBy("whole").agg(*[F.first(c).alias(c) for c in ("anchor", "windows", "earliest")])
+def _with_edges(docs: DataFrame, id_column: str, text_column: str, runs: DataFrame) -> DataFrame:
+    """Texts with the ``edges`` (first, windows, anchor) of all distinct runs whose earliest place they hold."""
+    edges = runs.groupBy("whole").agg(*[F.first(c).alias(c) for c in ("anchor", "windows", "earliest")])
     wanted = edges.groupBy(F.col("earliest.id").alias("id")).agg(F.collect_list(F.struct(F.col("earliest.first").alias("first"), "windows", "anchor")).alias("edges"))
     texts = docs.select(docs[id_column].alias("doc"), docs[text_column].alias("text")).join(wanted, F.col("doc").eqNullSafe(F.col("id")))
+    return texts.select("id", "edges", "text")
+
+
+def recurring_places(docs: DataFrame, id_column: str, text_column: str, runs: DataFrame, elements: Elements, window: int) -> DataFrame:
+    """Every ``place`` (id and first element) of runs that recur as a whole, with the number of
+    their ``windows`` and their ``earliest`` place. Windows around a crowded anchor are runs of one."""
+    whole = runs.where("total > 1").select(F.explode("places").alias("place"), "windows", "earliest")
+    crowded = runs.where("mixed and crowded")
+    if crowded.isEmpty():
+        return whole
+
+    def split(batches):
+        for batch in batches:
+            lists = batch.column(1)
+            flat, ends = lists.flatten(), lists.offsets.to_numpy() - lists.offsets[0].as_py()
+            first, windows, anchor = (flat.field(i).to_numpy() for i in range(3))
+            for row, data, offsets in text_blocks(batch.column(2)):
+                values, bounds = elements(data, offsets)
+                part = slice(ends[row], ends[row + len(offsets) - 1])
+                owner = np.repeat(np.arange(len(offsets) - 1), np.diff(ends[row:row + len(offsets)]))
+                n = windows[part].astype(np.int64)
+                edge = np.repeat(np.arange(len(n)), n)
+                at = first[part][edge] + np.arange(len(edge)) - np.repeat(np.cumsum(n) - n, n)
+                start = bounds[owner[edge]] + at
+                content = span_hashes(prefix_hashes(values), start, start + window)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(anchor[part][edge]), pa.array(content.view(np.int64)), batch.column(0).take(pa.array(row + owner[edge])), pa.array(at.astype(np.int32))],
+                    names=["anchor", "content", "id", "first"])
+
+    folder = fresh_dir(docs.sparkSession, "crowded-windows")
+    id_type = docs.schema[id_column].dataType.simpleString()
+    _with_edges(docs, id_column, text_column, crowded).mapInArrow(split, f"anchor long, content long, id {id_type}, first int").write.parquet(folder)
+    single = docs.sparkSession.read.parquet(folder).select("anchor", "content", F.struct("id", "first").alias("place"))
+    known = single.groupBy("anchor", "content").agg(F.count("*").alias("total"), F.min("place").alias("earliest")).where("total > 1")
+    return whole.union(single.join(known, ["anchor", "content"]).select("place", F.lit(1).alias("windows"), "earliest"))
+
+
+def edge_texts(docs: DataFrame, id_column: str, text_column: str, runs: DataFrame, cut: Callable) -> DataFrame:
+    """One row for each distinct run that shares its anchor with another, crowded ones aside:
+    ``anchor``, ``id`` and ``first`` (its earliest place), ``windows`` and ``body``.
+    ``cut(data, firsts, windows)`` takes the bodies out of one text's bytes."""
+    texts = _with_edges(docs, id_column, text_column, runs.where("mixed and not crowded"))
 
     def take(batches):
         for batch in batches:
@@ -92,7 +138,7 @@ def edge_texts(docs: DataFrame, id_column: str, text_column: str, runs: DataFram
                                              names=["anchor", "id", "first", "windows", "body"])
 
     id_type = docs.schema[id_column].dataType.simpleString()
-    return texts.select("id", "edges", "text").mapInArrow(take, f"anchor long, id {id_type}, first int, windows int, body binary")
+    return texts.mapInArrow(take, f"anchor long, id {id_type}, first int, windows int, body binary")
 
 
 def by_anchor(batches, limit: int):

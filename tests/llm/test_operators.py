@@ -15,9 +15,8 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from quarterdeck.llm import (decontamination, language, line_labels, near_duplicates, personal_data, pieces, quality_rank,
-                             repeated_bytes, repeated_phrases, token_files)
+                             repeated_bytes, repeated_phrases, repeats, token_files)
 from quarterdeck.llm.arrays import word_bounds, word_hashes
-from quarterdeck.llm.repeats import by_anchor
 from quarterdeck.sources.sinks import fresh_dir
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -84,14 +83,20 @@ def _without_earlier_windows(size):
     return out
 
 
-def test_phrases_that_started_earlier_go(docs, empty):
+@pytest.fixture(params=[repeats.CROWDED, 1])
+def crowded(request, monkeypatch):
+    """Runs that crowd an anchor: as many as in production, or any two."""
+    monkeypatch.setattr(repeats, "CROWDED", request.param)
+
+
+def test_phrases_that_started_earlier_go(docs, empty, crowded):
     expected = _without_earlier_windows(20)
     for row in repeated_phrases.remove_repeated_phrases(docs.where("doc_id != 5")).collect():
         assert (row["n_words"], row["n_removed"], bytes(row["kept"])) == expected[row["doc_id"]]
     assert repeated_phrases.remove_repeated_phrases(empty).count() == 0
 
 
-def test_bytes_found_elsewhere_go(docs, empty):
+def test_bytes_found_elsewhere_go(docs, empty, crowded):
     data = {i: (t or "").encode() for i, t in enumerate(TEXTS) if i != 5}
     places = Counter(b[at:at + 200] for b in data.values() for at in range(len(b) - 199))
     for row in repeated_bytes.remove_repeated_bytes(docs.where("doc_id != 5")).collect():
@@ -111,7 +116,7 @@ def test_hot_anchor_spans_several_shards(monkeypatch):
     bodies = [f"{i % 7} ".encode() + PASSAGE.encode()[:210] + str(i).encode() for i in range(40)]
     batch = pa.RecordBatch.from_pydict({"anchor": [1] * 40, "id": list(range(40)), "first": pa.array([0] * 40, pa.int32()),
                                         "windows": pa.array([len(b) - 199 for b in bodies], pa.int32()), "body": bodies})
-    assert len(list(by_anchor([batch], 1000))) == 1  # rows of one batch and anchor stay together
+    assert len(list(repeats.by_anchor([batch], 1000))) == 1  # rows of one batch and anchor stay together
     rows = [batch.slice(i, 1) for i in range(40)]
 
     def places(search):
