@@ -24,6 +24,9 @@ _BASE = 0x1E3779B97F4A7C15
 _powers: tuple[np.ndarray, np.ndarray] = (np.ones(1, np.uint64), np.ones(1, np.uint64))
 _CHUNK = 1 << 14  # elements hashed at a time, so that steps stay in the processor's cache
 
+_LONG_WORD = 64
+_FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)  # masks of a word's first n bytes
+
 
 def row_runs(offsets: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Consecutive runs of rows (first, end) whose items number about ``limit``; a longer row is alone."""
@@ -138,7 +141,26 @@ def span_hashes(prefix: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
 
 
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    return span_hashes(prefix_hashes(BYTE_VALUES[data]), starts, ends)
+    """Hash of each word; it depends on the word's bytes alone.
+
+    Words are read eight bytes at a time. The few of more than ``_LONG_WORD`` bytes are hashed
+    as byte sequences, so that one very long word does not need many steps."""
+    lengths = ends - starts
+    out = mixed(lengths)
+    eight = np.ndarray(len(data) + 1, np.uint64, np.concatenate([data, np.zeros(8, np.uint8)]), strides=(1,))
+    left = np.flatnonzero(lengths <= _LONG_WORD)
+    for done in range(0, _LONG_WORD, 8):
+        size = lengths[left] - done
+        out[left] = mixed(out[left] ^ (eight[starts[left] + done] & _FIRST_BYTES[np.minimum(size, 8)]))
+        left = left[size > 8]
+        if not len(left):
+            break
+    long = np.flatnonzero(lengths > _LONG_WORD)
+    if len(long):
+        bounds = np.r_[0, np.cumsum(lengths[long])]
+        at = np.repeat(starts[long] - bounds[:-1], lengths[long]) + np.arange(bounds[-1])
+        out[long] = span_hashes(prefix_hashes(BYTE_VALUES[data[at]]), bounds[:-1], bounds[1:])
+    return out
 
 
 def sliding_min(values: np.ndarray, width: int) -> np.ndarray:

@@ -135,6 +135,17 @@ def test_words_that_mirror_each_other_differ():
     assert one == three != two
 
 
+def test_word_hashes_depend_on_the_word_alone():
+    random = np.random.default_rng(2)
+    words = ["".join(random.choice(["a", "b"], n)) for n in [*random.integers(1, 12, 500), *range(1, 140)]]
+    seen = {}
+    for text in (" ".join(words), "x " + " ".join(reversed(words))):
+        data = np.frombuffer(text.encode(), np.uint8)
+        for word, value in zip(text.split(), word_hashes(data, *word_bounds(data, np.array([0, len(data)]))[:2]).tolist()):
+            assert seen.setdefault(word, value) == value
+    assert len(set(seen.values())) == len(seen)
+
+
 def test_suffix_array_sorts_suffixes():
     data = np.frombuffer(b"abracadabra abracadabra" * 3, np.uint8)
     order = repeated_bytes.suffix_array(data, len(data))
