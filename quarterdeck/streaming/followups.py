@@ -4,12 +4,14 @@ All three jobs decide something only once time has passed it, so batches may spl
 any way. Time is the arrival time (``loaded_at``) up to which every stream has come, less
 ``delay``, how far rows may arrive out of order. Each opportunity's open questions are its state;
 a timer wakes it when the next answer is due, also without a new row of that opportunity. A row
-without an opportunity id belongs to no opportunity and only moves time on.
+without an opportunity id belongs to no opportunity and only moves time on. Opportunities are
+dealt to ``groups``, whose number must stay the same for a checkpoint.
 """
 
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -24,16 +26,17 @@ from quarterdeck.operators import cleaning
 from quarterdeck.streaming.sinks import batch_writer, read_appended
 
 DAY = 86_400_000_000  # microseconds
+GROUPS = 512  # that opportunities are dealt to by a hash of their ids; more for many millions of open ones
 CORRECTIONS = f"manager string, corrected_at timestamp, acv_change {MONEY_SQL}"
 
 
-def _arrivals(cleaned: DataFrame, booked: bool, delay: str) -> DataFrame:
-    """Rows of one stream as JSON objects: arrival time in microseconds, row_index, booked, manager,
-    ACV and close date. Each column costs time for every opportunity, so they travel as one."""
-    cells = [F.unix_micros("loaded_at"), F.col("row_index"), F.lit(booked), F.col("reporting_manager"),
+def _arrivals(cleaned: DataFrame, booked: bool, delay: str, groups: int) -> DataFrame:
+    """Rows of one stream as JSON objects: opportunity, arrival time in microseconds,
+    row_index, booked, manager, ACV and close date."""
+    cells = [F.col("opp_id"), F.unix_micros("loaded_at"), F.col("row_index"), F.lit(booked), F.col("reporting_manager"),
              F.col("net_new_acv_usd").cast("string"), F.col("close_date").cast("string")]
     row = F.to_json(F.struct(*[c.alias(str(i)) for i, c in enumerate(cells)]), {"ignoreNullFields": "false"})
-    return cleaned.withWatermark("loaded_at", delay).select("opp_id", "loaded_at", row.alias("row"))
+    return cleaned.withWatermark("loaded_at", delay).select(F.pmod(F.xxhash64("opp_id"), F.lit(groups)).alias("dealt_to"), "loaded_at", row.alias("row"))
 
 
 def _follow(arrivals: DataFrame, step: Callable, output: str) -> DataFrame:
@@ -41,30 +44,44 @@ def _follow(arrivals: DataFrame, step: Callable, output: str) -> DataFrame:
 
     It returns the new state (None to forget the opportunity), output rows and when to wake it
     next (None for never). ``rows`` come in chunks, so an opportunity with very many is fine.
-    Rows without an id are handed on as ``step(state, None, now)``.
+    Rows without an id are handed on as ``step(state, None, now)``. Handing a group's state to
+    Python takes Spark far longer than a step, so a group holds many opportunities.
     """
     names = [f.split()[0] for f in output.split(", ")]
 
-    def run(key: tuple, chunks: Iterator[pd.DataFrame], held: GroupState) -> Iterator[pd.DataFrame]:
+    def run(_: tuple, chunks: Iterator[pd.DataFrame], held: GroupState) -> Iterator[pd.DataFrame]:
         now = held.getCurrentWatermarkMs() * 1000
-        state = json.loads(held.get[0]) if held.exists else None
-        found, wake = [], None
-        batches = [None] if held.hasTimedOut else chunks
-        for chunk in batches:
-            rows = [] if chunk is None else [tuple(json.loads(r).values()) for r in chunk["row"]]
-            state, out, wake = step(state, None if key[0] is None else rows, now)
-            found += [(key[0], *r) for r in out]
-        if state is None:
-            if held.exists:
-                held.remove()
-        else:
-            held.update((json.dumps(state),))
+        states = {opp: (state, wake) for opp, state, wake in json.loads(held.get[0])} if held.exists else {}
+        found = []
+
+        def advance(opp: str | None, rows: list[tuple]) -> None:
+            state, out, wake = step(states.get(opp, (None, None))[0], None if opp is None else rows, now)
+            found.extend((opp, *r) for r in out)
+            if state is None:
+                states.pop(opp, None)
+            else:
+                states[opp] = (state, wake)
+
+        for chunk in [] if held.hasTimedOut else chunks:
+            arrived = defaultdict(list)
+            for row in chunk["row"]:
+                opp, *cells = json.loads(row).values()
+                arrived[opp].append(tuple(cells))
+            for opp, rows in arrived.items():
+                advance(opp, rows)
+        for opp in [o for o, (_, wake) in states.items() if wake is not None and wake <= now]:
+            advance(opp, [])
+        if states:
+            held.update((json.dumps([(opp, *kept) for opp, kept in states.items()]),))
+            wake = min((w for _, w in states.values() if w is not None), default=None)
             if wake is not None:
                 held.setTimeoutTimestamp(max(-(-wake // 1000), now // 1000 + 1))
+        elif held.exists:
+            held.remove()
         if found:
             yield pd.DataFrame([r + (None,) * (len(names) - len(r)) for r in found], columns=names, dtype=object)
 
-    return arrivals.groupBy("opp_id").applyInPandasWithState(run, output, "state string", "append", GroupStateTimeout.EventTimeTimeout)
+    return arrivals.groupBy("dealt_to").applyInPandasWithState(run, output, "state string", "append", GroupStateTimeout.EventTimeTimeout)
 
 
 def _await_booking(wait: int) -> Callable:
@@ -143,14 +160,14 @@ def _append(df: DataFrame, folder: str, checkpoint: str, trigger: dict | None) -
 
 
 def start_booking_followup(raw_pipeline: DataFrame, raw_bookings: DataFrame, folder: str, checkpoint: str, wait_days: int = 90,
-                           delay: str = "1 day", trigger: dict | None = None) -> StreamingQuery:
+                           delay: str = "1 day", trigger: dict | None = None, groups: int = GROUPS) -> StreamingQuery:
     """Report each opportunity once: when its first booking within ``wait_days`` of its first
     snapshot is certain (status booked), or when the wait ends without one (expired).
 
     Of a reported opportunity only a mark is kept, so that later snapshots don't start a new wait.
     """
-    arrivals = _arrivals(cleaning.clean_pipeline(raw_pipeline), False, delay).unionByName(
-        _arrivals(cleaning.clean_bookings(raw_bookings), True, delay))
+    arrivals = _arrivals(cleaning.clean_pipeline(raw_pipeline), False, delay, groups).unionByName(
+        _arrivals(cleaning.clean_bookings(raw_bookings), True, delay, groups))
     found = _follow(arrivals, _await_booking(wait_days * DAY), "opp_id string, first_at bigint, expected string, booked_at bigint, booked string")
     return _append(found, folder, checkpoint, trigger)
 
@@ -163,13 +180,13 @@ def read_booking_followup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def start_silence_alerts(raw_pipeline: DataFrame, raw_bookings: DataFrame, folder: str, checkpoint: str, patience_days: int = 14,
-                         delay: str = "1 day", trigger: dict | None = None) -> StreamingQuery:
+                         delay: str = "1 day", trigger: dict | None = None, groups: int = GROUPS) -> StreamingQuery:
     """Alert when ``patience_days`` have passed since an opportunity's last row and it isn't booked.
 
     Of a booked opportunity only the time of its booking is kept.
     """
-    arrivals = _arrivals(cleaning.clean_pipeline(raw_pipeline), False, delay).unionByName(
-        _arrivals(cleaning.clean_bookings(raw_bookings), True, delay))
+    arrivals = _arrivals(cleaning.clean_pipeline(raw_pipeline), False, delay, groups).unionByName(
+        _arrivals(cleaning.clean_bookings(raw_bookings), True, delay, groups))
     found = _follow(arrivals, _await_silence(patience_days * DAY), "opp_id string, last_at bigint, manager string, acv string")
     alerts = found.withColumn("alert_at", F.col("last_at") + patience_days * DAY)
     return _append(alerts, folder, checkpoint, trigger)
@@ -181,13 +198,14 @@ def read_silence_alerts(spark: SparkSession, folder: str) -> DataFrame:
         money("acv").alias("expected_acv"))
 
 
-def start_corrections(raw_bookings: DataFrame, folder: str, checkpoint: str, delay: str = "1 day", trigger: dict | None = None) -> StreamingQuery:
+def start_corrections(raw_bookings: DataFrame, folder: str, checkpoint: str, delay: str = "1 day", trigger: dict | None = None,
+                      groups: int = GROUPS) -> StreamingQuery:
     """Append every correction of a booked deal's value or close date, with its own manager.
 
     The folder is written exactly once per row, so it can be read as a stream (``CORRECTIONS``).
     Rows without a manager carry only the time up to which all corrections are out.
     """
-    arrivals = _arrivals(cleaning.clean_bookings(raw_bookings), True, delay)
+    arrivals = _arrivals(cleaning.clean_bookings(raw_bookings), True, delay, groups)
     found = _follow(arrivals, _corrections, "opp_id string, manager string, corrected_at bigint, acv string, earlier string")
     change = F.coalesce(money("acv"), F.lit(0)) - F.coalesce(money("earlier"), F.lit(0))
     rows = found.select("manager", F.timestamp_micros("corrected_at").alias("corrected_at"), money(change).alias("acv_change"))
