@@ -17,7 +17,7 @@ def _land(df, folder):
     df.coalesce(1).write.mode("append").parquet(folder)
 
 
-@pytest.mark.parametrize("name", ["followup", "corrections"])
+@pytest.mark.parametrize("name", ["followup", "silence", "corrections"])
 def test_state_is_held_for_groups_of_opportunities(spark, tmp_path, name):
     """Every third opportunity is booked after five days, first for $100 and then for $150."""
     at = lambda days: START + dt.timedelta(days=days)
