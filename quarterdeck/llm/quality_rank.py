@@ -1,15 +1,18 @@
 """Quality scores learned from preferences (Bradley-Terry).
 
-Every pair of a document labelled good and one labelled bad is a comparison that the good one
-wins. A linear score is fitted by logistic loss on the difference of the two documents'
-features. The score's quantile at the sample's share of bad documents becomes the threshold.
+A document labelled good wins every comparison with one labelled bad. Each labelled document is
+compared with several of the other kind. A linear score is fitted by logistic loss on the
+difference of the two documents' features. The score's quantile at the share of bad documents
+becomes the threshold.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,8 +21,8 @@ from quarterdeck.llm.documents import map_texts
 from quarterdeck.llm.word_stats import TextStats, earlier_equal
 
 THRESHOLD = 0.3  # scores from here on count as good
-FIT_DOCUMENTS = 20_000  # labelled documents that the scores are learned from, at most
-PAIRS = 100_000  # comparisons drawn from them
+COMPARISONS = 5  # of each labelled document, at least
+PART_DOCUMENTS = 20_000  # labelled documents that are compared with each other in one task
 
 
 class Ranking(NamedTuple):
@@ -58,34 +61,69 @@ def _features(texts) -> np.ndarray:
     return np.concatenate([text_features(TextStats(data, offsets)) for _, data, offsets in text_blocks(texts)])
 
 
-def fit_ranking(features: np.ndarray, good: np.ndarray, pairs: int = PAIRS, penalty: float = 1e-3) -> Ranking:
-    """Newton steps on the logistic loss of feature differences between good and bad rows."""
-    mean, spread = features.mean(0), features.std(0) + 1e-6
-    scaled = (features - mean) / spread
-    random = np.random.default_rng(7)
-    better, worse = np.flatnonzero(good), np.flatnonzero(~good)
-    weights = np.zeros(features.shape[1])
+def _gaps(features: np.ndarray, good: np.ndarray) -> np.ndarray:
+    """Feature differences of compared documents; every row takes part if there are both kinds."""
+    better, worse = features[good], features[~good]
     if not len(better) or not len(worse):
-        return Ranking(mean, spread, weights, -1.0 if len(better) else 1.0)
-    gap = scaled[random.choice(better, pairs)] - scaled[random.choice(worse, pairs)]
+        return features[:0]
+    random, most = np.random.default_rng(7), max(len(better), len(worse))
+    pick = lambda rows: rows[np.concatenate([random.permutation(most) for _ in range(COMPARISONS)]) % len(rows)]
+    return pick(better) - pick(worse)
+
+
+def _add_up(rows: DataFrame, compute: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """Sum of the vectors that ``compute(features, good)`` returns for the partitions."""
+    def run(parts):
+        parts = [p for p in parts if len(p)]
+        if parts:
+            features = np.stack([x for p in parts for x in p["features"]])
+            yield pd.DataFrame({"sums": [compute(features, np.concatenate([p["good"] for p in parts]).astype(bool)).tolist()]})
+
+    return np.sum([r["sums"] for r in rows.select("features", "good").mapInPandas(run, "sums array<double>").collect()], axis=0)
+
+
+def fit_ranking(rows: DataFrame, bad_share: float, penalty: float = 1e-3) -> Ranking:
+    """Newton steps on the logistic loss of feature differences between good and bad rows."""
+    sums = _add_up(rows, lambda features, _: np.concatenate([[len(features)], features.sum(0), (features ** 2).sum(0)]))
+    mean, squares = np.split(sums[1:] / sums[0], 2)
+    spread = np.sqrt(np.maximum(squares - mean ** 2, 0)) + 1e-6
+    width = len(mean)
+    weights = np.zeros(width)
     for _ in range(12):
-        lose = 1 / (1 + np.exp(np.clip(gap @ weights, -30, 30)))
-        slope = gap.T @ lose / pairs - penalty * weights
-        bend = (gap * (lose * (1 - lose))[:, None]).T @ gap / pairs + penalty * np.eye(len(weights))
-        weights = weights + np.linalg.solve(bend, slope)
-    return Ranking(mean, spread, weights, float(np.quantile(scaled @ weights, np.mean(~good))))
+        def slopes(features, good, weights=weights):
+            gap = _gaps(features, good) / spread
+            lose = 1 / (1 + np.exp(np.clip(gap @ weights, -30, 30)))
+            return np.concatenate([[len(gap)], gap.T @ lose, ((gap * (lose * (1 - lose))[:, None]).T @ gap).ravel()])
+
+        sums = _add_up(rows, slopes)
+        pairs = max(sums[0], 1)
+        slope = sums[1:width + 1] / pairs - penalty * weights
+        step = np.linalg.solve(sums[width + 1:].reshape(width, width) / pairs + penalty * np.eye(width), slope)
+        weights = weights + step
+        if np.abs(step).max() < 1e-6:
+            break
+    terms = [(F.col("features")[i] - float(mean[i])) * float(weights[i] / spread[i]) for i in range(width)]
+    threshold = rows.select(sum(terms[1:], terms[0]).alias("raw")).approxQuantile("raw", [bad_share], 1e-4)[0]
+    return Ranking(mean, spread, weights, threshold)
 
 
 def learn_ranking(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                  quality_column: str = "quality", documents: int = FIT_DOCUMENTS) -> Ranking:
-    """Learn from at most ``documents`` labelled documents, chosen by a hash of their id."""
-    marked = labels.select(labels[id_column].alias("id"), labels[quality_column].alias("quality")).dropna().dropDuplicates(["id"])
-    marked = marked.orderBy(F.xxhash64("id"), "id").limit(documents)
-    chosen = docs.select(docs[id_column].alias("id"), docs[text_column].alias("text")).join(F.broadcast(marked), "id")
-    found = map_texts(chosen, ["id", "quality"], "text", "features array<double>", lambda: lambda texts: [_features(texts).tolist()])
-    rows = found.orderBy("id").collect()
-    features = np.array([r["features"] for r in rows]) if rows else np.zeros((1, 24))
-    return fit_ranking(features, np.array([r["quality"] == 1 for r in rows] or [True]))
+                  quality_column: str = "quality") -> Ranking:
+    """Learn from all labelled documents. Only their features, not their texts, are shuffled."""
+    marked = labels.select(labels[id_column].alias("id"), (labels[quality_column] == 1).alias("good")).dropna().dropDuplicates(["id"])
+    texts = docs.select(docs[id_column].alias("id"), docs[text_column].alias("text"))
+    found = map_texts(texts, ["id"], "text", "features array<double>", lambda: lambda texts: [_features(texts).tolist()])
+    counts = {r["good"]: r["count"] for r in marked.groupBy("good").count().collect()}
+    if len(counts) < 2:
+        return Ranking(np.zeros(24), np.ones(24), np.zeros(24), 1.0 if False in counts else -1.0)
+    # Each part should hold some documents of the rarer kind.
+    parts = max(1, min(sum(counts.values()) // PART_DOCUMENTS, min(counts.values()) // 50))
+    rows = found.join(marked.hint("merge"), "id").repartition(parts, "id").sortWithinPartitions("id").persist()
+    try:
+        bad = rows.agg(F.avg((~F.col("good")).cast("double"))).first()[0]
+        return Ranking(np.zeros(24), np.ones(24), np.zeros(24), -1.0) if bad is None else fit_ranking(rows, bad)
+    finally:
+        rows.unpersist()
 
 
 def score_quality(docs: DataFrame, ranking: Ranking, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
