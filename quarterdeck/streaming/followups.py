@@ -11,11 +11,12 @@ dealt to ``groups``, whose number must stay the same for a checkpoint.
 from __future__ import annotations
 
 import json
+import zlib
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -27,16 +28,32 @@ from quarterdeck.streaming.sinks import batch_writer, read_appended
 
 DAY = 86_400_000_000  # microseconds
 GROUPS = 512  # that opportunities are dealt to by a hash of their ids; more for many millions of open ones
+DETAILS = ("reporting_manager", "net_new_acv_usd", "close_date")
 CORRECTIONS = f"manager string, corrected_at timestamp, acv_change {MONEY_SQL}"
 
 
-def _arrivals(cleaned: DataFrame, booked: bool, delay: str, groups: int) -> DataFrame:
-    """Rows of one stream as JSON objects: opportunity, arrival time in microseconds,
-    row_index, booked, manager, ACV and close date."""
-    cells = [F.col("opp_id"), F.unix_micros("loaded_at"), F.col("row_index"), F.lit(booked), F.col("reporting_manager"),
-             F.col("net_new_acv_usd").cast("string"), F.col("close_date").cast("string")]
-    row = F.to_json(F.struct(*[c.alias(str(i)) for i, c in enumerate(cells)]), {"ignoreNullFields": "false"})
-    return cleaned.withWatermark("loaded_at", delay).select(F.pmod(F.xxhash64("opp_id"), F.lit(groups)).alias("dealt_to"), "loaded_at", row.alias("row"))
+def _arrivals(cleaned: DataFrame, booked: bool, delay: str, groups: int, details: tuple[str, ...] = ()) -> DataFrame:
+    """Rows of one stream: opportunity, arrival time in microseconds, row_index, booked, and
+    those of manager, ACV and close date that are named in ``details`` (null otherwise)."""
+    def detail(name: str) -> Column:
+        return (F.col(name) if name in details else F.lit(None)).cast("string").alias(name)
+
+    return cleaned.withWatermark("loaded_at", delay).select(
+        F.pmod(F.xxhash64("opp_id"), F.lit(groups)).alias("dealt_to"), "loaded_at", "opp_id", F.unix_micros("loaded_at").alias("at"),
+        "row_index", F.lit(booked).alias("booked"), *map(detail, DETAILS))
+
+
+def _values(column: pd.Series) -> list:
+    """A column's values with null as None; whole numbers beside nulls arrive as floats."""
+    return [None if x != x else int(x) for x in column] if column.dtype.kind == "f" else column.tolist()
+
+
+def _pack(entries: list) -> bytes:
+    return zlib.compress(json.dumps(entries).encode(), 1)
+
+
+def _unpack(packed: bytes) -> list:
+    return json.loads(zlib.decompress(packed))
 
 
 def _follow(arrivals: DataFrame, step: Callable, output: str) -> DataFrame:
@@ -45,43 +62,51 @@ def _follow(arrivals: DataFrame, step: Callable, output: str) -> DataFrame:
     It returns the new state (None to forget the opportunity), output rows and when to wake it
     next (None for never). ``rows`` come in chunks, so an opportunity with very many is fine.
     Rows without an id are handed on as ``step(state, None, now)``. Handing a group's state to
-    Python takes Spark far longer than a step, so a group holds many opportunities.
+    Python takes Spark far longer than a step, so a group holds many opportunities. Those that
+    wait for no time are kept apart and only read when rows arrive.
     """
     names = [f.split()[0] for f in output.split(", ")]
 
     def run(_: tuple, chunks: Iterator[pd.DataFrame], held: GroupState) -> Iterator[pd.DataFrame]:
         now = held.getCurrentWatermarkMs() * 1000
-        states = {opp: (state, wake) for opp, state, wake in json.loads(held.get[0])} if held.exists else {}
+        due, parts = held.get if held.exists else (_pack([]), [])
+        waiting, settled = {opp: (state, wake) for opp, state, wake in _unpack(due)}, {}
+        if not held.hasTimedOut:
+            for part in parts:
+                settled.update(_unpack(part))
+            parts = []
         found = []
 
         def advance(opp: str | None, rows: list[tuple]) -> None:
-            state, out, wake = step(states.get(opp, (None, None))[0], None if opp is None else rows, now)
+            state = waiting.pop(opp)[0] if opp in waiting else settled.pop(opp, None)
+            state, out, wake = step(state, None if opp is None else rows, now)
             found.extend((opp, *r) for r in out)
-            if state is None:
-                states.pop(opp, None)
-            else:
-                states[opp] = (state, wake)
+            if state is not None and wake is None:
+                settled[opp] = state
+            elif state is not None:
+                waiting[opp] = (state, wake)
 
         for chunk in [] if held.hasTimedOut else chunks:
             arrived = defaultdict(list)
-            for row in chunk["row"]:
-                opp, *cells = json.loads(row).values()
-                arrived[opp].append(tuple(cells))
+            opps, *cells = (_values(chunk[c]) for c in ("opp_id", "at", "row_index", "booked", *DETAILS))
+            for opp, row in zip(opps, zip(*cells)):
+                arrived[opp].append(row)
             for opp, rows in arrived.items():
                 advance(opp, rows)
-        for opp in [o for o, (_, wake) in states.items() if wake is not None and wake <= now]:
+        for opp in [o for o, (_, wake) in waiting.items() if wake <= now]:
             advance(opp, [])
-        if states:
-            held.update((json.dumps([(opp, *kept) for opp, kept in states.items()]),))
-            wake = min((w for _, w in states.values() if w is not None), default=None)
-            if wake is not None:
-                held.setTimeoutTimestamp(max(-(-wake // 1000), now // 1000 + 1))
+        if settled:
+            parts = [*parts, _pack(list(settled.items()))]
+        if waiting or parts:
+            held.update((_pack([(opp, *kept) for opp, kept in waiting.items()]), parts))
+            if waiting:
+                held.setTimeoutTimestamp(max(-(-min(w for _, w in waiting.values()) // 1000), now // 1000 + 1))
         elif held.exists:
             held.remove()
         if found:
             yield pd.DataFrame([r + (None,) * (len(names) - len(r)) for r in found], columns=names, dtype=object)
 
-    return arrivals.groupBy("dealt_to").applyInPandasWithState(run, output, "state string", "append", GroupStateTimeout.EventTimeTimeout)
+    return arrivals.groupBy("dealt_to").applyInPandasWithState(run, output, "waiting binary, settled array<binary>", "append", GroupStateTimeout.EventTimeTimeout)
 
 
 def _await_booking(wait: int) -> Callable:
@@ -166,8 +191,8 @@ def start_booking_followup(raw_pipeline: DataFrame, raw_bookings: DataFrame, fol
 
     Of a reported opportunity only a mark is kept, so that later snapshots don't start a new wait.
     """
-    arrivals = _arrivals(cleaning.clean_pipeline(raw_pipeline), False, delay, groups).unionByName(
-        _arrivals(cleaning.clean_bookings(raw_bookings), True, delay, groups))
+    arrivals = _arrivals(cleaning.clean_pipeline(raw_pipeline), False, delay, groups, ("net_new_acv_usd",)).unionByName(
+        _arrivals(cleaning.clean_bookings(raw_bookings), True, delay, groups, ("net_new_acv_usd",)))
     found = _follow(arrivals, _await_booking(wait_days * DAY), "opp_id string, first_at bigint, expected string, booked_at bigint, booked string")
     return _append(found, folder, checkpoint, trigger)
 
@@ -185,7 +210,7 @@ def start_silence_alerts(raw_pipeline: DataFrame, raw_bookings: DataFrame, folde
 
     Of a booked opportunity only the time of its booking is kept.
     """
-    arrivals = _arrivals(cleaning.clean_pipeline(raw_pipeline), False, delay, groups).unionByName(
+    arrivals = _arrivals(cleaning.clean_pipeline(raw_pipeline), False, delay, groups, ("reporting_manager", "net_new_acv_usd")).unionByName(
         _arrivals(cleaning.clean_bookings(raw_bookings), True, delay, groups))
     found = _follow(arrivals, _await_silence(patience_days * DAY), "opp_id string, last_at bigint, manager string, acv string")
     alerts = found.withColumn("alert_at", F.col("last_at") + patience_days * DAY)
@@ -205,7 +230,7 @@ def start_corrections(raw_bookings: DataFrame, folder: str, checkpoint: str, del
     The folder is written exactly once per row, so it can be read as a stream (``CORRECTIONS``).
     Rows without a manager carry only the time up to which all corrections are out.
     """
-    arrivals = _arrivals(cleaning.clean_bookings(raw_bookings), True, delay, groups)
+    arrivals = _arrivals(cleaning.clean_bookings(raw_bookings), True, delay, groups, DETAILS)
     found = _follow(arrivals, _corrections, "opp_id string, manager string, corrected_at bigint, acv string, earlier string")
     change = F.coalesce(money("acv"), F.lit(0)) - F.coalesce(money("earlier"), F.lit(0))
     rows = found.select("manager", F.timestamp_micros("corrected_at").alias("corrected_at"), money(change).alias("acv_change"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pandas as pd
 import pytest
 
 from quarterdeck.streaming import followups
@@ -53,3 +54,47 @@ def test_state_is_held_for_groups_of_opportunities(spark, tmp_path, name):
     else:
         found = [r.acv_change for r in spark.read.parquet(f"{tmp_path}/out").collect() if r.manager is not None]
         assert found == [50] * (OPPS // 3)
+
+
+class _Held:
+    """A group's state as Spark hands it over, without Spark."""
+
+    exists = hasTimedOut = False
+
+    def __init__(self):
+        self.now = 0
+
+    def getCurrentWatermarkMs(self):
+        return self.now
+
+    def update(self, value):
+        self.get, self.exists = value, True
+
+    def setTimeoutTimestamp(self, at):
+        self.wake = at
+
+
+class _Arrivals:
+    def groupBy(self, *_):
+        return self
+
+    def applyInPandasWithState(self, run, *_):
+        return run
+
+
+@pytest.mark.parametrize("name", ["corrections"])
+def test_time_alone_reads_no_settled_opportunities(monkeypatch, name):
+    """A thousand booked opportunities wait for nothing; only the other one is read when its time has come."""
+    step = followups._corrections if name == "corrections" else followups._await_silence(10_000)
+    run = followups._follow(_Arrivals(), step, "opp_id string, manager string, at bigint, acv string, earlier string")
+    rows = [(f"o{i}", 1000 if i else 9000, i, i > 0, "Ann", "5.00", None) for i in range(1001)]
+    held, read = _Held(), []
+    held.now = 2
+    list(run((), iter([pd.DataFrame(rows, columns=["opp_id", "at", "row_index", "booked", *followups.DETAILS])]), held))
+    unpack = followups._unpack
+    monkeypatch.setattr(followups, "_unpack", lambda packed: read.append(unpack(packed)) or read[-1])
+    held.now, held.hasTimedOut = held.wake, True
+    found = [opp for chunk in run((), iter([]), held) for opp in chunk["opp_id"]]
+    assert found == ([] if name == "corrections" else ["o0"])
+    assert sum(map(len, read)) == 1
+    assert {opp for part in held.get[1] for opp, _ in unpack(part)} >= {f"o{i}" for i in range(1, 1001)}
