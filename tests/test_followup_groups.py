@@ -82,7 +82,7 @@ class _Arrivals:
         return run
 
 
-@pytest.mark.parametrize("name", ["corrections"])
+@pytest.mark.parametrize("name", ["silence", "corrections"])
 def test_time_alone_reads_no_settled_opportunities(monkeypatch, name):
     """A thousand booked opportunities wait for nothing; only the other one is read when its time has come."""
     step = followups._corrections if name == "corrections" else followups._await_silence(10_000)
