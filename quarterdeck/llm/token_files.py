@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 import uuid
 import zlib
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -32,6 +33,25 @@ SEQUENCE_LENGTH = 2048
 BATCH_SEQUENCES = 256
 CACHED_WORDS = 600_000  # words whose ids a task remembers before it starts anew
 
+_CAPITAL = np.zeros(256, bool)
+_CAPITAL[0x41:0x5B] = True
+_OTHER = np.ones(256, np.uint8)  # bytes that are neither ASCII letters nor white space
+_OTHER[[*range(0x41, 0x5B), *range(0x61, 0x7B), 0x20, *range(0x09, 0x0E)]] = 0
+
+
+def _plain_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes with all words of ASCII letters in small letters, the words' ends without a full
+    stop or comma after such letters, and which words had one. Other letters may carry marks
+    that the library keeps together with what follows, so their words stay as they are."""
+    others = np.add.reduceat(_OTHER[data], starts, dtype=np.int32) if len(starts) else np.zeros(0, np.int32)
+    last = data[ends - 1]
+    closed = (others == 1) & ((last == 0x2E) | (last == 0x2C)) & (ends - starts > 1)
+    capitals = np.flatnonzero(_CAPITAL[data])
+    letters = others == closed
+    data = data.copy()
+    data[capitals[letters[np.searchsorted(starts, capitals, "right") - 1]]] |= 0x20
+    return data, ends - closed, closed
+
 
 class WordTokenizer:
     """Ids of whole texts by a vocabulary whose tokens never span white space. Each distinct
@@ -49,7 +69,7 @@ class WordTokenizer:
         for at in range(0, len(missing), 10_000):
             some = missing[at:at + 10_000]
             for word, found in zip(some, self.library.encode_batch_fast(some, add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, np.int32).tobytes()
+                self.known[word] = array("i", found.ids).tobytes()
         return [self.known[w] for w in words]
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -57,33 +77,30 @@ class WordTokenizer:
         ids, offsets = [], [np.zeros(1, np.int64)]
         for _, data, rows in text_blocks(texts, 1 << 30):
             starts, ends, words = word_bounds(data, rows)
+            plain, ends, closed = _plain_words(data, starts, ends)
             # Words and the gaps between them alternate; gaps are dropped after coding.
             cuts = np.empty(2 * len(starts) + 1, np.int64)
             cuts[0:-1:2], cuts[1::2], cuts[-1] = starts, ends, len(data)
-            runs = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(np.ascontiguousarray(data)))
+            runs = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(plain))
             coded = runs.take(pa.array(np.arange(0, len(cuts) - 1, 2))).dictionary_encode()
-            plain, stops = [], []
-            for word in coded.dictionary.to_pylist():
-                # Other letters may carry marks that the library keeps together with what follows.
-                stop = word[-1] if word[-1] in ".," and word.isascii() and word[:-1].isalpha() else ""
-                word = word[:-1] if stop else word
-                plain.append(word.lower() if word.isascii() and word.isalpha() else word)
-                stops.append(stop)
-            closing = dict(zip(".,", self._look_up([".", ","]))) | {"": b""}
-            known = [a + closing[b] for a, b in zip(self._look_up(plain), stops)]
-            end = np.array([end_id], np.int32).tobytes()
-            sizes = np.array([len(x) // 4 for x in known] + [1], np.int64)
-            lists = pa.ListArray.from_arrays(np.r_[0, np.cumsum(sizes)].astype(np.int32), np.frombuffer(b"".join([*known, end]), np.int32))
-            codes = np.insert(coded.indices.to_numpy(), words[1:], len(known))
+            known = self._look_up([*coded.dictionary.to_pylist(), ".", ","]) + [np.array([end_id], np.int32).tobytes()]
+            sizes = np.array([len(x) // 4 for x in known], np.int64)
+            lists = pa.ListArray.from_arrays(np.r_[0, np.cumsum(sizes)].astype(np.int32), np.frombuffer(b"".join(known), np.int32))
+            # A word's full stop or comma follows it, then the end of its text.
+            closed = np.flatnonzero(closed)
+            stops = len(known) - 3 + (data[ends[closed]] == 0x2C)
+            codes = np.insert(coded.indices.to_numpy(), np.r_[closed + 1, words[1:]], np.r_[stops, np.full(len(rows) - 1, len(known) - 1)])
             total = np.r_[0, np.cumsum(sizes[codes])]
             ids.append(lists.take(pa.array(codes)).flatten().to_numpy())
-            offsets.append(total[words[1:] + np.arange(1, len(rows))] + offsets[-1][-1])
+            offsets.append(total[words[1:] + np.searchsorted(closed, words[1:]) + np.arange(1, len(rows))] + offsets[-1][-1])
         return np.concatenate(ids) if ids else np.zeros(0, np.int32), np.concatenate(offsets)
 
 
 @lru_cache(maxsize=1)
 def tokenizer(vocabulary: bytes) -> WordTokenizer:
     """The vocabulary's tokenizer, kept by a worker for its later tasks."""
+    # A task has one core; threads of its own would only take turns on it.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return WordTokenizer(vocabulary)
 
 
