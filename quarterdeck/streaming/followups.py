@@ -28,6 +28,7 @@ from quarterdeck.streaming.sinks import batch_writer, read_appended
 
 DAY = 86_400_000_000  # microseconds
 GROUPS = 512  # that opportunities are dealt to by a hash of their ids; more for many millions of open ones
+TASKS_A_CORE = 4  # partitions of a new query's state
 DETAILS = ("reporting_manager", "net_new_acv_usd", "close_date")
 CORRECTIONS = f"manager string, corrected_at timestamp, acv_change {MONEY_SQL}"
 
@@ -138,27 +139,45 @@ def _await_booking(wait: int) -> Callable:
     return step
 
 
+def _joined(runs: list[list], patience: int) -> list[list]:
+    """Runs of snapshots without a silence between them, made of runs in any order."""
+    runs.sort(key=lambda r: r[0])
+    out = runs[:1]
+    for run in runs[1:]:
+        last = out[-1]
+        if run[0] > last[1] + patience:
+            out.append(run)
+        elif run[1:3] > last[1:3]:
+            last[1:] = run[1:]
+    return out
+
+
 def _await_silence(patience: int) -> Callable:
-    """The state holds the snapshots whose silence is undecided, or that a booking has arrived."""
-    def step(state: dict | None, rows: list[tuple] | None, now: int):
+    """The state holds the time of the first booking and runs of snapshots: the time of the first
+    one, and time, row_index, manager and ACV of the last one, after which silence may fall."""
+    def step(state: list | None, rows: list[tuple] | None, now: int):
         if rows is None:
             return None, [], None
-        state = state or {"seen": [], "booked": None}
-        seen = {at: [at, row, manager, acv] for at, row, manager, acv in state["seen"]}
-        for at, row_index, booked, manager, acv, _ in rows:
-            if booked:
-                state["booked"] = at if state["booked"] is None else min(at, state["booked"])
-            elif at not in seen or row_index > seen[at][1]:
-                seen[at] = [at, row_index, manager, acv]
-        moments = sorted(seen)
-        booked = state["booked"]
-        silent = [seen[t] for t, after in zip(moments, [*moments[1:], None])
-                  if (after is None or after > t + patience) and (booked is None or booked > t + patience)]
-        alerts = [(at, manager, acv) for at, _, manager, acv in silent if at + patience <= now]
-        state["seen"] = [s for s in silent if s[0] + patience > now]
-        if not state["seen"] and booked is None:
-            return None, alerts, None
-        return state, alerts, min(s[0] for s in state["seen"]) + patience if state["seen"] else None
+        booked, runs = state or (None, [])
+        for at, row_index, is_booked, manager, acv, _ in rows:
+            if not is_booked:
+                runs.append([at, at, row_index, manager, acv])
+            elif booked is None or at < booked:
+                booked = at
+        if len(runs) > 1:
+            runs = _joined(runs, patience)
+        alerts, kept, wake = [], [], None
+        for run in runs:
+            end = run[1] + patience
+            if booked is not None and booked <= end:
+                # It raises no alert, but a snapshot still to come may lie before it and is not silent then.
+                end = run[0]
+            elif end <= now:
+                alerts.append((run[1], run[3], run[4]))
+            if end > now:
+                kept.append(run)
+                wake = end if wake is None else min(wake, end)
+        return ([booked, kept] if kept or booked is not None else None), alerts, wake
     return step
 
 
@@ -180,8 +199,21 @@ def _corrections(state: dict | None, rows: list[tuple] | None, now: int):
 
 
 def _append(df: DataFrame, folder: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
-    return df.writeStream.outputMode("append").foreachBatch(batch_writer({folder: lambda b: b})).option(
-        "checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()
+    """Start a query that appends to ``folder``.
+
+    Each partition of state costs a batch some 0.3 s of a core whatever it holds, so there are
+    ``TASKS_A_CORE`` for each core, and no more than ``spark.sql.shuffle.partitions``. A query takes
+    over that setting when it first starts, and its checkpoint keeps it.
+    """
+    writer = df.writeStream.outputMode("append").foreachBatch(batch_writer({folder: lambda b: b})).option(
+        "checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True}))
+    spark, name = df.sparkSession, "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(name)
+    spark.conf.set(name, str(min(int(usual), TASKS_A_CORE * spark.sparkContext.defaultParallelism)))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(name, usual)
 
 
 def start_booking_followup(raw_pipeline: DataFrame, raw_bookings: DataFrame, folder: str, checkpoint: str, wait_days: int = 90,

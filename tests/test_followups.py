@@ -8,6 +8,7 @@ import random
 import pytest
 
 from quarterdeck.streaming import followups
+from tests import builders
 
 DELAY = 3
 
@@ -56,6 +57,36 @@ def test_every_split_gives_the_plain_answer(seed):
     assert _play(followups._corrections, rows, rng) == sorted(changes, key=str)
 
 
+@pytest.mark.parametrize("seed", range(50))
+def test_silence_is_the_same_in_any_order_of_arrival(seed):
+    """A large batch comes in chunks, and a later chunk may hold earlier snapshots."""
+    rng = random.Random(seed)
+    days = [0, 10, 20, 40, 52]
+    rng.shuffle(days)
+    step, state = followups._await_silence(14), None
+    for day in days:
+        state, found, _ = step(state, [(day, day, False, "Ann", "1", None)], -1)
+        assert not found
+    assert sorted(step(state, [], 1000)[1]) == [(20, "Ann", "1"), (52, "Ann", "1")]
+
+
+def test_state_has_no_more_partitions_than_the_cores_need(spark, tmp_path):
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    opened, booked = builders.pipeline(spark, [{"opp_id": "a"}]), builders.bookings(spark, [{"opp_id": "b"}])
+    opened.write.parquet(f"{tmp_path}/open")
+    booked.write.parquet(f"{tmp_path}/booked")
+    sources = [spark.readStream.schema(df.schema).parquet(f"{tmp_path}/{name}") for name, df in (("open", opened), ("booked", booked))]
+    spark.conf.set("spark.sql.shuffle.partitions", "60")
+    try:
+        query = followups.start_silence_alerts(*sources, f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "60"
+        query.awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    held = query.recentProgress[0]["stateOperators"][0]["numShufflePartitions"]
+    assert held == min(60, followups.TASKS_A_CORE * spark.sparkContext.defaultParallelism)
+
+
 def test_a_pause_of_exactly_the_gap_joins_a_spell(spark, tmp_path):
     start = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
     hours = {"Ann": (0, 72, 144), "Bo": (0, 73), None: (0, 2000)}
