@@ -1,12 +1,12 @@
 """SentencePiece encoding and decoding of whole documents.
 
 A merge-type model's encoding is found without replaying all merges of a text. From left to
-right, the longest piece at each position is tried (an Aho-Corasick automaton lists them). A
+right, the longest piece at each position is tried (an Aho-Corasick automaton finds it). A
 piece may follow another only if re-merging the two together gives the same two again. When
 no piece fits, the position is marked as failed and the previous piece is shortened.
 
 No piece joins a letter to a following space, so a text falls apart before each run of
-spaces. Each distinct part of a batch is encoded once.
+spaces, and around line ends if no piece holds one. Each distinct part of a batch is encoded once.
 """
 
 from __future__ import annotations
@@ -44,11 +44,19 @@ class PieceEncoder:
         self.byte_id = {int(library.id_to_piece(i)[1:-1], 16): i for i in ids if library.is_byte(i)}
         self.unknown = library.unk_id()
         self.rank = {piece: -library.get_score(i) for piece, i in self.id_of.items()}
+        self.id_bytes = {piece: np.int32(i).tobytes() for piece, i in self.id_of.items()}
         self.automaton = ahocorasick.Automaton()
         for piece in self.id_of:
-            self.automaton.add_word(piece, len(piece))
+            self.automaton.add_word(piece, piece)
         self.automaton.make_automaton()
-        self._fits: dict[tuple[str, str], bool] = {}
+        self.reach = max(map(len, self.id_of))
+        # The longest piece that each beginning of a piece begins with.
+        self.begun = {"": ""}
+        for begin in sorted({piece[:n] for piece in self.id_of for n in range(1, len(piece) + 1)}):
+            self.begun[begin] = begin if begin in self.id_of else self.begun[begin[:-1]]
+        self.lines_apart = not any("\n" in piece for piece in self.id_of)
+        self._good: set[tuple[str, str]] = set()
+        self._bad: set[tuple[str, str]] = set()
         self._parts: dict[str, bytes] = {}
 
     def merged(self, text: str) -> list[str]:
@@ -65,39 +73,49 @@ class PieceEncoder:
 
     def fits(self, left: str, right: str) -> bool:
         """Whether ``right`` may follow ``left``: merging both anew leaves the border."""
-        key = (left, right)
-        known = self._fits.get(key)
-        if known is None:
-            if len(self._fits) > CACHED_PARTS:
-                self._fits.clear()
-            known = self._fits[key] = self.merged(left + right) == [left, right]
-        return known
+        pair = (left, right)
+        if pair in self._good:
+            return True
+        if pair in self._bad:
+            return False
+        good = self.merged(left + right) == [left, right]
+        known = self._good if good else self._bad
+        if len(known) > CACHED_PARTS:
+            known.clear()
+        known.add(pair)
+        return good
 
     def pieces(self, text: str) -> list[str]:
         """Pieces of a text whose spaces are written as ``SPACE``."""
-        size = len(text)
-        lengths: list[list[int]] = [[] for _ in range(size)]
-        for end, length in self.automaton.iter(text):
-            lengths[end - length + 1].append(length)
+        # Often the longest piece at each position is right all the way.
+        out = [piece for _, piece in self.automaton.iter_long(text)]
+        if "".join(out) != text:
+            out = []
+        elif self._good.issuperset(zip(out, out[1:])):
+            return out
+        for right in range(1, len(out)):
+            if not self.fits(out[right - 1], out[right]):
+                del out[right:]
+                break
+        size, at, reach = len(text), sum(map(len, out)), self.reach
         failed = bytearray(size + 1)
-        out: list[str] = []
-        tried: list[int] = []  # index into lengths of the piece taken at each step
-        at, choice = 0, None
+        begun, good, node = self.begun, self._good, self.automaton.longest_prefix
+        piece = None  # tried last at this position
         while at < size:
-            options = lengths[at] or [1]  # a character outside the vocabulary stands alone
-            choice = len(options) - 1 if choice is None else choice
-            while choice >= 0:
-                piece = text[at:at + options[choice]]
-                if not failed[at + len(piece)] and (not out or self.fits(out[-1], piece)):
-                    break
-                choice -= 1
-            if choice >= 0:
+            if piece is None:
+                # A character with which no piece starts stands alone.
+                piece = begun[text[at:at + node(text[at:at + reach])]] or text[at]
+            else:
+                piece = begun[piece[:-1]]
+            while piece and (failed[at + len(piece)] or (out and (out[-1], piece) not in good and not self.fits(out[-1], piece))):
+                piece = begun[piece[:-1]]
+            if piece:
                 out.append(piece)
-                tried.append(choice)
-                at, choice = at + len(piece), None
+                at, piece = at + len(piece), None
             elif out:
                 failed[at] = 1
-                at, choice = at - len(out.pop()), tried.pop() - 1
+                piece = out.pop()
+                at -= len(piece)
             else:
                 raise ValueError("the model cannot encode this text")
         return out
@@ -106,14 +124,12 @@ class PieceEncoder:
         """Ids of a part of a text, as the bytes of 32-bit integers."""
         known = self._parts.get(part)
         if known is None:
-            ids: list[int] = []
-            for piece in self.pieces(part.replace(" ", SPACE)):
-                number = self.id_of.get(piece)
-                if number is not None:
-                    ids.append(number)
-                else:
-                    ids.extend(self.byte_id.get(b, self.unknown) for b in piece.encode())
-            known = np.array(ids, np.int32).tobytes()
+            pieces = self.pieces(part.replace(" ", SPACE))
+            try:
+                known = b"".join([self.id_bytes[piece] for piece in pieces])
+            except KeyError:  # characters outside the vocabulary are written as bytes
+                known = b"".join(self.id_bytes.get(piece) or np.array([self.byte_id.get(b, self.unknown) for b in piece.encode()], np.int32).tobytes()
+                                 for piece in pieces)
             if len(part) < 64:
                 if len(self._parts) > CACHED_PARTS:
                     self._parts.clear()
@@ -128,6 +144,10 @@ class PieceEncoder:
             space = data == 0x20
             begins = space.copy()
             begins[1:] &= ~space[:-1]
+            if self.lines_apart:
+                line = data == 0x0A
+                begins |= line
+                begins[1:] |= line[:-1]
             begins[offsets[:-1][np.diff(offsets) > 0]] = True
             starts = np.r_[np.flatnonzero(begins), len(data)]
             parts = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(data)))
