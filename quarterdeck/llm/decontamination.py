@@ -37,6 +37,7 @@ MIN_ANSWER = 0.5  # share of its last words found
 ANSWER = 6
 PARTS = 16  # slices of the latent basis that are summed apart
 FAN_IN = 64  # matrices that one step adds up
+CACHED_ROWS = 2048  # latent vectors summed at a time
 
 # Punctuation does not count: small letters, digits and parts of longer characters stay.
 _PLAIN = np.full(256, 0x20, np.uint8)
@@ -83,6 +84,20 @@ def _steps(at: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return bounds[row] + (at - rows[row]) // STEP, bounds
 
 
+def group_sums(rows: np.ndarray, at: np.ndarray, begin: np.ndarray) -> np.ndarray:
+    """Sum of ``rows[at]`` for each group of places; groups start at ``begin``. Few rows are taken at
+    a time, so that they stay in the processor's cache."""
+    out = np.empty((len(begin), rows.shape[1]), rows.dtype)
+    ends = np.r_[begin[1:], len(at)]
+    group = 0
+    while group < len(begin):
+        first = begin[group]
+        end = max(group + 1, int(np.searchsorted(ends, first + CACHED_ROWS, "right")))
+        out[group:end] = np.add.reduceat(rows[at[first:ends[end - 1]]], begin[group:end] - first)
+        group = end
+    return out
+
+
 def _summed(docs: DataFrame, items: Items, width: int, add) -> np.ndarray:
     """Sum over all documents of a matrix with a row for each vocabulary word. Each task adds up
     its own; slices of these matrices are then added ``FAN_IN`` at a time until one is left, so no
@@ -135,11 +150,12 @@ def latent_space(docs: DataFrame, items: Items, latent: int = LATENT) -> np.ndar
         if not len(code):
             return 0
         begin = np.flatnonzero(np.r_[True, passage[1:] != passage[:-1]])
-        back = np.repeat(np.add.reduceat(spread[code], begin), np.diff(np.r_[begin, len(code)]), axis=0)
-        order = np.argsort(code, kind="stable")
+        back = group_sums(spread, code, begin)
+        holder = np.repeat(np.arange(len(begin)), np.diff(np.r_[begin, len(code)]))
+        order = np.argsort(code.astype(np.min_scalar_type(size)), kind="stable")  # small numbers sort faster
         first = np.flatnonzero(np.r_[True, code[order][1:] != code[order][:-1]])
         out = np.zeros((size, width))
-        out[code[order][first]] = np.add.reduceat(back[order], first)
+        out[code[order][first]] = group_sums(back, holder[order], first)
         return out * weight[:, None]
 
     # The squared matrix times random vectors spans its main directions (one pass, no matrix
@@ -221,7 +237,7 @@ def _search(docs: DataFrame, items: Items, space: np.ndarray, id_type: str, item
                 step, bounds = _steps(at, rows)
                 begin = np.flatnonzero(np.r_[True, step[1:] != step[:-1]])
                 steps = np.zeros((bounds[-1] + PASSAGE, space.shape[1]), np.float32)
-                steps[step[begin]] = np.add.reduceat(space[code], begin)
+                steps[step[begin]] = group_sums(space, code, begin)
                 passages = sum(steps[i:len(steps) - PASSAGE + i] for i in range(PASSAGE))
                 weights = np.linalg.norm(passages, axis=1)
                 dense = np.flatnonzero(weights > 0)
